@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("operators", "plans", "streaming")
+_PACKAGES = ("operators", "plans", "streaming", "audits", "analytics", "models")
 
 
 def named_queries() -> dict[str, Query]:

@@ -33,7 +33,8 @@ def bars_of(bars: DataFrame, series: DataFrame) -> DataFrame:
 def _recent_bars(bars: DataFrame, plan: DataFrame, refresh_bars: int) -> DataFrame:
     """The bars that incremental series refresh, and one more that supplies a previous close."""
     newest = newest_bars(bars, refresh_bars + 1).drop("recency")
-    return newest.join(_in_mode(plan, INCREMENTAL), "series_id", "left_semi")
+    # Spark would move a semi join below the window, where it would shuffle every bar by series.
+    return newest.join(_in_mode(plan, INCREMENTAL), "series_id")
 
 
 def with_previous_close(bars: DataFrame, measured_on: DataFrame | None = None) -> DataFrame:

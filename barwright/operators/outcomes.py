@@ -45,20 +45,19 @@ def makes_attempts() -> Column:
 def counted_attempts(limits: DataFrame, attempts: DataFrame) -> DataFrame:
     """The distinct attempts within each series' `retry_limit`, up to the first success of their load.
 
-    `gave_up` marks a failure that was the last of as many as the limit allows. The window's groups are
-    no larger than that limit.
+    They get the columns of `limits`, and `n_counted` numbers them within their load. The window's groups
+    are no larger than the limit.
     """
-    limited = lookup_join(
-        attempts.distinct(), limits.select("series_id", "retry_limit"), ["series_id"], spread=["run_id", "attempt"]
-    )
+    limited = lookup_join(attempts.distinct(), limits, ["series_id"], spread=["run_id", "attempt"])
     in_order = Window.partitionBy("run_id", "series_id").orderBy("attempt")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    marks = {
-        "_earlier_successes": F.count_if(succeeded()).over(earlier),
-        "gave_up": ~succeeded() & (F.row_number().over(in_order) == F.col("retry_limit")),
-    }
+    marks = {"_successes": F.count_if(succeeded()).over(earlier), "n_counted": F.row_number().over(in_order)}
     marked = limited.where(F.col("attempt").between(1, F.col("retry_limit"))).withColumns(marks)
-    return marked.where("_earlier_successes = 0").drop("_earlier_successes")
+    return marked.where("_successes = 0").drop("_successes")
+
+
+def _limits(plan: DataFrame) -> DataFrame:
+    return plan.where(makes_attempts()).select("series_id", "retry_limit")
 
 
 def _log_row(attempt: Column, status: str, message: Column) -> Column:
@@ -74,10 +73,10 @@ def tried_outcomes(plan: DataFrame, attempts: DataFrame) -> DataFrame:
     closing = _log_row(F.lit(CLOSING_ROW), FAILED, F.lit(_GIVEN_UP_TEXT))
     rows = (
         F.when(succeeded(), F.array(success))
-        .when(F.col("gave_up"), F.array(error, closing))
+        .when(F.col("n_counted") == F.col("retry_limit"), F.array(error, closing))
         .otherwise(F.array(error))
     )
-    return counted_attempts(plan.where(makes_attempts()), attempts).select("run_id", "series_id", F.inline(rows))
+    return counted_attempts(_limits(plan), attempts).select("run_id", "series_id", F.inline(rows))
 
 
 def untried_outcomes(plan: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def log_rows(plan: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def last_successes(plan: DataFrame, attempts: DataFrame) -> DataFrame:
     """For each series that loaded rows in some run, `succeeded_at`, when it last did."""
-    successes = counted_attempts(plan.where(makes_attempts()), attempts.where(succeeded()))
+    successes = counted_attempts(_limits(plan), attempts.where(succeeded()))
     return successes.groupBy("series_id").agg(F.max("finished_at").alias("succeeded_at"))
 
 

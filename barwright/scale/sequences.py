@@ -122,14 +122,19 @@ class Sequences:
             added[name] = combine(aggregate(spec.value).over(frame), before_block)
         return replace(self, blocked=rows.withColumns(added).drop(*carried.values()))
 
-    def numbered_runs(self, name: str, value: Column) -> Sequences:
-        """Number, from 1, the maximal runs of consecutive rows with the same `value`. Null equals null."""
+    def runs(self, value: Column, **following: str) -> Sequences:
+        """Add `run_no`, which numbers the runs of consecutive rows with the same `value` from 1.
 
-        def starts(window: WindowSpec) -> dict[str, Column]:
+        Null equals null. `following` adds columns of the next row, which tell how a run ends.
+        """
+
+        def edges(window: WindowSpec) -> dict[str, Column]:
             is_first = F.lag(self.order[0]).over(window).isNull()
-            return {name: (is_first | ~value.eqNullSafe(F.lag(value).over(window))).cast("long")}
+            starts_run = is_first | ~value.eqNullSafe(F.lag(value).over(window))
+            ahead = {new: F.lead(old).over(window) for new, old in following.items()}
+            return {"run_no": starts_run.cast("long"), **ahead}
 
-        return self.neighbours(starts, before=1).running(**{name: Running("sum", F.col(name))})
+        return self.neighbours(edges, before=1, after=1).running(run_no=Running("sum", F.col("run_no")))
 
     def _sorted(self, reverse: bool) -> list[Column]:
         return [F.desc(name) if reverse else F.asc(name) for name in self.order]
