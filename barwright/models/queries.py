@@ -1,0 +1,41 @@
+"""Named queries that train a model on the tables in a data folder and apply it."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barwright.models.clusters import cluster_series
+from barwright.models.direction import predict_direction
+from barwright.models.failures import predict_failures
+from barwright.models.forecast import forecast_returns
+from barwright.models.regimes import label_regimes
+from barwright.sources.tables import read_table, read_tables
+
+# Rows before these times train the models, and all later ones are predicted.
+BARS_HELD_OUT_FROM = datetime(2024, 1, 1)
+ATTEMPTS_HELD_OUT_FROM = datetime(2024, 1, 30)
+
+
+def close_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each held-out bar, the range in which its return should have fallen."""
+    return forecast_returns(read_table(spark, data_dir, "bars"), BARS_HELD_OUT_FROM)
+
+
+def direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each held-out bar, the probability that it closes above the one before."""
+    return predict_direction(read_table(spark, data_dir, "bars"), BARS_HELD_OUT_FROM)
+
+
+def load_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each held-out first attempt, the probability that it fails."""
+    return predict_failures(*read_tables(spark, data_dir, "series", "attempts"), ATTEMPTS_HELD_OUT_FROM)
+
+
+def series_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series sorted into four kinds of behaviour, by the size and direction of their moves."""
+    return cluster_series(read_table(spark, data_dir, "bars"))
+
+
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar labelled calm or turbulent, by a boundary learned for its series."""
+    return label_regimes(read_table(spark, data_dir, "bars"))
