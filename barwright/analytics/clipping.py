@@ -88,5 +88,6 @@ def clipped_stats(bars: DataFrame, deviations: float = 3.0) -> DataFrame:
     if not long_series.isEmpty():
         long_returns = materialize(bar_returns(join_series(priced, long_series, "left_semi")))
         stats = stats.unionByName(_clip_by_aggregation(long_returns, long_series, deviations))
-    denoised = {name: F.when(F.abs(name) < _NOISE, 0.0).otherwise(F.col(name)) for name in ("mean_return", "std_return")}
+    moments = ("mean_return", "std_return")
+    denoised = {name: F.when(F.abs(name) < _NOISE, 0.0).otherwise(F.col(name)) for name in moments}
     return stats.where("n_returns >= 2").withColumns(denoised)

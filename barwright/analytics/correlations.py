@@ -90,4 +90,5 @@ def correlated_peers(
     tiled = _tile_pairs(series, return_vectors(series, bars, min_days).where(varies()), tile_size)
     spread = tiled.repartition(task_count(bars.sparkSession), *pair).groupBy(*pair)
     candidates = spread.applyInPandas(compare, "series_id long, peer_id long, score double, n_days long")
-    return placed(candidates, peers).select("series_id", "place", "peer_id", "n_days", F.col("score").alias("correlation"))
+    best = placed(candidates, peers).withColumnRenamed("score", "correlation")
+    return best.select("series_id", "place", "peer_id", "n_days", "correlation")

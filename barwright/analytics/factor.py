@@ -80,4 +80,5 @@ def market_factor(series: DataFrame, bars: DataFrame, min_days: int = 30) -> Dat
     loadings = materialize(vectors.mapInPandas(project, "series_id long, n_days long, loading double"))
     total_loading, total_variance = loadings.agg(F.sum("loading"), F.sum("n_days")).first()
     sign = -1 if (total_loading or 0) < 0 else 1
-    return loadings.withColumns({"loading": sign * F.col("loading"), "variance_share": eigenvalue / F.lit(total_variance)})
+    share = eigenvalue / F.lit(total_variance).cast("double")
+    return loadings.withColumns({"loading": sign * F.col("loading"), "variance_share": share})

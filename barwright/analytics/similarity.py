@@ -23,6 +23,7 @@ from barwright.scale.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 _VECTOR = ["series_id", "days", "returns"]
+_CANDIDATES = "series_id long, peer_id long, score double, cell long"
 
 
 @dataclass(frozen=True)
@@ -103,17 +104,19 @@ def _search(seekers: DataFrame, members: DataFrame, peers: int, tile_size: int)
         return found.assign(cell=tiles["cell"].iloc[0])
 
     spread = tiled.select(*rows.columns, "tiles").repartition(task_count(rows.sparkSession), "cell", "tiles")
-    return spread.groupBy("cell", "tiles").applyInPandas(compare, "series_id long, peer_id long, score double, cell long")
+    return spread.groupBy("cell", "tiles").applyInPandas(compare, _CANDIDATES)
 
 
-def _probes_needed(vectors: DataFrame, days: np.ndarray, centres: np.ndarray, peers: int, settings: SearchSettings) -> int:
+def _probes_needed(
+    vectors: DataFrame, days: np.ndarray, centres: np.ndarray, peers: int, settings: SearchSettings
+) -> int:
     """The number of cells to probe: enough for the audited series, and for any series to find its peers."""
     members = materialize(_with_nearest_cells(vectors, days, centres, 1))
     audited = materialize(_with_nearest_cells(_sample(vectors, settings.audited, seed=1), days, centres, len(centres)))
     per_cell = materialize(placed(_search(audited, members, peers, settings.tile_size), peers, "cell"))
 
     needed = placed(per_cell, peers).groupBy("series_id").agg((F.min("score") - settings.slack).alias("needed"))
-    good = per_cell.join(needed, "series_id").where("score >= needed").join(audited.select("series_id", "cells"), "series_id")
+    good = per_cell.join(needed, "series_id").where("score >= needed").join(audited, "series_id")
     soonest = placed(good.withColumn("score", -F.array_position("cells", F.col("cell"))), peers)
     for_quality = soonest.agg(F.ceil(F.percentile(-F.col("score"), settings.target))).first()[0]
 

@@ -41,7 +41,8 @@ def weeks_against_days(series: DataFrame, bars: DataFrame) -> DataFrame:
     pairs = materialize(weekly.join(daily_ids, instrument).select("series_id", "daily_id"))
 
     dated = bars.dropna(subset=BAR_KEY).withColumn("week", week_of("ts"))
-    days = bars_of(dated, pairs.select(F.col("daily_id").alias("series_id"))).groupBy("series_id", "week").agg(*candle())
+    daily_bars = bars_of(dated, pairs.select(F.col("daily_id").alias("series_id")))
+    days = daily_bars.groupBy("series_id", "week").agg(*candle())
     days = days.select(F.col("series_id").alias("daily_id"), "week", "n_bars", F.struct(*PRICES).alias("daily"))
 
     daily = F.col("daily")
@@ -58,15 +59,18 @@ def feed_against_charts(series: DataFrame, bars: DataFrame) -> DataFrame:
     """How well the daily closes agree, for each feed series and chart series of the same name."""
 
     def side(source: str, prefix: str) -> DataFrame:
-        return daily_series(series).where(route() == source).select("name", F.col("series_id").alias(f"{prefix}_series_id"))
+        of_source = daily_series(series).where(route() == source)
+        return of_source.select("name", F.col("series_id").alias(f"{prefix}_series_id"))
 
     pair = ["tv_series_id", "te_series_id"]
-    pairs = materialize(lookup_join(side(FEED_ROUTE, "tv"), side(CHART_ROUTE, "te"), ["name"], spread=pair[:1]).drop("name"))
+    namesakes = lookup_join(side(FEED_ROUTE, "tv"), side(CHART_ROUTE, "te"), ["name"], spread=["tv_series_id"])
+    pairs = materialize(namesakes.select(*pair))
     members = pairs.select(F.explode(F.array(*pair)).alias("series_id")).distinct()
     closes = materialize(daily_closes(bars_of(bars, members)))
     totals = closes.groupBy("series_id").count()
 
-    feed_days = lookup_join(closes.toDF("tv_series_id", "bar_day", "tv_close"), pairs, pair[:1], spread=["bar_day"])
+    feed_closes = closes.toDF("tv_series_id", "bar_day", "tv_close")
+    feed_days = lookup_join(feed_closes, pairs, ["tv_series_id"], spread=["bar_day"])
     common_days = feed_days.join(closes.toDF("te_series_id", "bar_day", "te_close"), ["te_series_id", "bar_day"])
     difference = F.abs(F.col("tv_close") - F.col("te_close"))
     common = common_days.groupBy(*pair).agg(

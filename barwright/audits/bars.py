@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.functions import times
-from barwright.functions.prices import close_changes
+from barwright.functions.prices import close_changes, middle_value
+from barwright.functions.rows import computed_once
 from barwright.operators import registry
 from barwright.scale.joins import join_series
 from barwright.scale.sequences import series_histories
@@ -21,6 +22,7 @@ _FAULTS = {
     "negative_volume": "volume < 0",
 }
 
+_CHANGE_STATES = ("right", "missing", "wrong", "unfounded")
 _CHANGE_TOLERANCE = 1e-9
 
 
@@ -66,16 +68,16 @@ def gaps(series: DataFrame, bars: DataFrame) -> DataFrame:
 
 def spikes(bars: DataFrame, reach: int = 5, factor: float = 10.0) -> DataFrame:
     """The closes more than `factor` median deviations from the median of the `reach` bars on each side."""
-    size = 2 * reach + 1
+    offsets = {f"close_{reach + offset}": offset for offset in range(-reach, reach + 1)}
 
     def around(window: WindowSpec) -> dict[str, Column]:
-        return {"closes": F.sort_array(F.collect_list("close").over(window.rowsBetween(-reach, reach)))}
+        return {name: F.lead("close", offset).over(window) for name, offset in offsets.items()}
 
-    closes = series_histories(bars.select(*BAR_KEY, "close").dropna()).neighbours(around, reach, reach).rows
-    centred = closes.where(F.size("closes") == size).withColumn("median_close", F.get("closes", reach))
-    distances = F.array(*[F.abs(F.get("closes", index) - F.col("median_close")) for index in range(size)])
-    judged = centred.select(*BAR_KEY, "close", "median_close", F.sort_array(distances)[reach].alias("mad"))
-    return judged.where((F.col("mad") > 0) & (F.abs(F.col("close") - F.col("median_close")) > factor * F.col("mad")))
+    rows = series_histories(bars.select(*BAR_KEY, "close").dropna()).neighbours(around, reach, reach).rows
+    centred = rows.dropna().withColumn("median_close", middle_value([F.col(name) for name in offsets]))
+    mad = middle_value([F.abs(F.col(name) - F.col("median_close")) for name in offsets])
+    is_spike = (F.col("mad") > 0) & (F.abs(F.col("close") - F.col("median_close")) > factor * F.col("mad"))
+    return computed_once(centred.select(*BAR_KEY, "close", "median_close", mad.alias("mad"))).where(is_spike)
 
 
 def frozen_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
@@ -114,6 +116,6 @@ def change_drift(
         .when(F.greatest(F.abs(change - true_change), F.abs(pct - true_pct)) <= _CHANGE_TOLERANCE, "right")
         .otherwise("wrong")
     )
-    counts = [F.count_if(F.col("state") == name).alias(f"n_{name}") for name in ("right", "missing", "wrong", "unfounded")]
+    counts = [F.count_if(F.col("state") == name).alias(f"n_{name}") for name in _CHANGE_STATES]
     last_bad = F.max(F.when(F.col("state") != "right", F.col("ts"))).alias("last_bad_ts")
     return rows.withColumn("state", state).groupBy("series_id").agg(F.count("*").alias("n_bars"), *counts, last_bad)

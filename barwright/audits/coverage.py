@@ -53,7 +53,7 @@ def orphans(series: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         counts = rows.groupBy(ref.alias("ref")).agg(F.count("*").alias("n_rows"))
         known = series.select(F.concat_ws("|", *registered).alias("ref")).distinct()
         unknown = counts.join(known, "ref", "left_anti")
-        found.append(unknown.select(F.lit(name).alias("table_name"), F.coalesce("ref", F.lit("(null)")).alias("ref"), "n_rows"))
+        found.append(unknown.fillna({"ref": "(null)"}).withColumn("table_name", F.lit(name)))
     return reduce(DataFrame.unionByName, found).groupBy("table_name", "ref").agg(F.sum("n_rows").alias("n_rows"))
 
 
@@ -62,7 +62,9 @@ def rate_coverage(series: DataFrame, bars: DataFrame, rates: RateSeries = DOLLAR
     dated = bars.dropna(subset=["series_id", "ts"]).withColumn("bar_day", day_of("ts"))
     is_usd = F.upper(F.trim("currency")).eqNullSafe("USD").alias("is_usd")
     converted = join_series(dated, series.where(rates.is_converted()).select("series_id", is_usd))
-    days = converted.groupBy("bar_day").agg(F.count("*").alias("n_bars"), F.count_if(~F.col("is_usd")).alias("n_not_usd"))
+    days = converted.groupBy("bar_day").agg(
+        F.count("*").alias("n_bars"), F.count_if(~F.col("is_usd")).alias("n_not_usd")
+    )
     rate_days = dated.where(rates.is_daily_rate()).groupBy("bar_day")
     rate_days = rate_days.agg(F.count("*").alias("n_rate_bars"), F.count("close").alias("n_rates"))
     verdicts = {

@@ -80,7 +80,8 @@ def _link_tiles(stretches: Iterator[pd.DataFrame], same_tile: bool, min_bars: in
             holds[side] = np.zeros((len(batch), size), np.float32)
             holds[side][np.repeat(np.arange(len(batch)), slots.map(len)), flat] = 1
             for known, column in ((nodes, "nodes"), (twins, "twins")):
-                known.setdefault(side, np.zeros(size, np.int64))[flat] = np.concatenate(batch[f"{side}_{column}"].to_numpy())
+                by_slot = known.setdefault(side, np.zeros(size, np.int64))
+                by_slot[flat] = np.concatenate(batch[f"{side}_{column}"].to_numpy())
         overlap = overlap + (holds["left"].T * batch["n_bars"].to_numpy(np.float32)) @ holds["right"]
 
     linked = overlap >= min_bars
@@ -102,10 +103,14 @@ def _links(holdings: DataFrame, twins: DataFrame, min_bars: int, tile_size: int)
         {"slot": F.row_number().over(within.orderBy("series_id")) - 1, "size": F.count("*").over(within)}
     )
     lists = {"slots": "slot", "nodes": "series_id", "twins": "n_twins"}
-    held = lookup_join(holdings, slotted, ["series_id"], spread=["stretch"]).groupBy("stretch", "n_bars", "tile", "size")
-    held = held.agg(F.collect_list(F.struct(*lists.values())).alias("holders"))
-    held = held.withColumns({name: F.col("holders")[field] for name, field in lists.items()}).drop("holders")
-    left, right = (held.withColumnsRenamed({name: f"{side}_{name}" for name in ("tile", "size", *lists)}) for side in _SIDES)
+    tiled = lookup_join(holdings, slotted, ["series_id"], spread=["stretch"])
+    holders = F.collect_list(F.struct(*lists.values()))
+    held = tiled.groupBy("stretch", "n_bars", "tile", "size").agg(
+        *[holders[field].alias(name) for name, field in lists.items()]
+    )
+    left, right = (
+        held.withColumnsRenamed({name: f"{side}_{name}" for name in ("tile", "size", *lists)}) for side in _SIDES
+    )
 
     def link(key: tuple[int, int], stretches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _link_tiles(stretches, key[0] == key[1], min_bars)
@@ -125,7 +130,8 @@ def duplicate_groups(bars: DataFrame, min_bars: int = 5, tile_size: int = 1024)
     twins = materialize(_twins(holdings, min_bars))
     links = materialize(_links(holdings, twins, min_bars, tile_size))
     reach = links.groupBy("node").agg(F.sum("n_reached").alias("n_reached"))
-    members = lookup_join(twins, reach.join(connected_components(links), "node", "left"), ["node"], "left", spread=["series_id"])
+    nodes = reach.join(connected_components(links), "node", "left")
+    members = lookup_join(twins, nodes, ["node"], "left", spread=["series_id"])
     linked = members.select(
         "series_id",
         F.coalesce("component", "node").alias("component"),
@@ -133,4 +139,5 @@ def duplicate_groups(bars: DataFrame, min_bars: int = 5, tile_size: int = 1024)
     )
     linked = materialize(linked.where("n_links > 0"))
     groups = linked.groupBy("component").agg(F.min("series_id").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup_join(linked, groups, ["component"], spread=["series_id"]).select("series_id", "group_id", "group_size", "n_links")
+    grouped = lookup_join(linked, groups, ["component"], spread=["series_id"])
+    return grouped.select("series_id", "group_id", "group_size", "n_links")

@@ -16,7 +16,8 @@ def distinct_bars_by_day(feed: DataFrame) -> DataFrame:
     Only sketches are shuffled, and the running union is over one sketch per calendar day.
     """
     days = feed.dropna(subset=["ts"]).groupBy(day_of("landed_at").alias("landing_day"))
-    days = days.agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(*FEED_BAR_KEY), _SKETCH_BITS).alias("bars"))
+    sketch = F.hll_sketch_agg(F.xxhash64(*FEED_BAR_KEY), _SKETCH_BITS)
+    days = days.agg(F.count("*").alias("n_rows"), sketch.alias("bars"))
     so_far = F.hll_union_agg("bars").over(Window.orderBy("landing_day"))
     estimates = {"day_bars": F.hll_sketch_estimate("bars"), "total_bars": F.hll_sketch_estimate(so_far)}
     return days.withColumns(estimates).drop("bars")

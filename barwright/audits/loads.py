@@ -35,7 +35,8 @@ def health_rollup(series: DataFrame, run_log: DataFrame) -> DataFrame:
         F.count_distinct("series_ref").alias("n_series"),
     )
     labels = {name: F.coalesce(F.col(name).cast("string"), F.lit("all")) for name in ("log_day", "route")}
-    return totals.withColumns({**labels, "success_rate": F.try_divide("n_success", F.col("n_success") + F.col("n_failed"))})
+    success_rate = F.try_divide("n_success", F.col("n_success") + F.col("n_failed"))
+    return totals.withColumns({**labels, "success_rate": success_rate})
 
 
 def episodes(run_log: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Arithmetic on prices, and the aggregates that turn several bars into one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def close_changes(close: Column, previous: Column) -> dict[str, Column]:
     }
 
 
+def middle_value(values: Sequence[Column]) -> Column:
+    """The median of an odd number of non-null values within a row."""
+    # Ruling out nulls lets Spark sort plain doubles and not boxed ones.
+    return F.sort_array(F.array(*[F.coalesce(value, F.lit(0.0)) for value in values]))[len(values) // 2]
+
+
 def first_known(name: str, order: str = "ts") -> Column:
     """Aggregate: the earliest non-null value of a column."""
     return F.min_by(name, F.when(F.col(name).isNotNull(), F.col(order)))

@@ -31,10 +31,16 @@ def _groups(text: Column, pattern: str, count: int) -> Column:
     return F.split(F.regexp_replace(text, rf"(?s)\A(?:{pattern})?.*+", groups), " ")
 
 
-def is_readable_measure(text: Column) -> Column:
-    """Whether feed text is a decimal number or says that there is none: null, `nan` or infinity."""
+def are_readable(*texts: Column) -> Column:
+    """Whether each feed text is a decimal number or says that there is none: null, `nan` or infinity.
+
+    The texts are matched as one line, first against a cheap pattern that nearly all rows fit.
+    """
+    line = F.concat_ws(";", *[F.coalesce(text, F.lit("0")) for text in texts])
     words = "|".join(_NO_NUMBER_WORDS)
-    return text.isNull() | text.rlike(rf"\A{_SPACE}*+[+-]?(?:{_UNSIGNED_DECIMAL}|(?i:{words})){_SPACE}*+\z")
+    plain, any_form = r"[0-9]++\.?[0-9]*+", rf"{_SPACE}*+[+-]?(?:{_UNSIGNED_DECIMAL}|(?i:{words})){_SPACE}*+"
+    quick, full = (line.rlike(rf"\A{';'.join([field] * len(texts))}\z") for field in (plain, any_form))
+    return quick | full
 
 
 def measure_value(text: Column) -> Column:

@@ -72,7 +72,8 @@ def _starting_centres(points: DataFrame, count: int) -> list[list[float]]:
     cells = cells.agg(*[F.avg(axis).alias(axis) for axis in _AXES], F.count("*").alias("n"))
     summary = cells.select(*_AXES, "n").toArrow().to_pandas().sort_values(_AXES)
     places, weights = summary[_AXES].to_numpy(), summary["n"].to_numpy(float)
-    return min((_weighted_kmeans(places, weights, count, seed) for seed in range(_STARTS)), key=lambda fit: fit[0])[1].tolist()
+    costs, fits = zip(*(_weighted_kmeans(places, weights, count, seed) for seed in range(_STARTS)), strict=True)
+    return fits[np.argmin(costs)].tolist()
 
 
 def _nearest(centres: list[list[float]]) -> Column:
@@ -102,7 +103,8 @@ def _refined(points: DataFrame, centres: list[list[float]], count: int) -> Colum
             widest = max(divisible, key=lambda cluster: cluster.cost)
             centres = [cluster.mean for cluster in clusters if cluster is not widest] + widest.ends
             continue
-        number = (F.array_position(F.lit([cluster.cluster for cluster in clusters]), nearest["cluster"]) - 1).cast("int")
+        in_order = F.lit([cluster.cluster for cluster in clusters])
+        number = (F.array_position(in_order, nearest["cluster"]) - 1).cast("int")
         if points.agg(F.avg((number != _nearest(means)["cluster"]).cast("int"))).first()[0] <= _UNSETTLED_SHARE:
             return number
         centres = means

@@ -24,7 +24,9 @@ _PRIOR_ATTEMPTS = 3
 
 def _with_record(cases: DataFrame, history: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the count of cases with the same `keys` that finished strictly earlier, and of their failures."""
-    moments = history.groupBy(*keys, "finished_at").agg(F.count("*").alias("tried"), F.count_if("failed").alias("failed"))
+    moments = history.groupBy(*keys, "finished_at").agg(
+        F.count("*").alias("tried"), F.count_if("failed").alias("failed")
+    )
     earlier = {f"{name}_{count}": Running("sum", F.col(count), include_current=False) for count in ("tried", "failed")}
     records = Sequences.of(moments, keys, ["finished_at"], measured_on=history).running(**earlier).rows
     return lookup_join(cases, records.drop("tried", "failed"), [*keys, "finished_at"], spread=["run_id", "series_id"])
@@ -43,7 +45,8 @@ def predict_failures(series: DataFrame, attempts: DataFrame, train_before: datet
     n_failed, n_cases = history.where(is_training).agg(F.count_if("failed"), F.count("*")).first()
     overall = (n_failed + 1) / (n_cases + 2)
     series_odds, exchange_odds = (
-        log_odds(F.col(f"{name}_failed"), F.col(f"{name}_tried"), overall, _PRIOR_ATTEMPTS) for name in ("series", "exchange")
+        log_odds(F.col(f"{name}_failed"), F.col(f"{name}_tried"), overall, _PRIOR_ATTEMPTS)
+        for name in ("series", "exchange")
     )
     features = {
         "series_record": series_odds,

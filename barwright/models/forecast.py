@@ -44,7 +44,8 @@ def _cases(bars: DataFrame) -> DataFrame:
     typical = F.greatest(F.get(moves, (F.size(moves) / 2).cast("int")), F.lit(_SMALLEST_UNIT))
     last, threshold = F.col("last"), _JUMP * F.col("typical")
     jumped = (F.abs(last) > threshold) & (F.abs(last + F.col("before_last")) > threshold)
-    situation = F.concat(F.when(jumped, "jumped ").otherwise(""), F.when(last > 0, "up").when(last < 0, "down").otherwise("flat"))
+    direction = F.when(last > 0, "up").when(last < 0, "down").otherwise("flat")
+    situation = F.concat_ws(" ", F.when(jumped, "jumped"), direction)
     unit = F.when(jumped, F.abs(last)).otherwise(F.col("typical"))
     cases = rows.where(F.size("sizes") == _EARLIER_RETURNS).withColumn("typical", typical)
     return cases.select(*BAR_KEY, "actual", unit.alias("unit"), situation.alias("situation"))

@@ -11,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.scale.scratch import materialize
+
 _GRID_STEP = 0.2
 _GRID_LIMIT = 4.0
 
@@ -32,12 +34,13 @@ def fit_probability(training: DataFrame, label: str, features: Mapping[str, Colu
     """Learn the boolean `label` from non-null `features`, and return the expression for its probability."""
     gridded = [_on_grid(value).alias(name) for name, value in features.items()]
     cells = training.groupBy(F.col(label).cast("double").alias("label"), *gridded).agg(F.count("*").alias("n_rows"))
-    cells = cells.repartition(1).sortWithinPartitions(*cells.columns).checkpoint()
+    cells = materialize(cells.orderBy(*cells.columns))
     n_rows, n_true = cells.agg(F.sum("n_rows"), F.sum(F.col("n_rows") * F.col("label"))).first()
     if not n_true or n_true == n_rows:
         return F.lit(n_true / n_rows if n_rows else 0.5)
 
     learner = LogisticRegression(weightCol="n_rows", regParam=_PRIOR_ROWS / n_rows, standardization=False, tol=1e-5)
     model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-    score = sum((float(weight) * value for weight, value in zip(model.coefficients, gridded, strict=True)), model.intercept)
+    terms = [float(weight) * value for weight, value in zip(model.coefficients, gridded, strict=True)]
+    score = sum(terms, model.intercept)
     return 1 / (1 + F.exp(-score))

@@ -18,7 +18,7 @@ from barwright.functions.prices import finite
 from barwright.operators.batches import NO_TS
 from barwright.operators.captures import capture_deliveries
 from barwright.operators.feed import feed_deliveries
-from barwright.operators.registry import CHART_ROUTE, FEED_ROUTE, UNKNOWN_ROUTE
+from barwright.operators.registry import BUILT_IN_ROUTES, CHART_ROUTE, FEED_ROUTE, UNKNOWN_ROUTE
 from barwright.scale.joins import join_series
 from barwright.scale.sequences import latest_per_key
 from barwright.schemas import BAR_KEY, BOOLEAN, DOUBLE, INT, LONG, MEASURES, TEXT, TIME, schema_of
@@ -54,11 +54,11 @@ class Sources:
     @property
     def routes(self) -> list[str]:
         """The known source keys. A series with any other fails as an unknown source."""
-        return list(self._sources)
+        return sorted({*BUILT_IN_ROUTES, *self._sources})
 
     def register(self, route: str, adapter: Adapter, landed: DataFrame) -> "Sources":
         """Add a source under a new key. It can only deliver bars of the series that name this key."""
-        if route in ("", FEED_ROUTE, CHART_ROUTE, UNKNOWN_ROUTE, *self._sources):
+        if route in ("", UNKNOWN_ROUTE, *self.routes):
             raise ValueError(f"The source key '{route}' is taken")
 
         def confined(plan: DataFrame, rows: DataFrame) -> DataFrame:

@@ -1,12 +1,9 @@
 """Turn landed rows of the bar feed, whose measures are text, into typed bars."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.text import is_readable_measure, measure_value
+from barwright.functions.text import are_readable, measure_value
 from barwright.operators.batches import NO_TS
 from barwright.operators.registry import FEED_ROUTE, subscribers
 from barwright.scale.joins import lookup_join
@@ -18,21 +15,18 @@ UNREADABLE = "unreadable"
 
 
 def _is_readable() -> Column:
-    return reduce(and_, (is_readable_measure(F.col(name)) for name in MEASURES))
+    return are_readable(*map(F.col, MEASURES))
 
 
 def row_fault() -> Column:
-    """Why a landed row can't become a bar: `no_ts`, `unreadable`, or null if it can."""
-    return F.when(F.col("ts").isNull(), NO_TS).when(~_is_readable(), UNREADABLE)
+    """Why a normalized row can't become a bar: `no_ts`, `unreadable`, or null if it can."""
+    return F.when(F.col("ts").isNull(), NO_TS).when(~F.col("readable"), UNREADABLE)
 
 
 def normalize(feed: DataFrame) -> DataFrame:
     """Read the five measures as numbers. An unreadable one becomes null and makes `readable` false."""
-    flags = {name: f"_{name}_readable" for name in MEASURES}
-    checked = feed.withColumns({flag: is_readable_measure(F.col(name)) for name, flag in flags.items()})
-    values = {name: measure_value(F.when(F.col(flag), F.col(name))) for name, flag in flags.items()}
-    readable = reduce(and_, map(F.col, flags.values()))
-    return checked.withColumns({**values, "readable": readable}).drop(*flags.values())
+    texts = {name: F.when(F.col("readable") | are_readable(F.col(name)), F.col(name)) for name in MEASURES}
+    return with_typed_measures(feed.withColumn("readable", _is_readable()).withColumns(texts))
 
 
 def with_typed_measures(readable_rows: DataFrame) -> DataFrame:

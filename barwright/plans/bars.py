@@ -1,4 +1,4 @@
-"""Jobs that write bars outside an ingest run. Each rewrites only the months that it touches."""
+"""Jobs that write bars outside an ingest run. They rewrite only the months that they touch."""
 
 from datetime import datetime
 
@@ -42,6 +42,11 @@ def refresh_changes(store: Store, refresh_bars: int = DEFAULT_DEPTHS.refresh_bar
     return updates.count()
 
 
+def rebuild_all_changes(store: Store) -> None:
+    """Recompute and store the changes of every series over its whole history, whatever the registry says."""
+    store.bars.replace(changes.rebuild_changes(store.bars.read()))
+
+
 def backfill_gaps(store: Store, feed: DataFrame, loaded_at: datetime) -> DataFrame:
     """Insert every landed feed bar that the store lacks, at any age. Stored measures never change.
 

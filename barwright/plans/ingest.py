@@ -5,6 +5,7 @@ stopped run again skips the writes that are done, so the store ends as after one
 registry is stamped last; until then it still tells which series are on their first load.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -19,11 +20,13 @@ from barwright.operators.changes import apply_changes, changes_after_merge
 from barwright.operators.registry import DEFAULT_DEPTHS, Depths, plan_loads
 from barwright.operators.upsert import upsert_bars
 from barwright.plans.run_log import append_outcomes
-from barwright.scale.scratch import materialize
+from barwright.scale.scratch import materialize, scratch_scope
 from barwright.sources.store import Store
 from barwright.sources.tables import read_tables
 from barwright.sources.versioned import VersionedTable
 
+_LOGGER = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestRun:
@@ -41,8 +44,9 @@ class IngestRun:
 
     def finish(self) -> None:
         """Do all that is left of the run."""
-        for _ in self.steps():
-            pass
+        with scratch_scope():
+            for table in self.steps():
+                _LOGGER.info("%s: %s written", self.label, table)
 
     def steps(self) -> Iterator[str]:
         """Write the store's tables one by one, yielding the name of each once it is written."""

@@ -12,6 +12,8 @@ def store_status(store: Store) -> DataFrame:
     """Per active series: its last success, its log rows by status, its bars, and those with a change."""
     logged = store.read_log().groupBy("series_ref").agg(*status_counts())
     timed = store.read_bars().dropna(subset=["ts"])
-    stored = timed.groupBy("series_id").agg(F.count("*").alias("n_bars"), F.count("close_change").alias("n_with_change"))
+    stored = timed.groupBy("series_id").agg(
+        F.count("*").alias("n_bars"), F.count("close_change").alias("n_with_change")
+    )
     series = active(store.series.read()).select("series_id", "last_success", series_ref())
     return series.join(logged, "series_ref", "left").join(stored, "series_id", "left").drop("series_ref").fillna(0)

@@ -11,6 +11,9 @@ MIN_BLOCK_ROWS_SETTING = "spark.barwright.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 20_000
 _BLOCKS_PER_TASK = 4
 
+# Sizes are estimated from this many rows per block, which gives them to about five percent.
+_SAMPLED_PER_BLOCK = 400
+
 
 def min_block_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is never split."""
@@ -28,13 +31,14 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table, and the number of task-sized blocks that their rows fill together.
+    """The hot keys of a table, their rows together, and the number of task-sized blocks that those fill.
 
     Keys are known by their hash. A collision only splits a key that needn't be split.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int]
+    n_rows: int
     n_blocks: int
 
     def __bool__(self) -> bool:
@@ -44,18 +48,25 @@ class HotKeys:
         """Whether a row has one of the hot keys."""
         return _key_hash(self.keys).isin(*self.hashes)
 
+    def sample(self, rows: DataFrame) -> DataFrame:
+        """Enough rows of the hot keys to place the boundaries of their blocks."""
+        return rows.sample(min(1.0, _SAMPLED_PER_BLOCK * self.n_blocks / self.n_rows), seed=0).where(self.matches())
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count rows by key, reading only the key columns, and keep the keys that overflow one block.
+    """Estimate each key's size from a sample of the key columns, and keep those that overflow one block.
 
-    A block is a fixed share of all rows, so there are fewer hot keys than blocks. What is collected is
-    bounded by the session's parallelism, however large the table is.
+    The estimate only decides how work is spread, never which rows take part. A block is a fixed share of
+    all rows, so there are fewer hot keys than blocks: what is collected is bounded by the session's
+    parallelism, however large the table is.
     """
     spark = rows.sparkSession
     floor, most_blocks = min_block_rows(spark), _BLOCKS_PER_TASK * task_count(spark)
-    counts = rows.select(_key_hash(keys).alias("key_hash")).rollup("key_hash").agg(F.count("*").alias("n"))
-    largest = dict(counts.where(F.col("n") > floor).orderBy(F.desc("n")).limit(most_blocks + 1).collect())
-    total = largest.pop(None, 0)
-    block_rows = max(floor, total / most_blocks)
+    stride = max(1, floor // _SAMPLED_PER_BLOCK)
+    sampled = rows.select(_key_hash(keys).alias("key_hash")).sample(1 / stride, seed=0)
+    sizes = sampled.rollup("key_hash").agg((F.count("*") * stride).alias("n"))
+    largest = dict(sizes.where(F.col("n") > floor).orderBy(F.desc("n")).limit(most_blocks + 1).collect())
+    block_rows = max(floor, largest.pop(None, 0) / most_blocks)
     hot = {key_hash: n for key_hash, n in largest.items() if n > block_rows}
-    return HotKeys(keys, sorted(hot), math.ceil(sum(hot.values()) / block_rows))
+    n_rows = sum(hot.values())
+    return HotKeys(keys, sorted(hot), n_rows, math.ceil(n_rows / block_rows))

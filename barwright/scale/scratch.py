@@ -1,16 +1,20 @@
 """Scratch space on storage that every executor shares, so that intermediate results outlive any of them."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.session import is_local
-from barwright.sources.folders import Folder
+from barwright.sources.folders import TemporaryFolder
 from barwright.sources.tables import write_table
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -24,9 +28,22 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder under `spark.checkpoint.dir`. It is removed when the application ends."""
-    path = f"{_shared_root(spark).rstrip('/')}/barwright-{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_until_exit()
-    return path
+    folder = TemporaryFolder(spark, _shared_root(spark), f"barwright-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a `with` block as it ends, so a long job doesn't pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

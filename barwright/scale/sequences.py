@@ -13,6 +13,7 @@ Without hot keys the plan is the plain window.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -77,9 +78,10 @@ class Sequences:
         position = epoch_micros(leading) if rows.schema[leading].dataType == TIME else F.col(leading)
         position = F.when(hot.matches(), position.cast("double"))
         shares = [block / hot.n_blocks for block in range(1, hot.n_blocks)]
-        positions = measured.select(position.alias(_POSITION))
-        cuts = positions.approxQuantile(_POSITION, shares, 0.25 / hot.n_blocks) or [0.0]
-        splits = [-math.inf, *sorted(set(cuts)), math.inf]
+        positions = hot.sample(measured).select(position.alias(_POSITION))
+        cuts = positions.approxQuantile(_POSITION, shares, 0.1 / hot.n_blocks)
+        # Bucketizer needs at least one finite split, which a thin sample may not give.
+        splits = sorted({-math.inf, *cuts, sys.float_info.max, math.inf})
         bucketizer = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=BLOCK)
         blocked = bucketizer.transform(rows.withColumn(_POSITION, position)).drop(_POSITION)
         return cls(blocked.withColumn(BLOCK, F.coalesce(F.col(BLOCK).cast("int"), F.lit(0))), keys, order, hot)

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job compiles more stages than the default cache of 100 holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,8 @@
 """The few folder operations that jobs need, on whichever file system Spark is configured for."""
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -40,12 +43,19 @@ class Folder:
         if self.holds(name) or not self._files.rename(self._child(draft_name), self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
+    def _child(self, name: str) -> JavaObject:
+        return self._new_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder with a new, unique name inside `parent`. It goes when the application ends, or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
-    def _child(self, name: str):
-        return self._new_path(f"{self.path}/{name}")
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)

@@ -44,6 +44,11 @@ class Store:
         self.rejects = VersionedTable(spark, f"{root}/rejects", REJECTS)
         self.refused_requests = VersionedTable(spark, f"{root}/refused_requests", REFUSED_REQUESTS)
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        """All tables of the store."""
+        return [self.series, self.bars, self.run_log, self.rejects, self.refused_requests]
+
     def import_tables(
         self, series: DataFrame | None = None, bars: DataFrame | None = None, run_log: DataFrame | None = None
     ) -> "Store":

@@ -98,9 +98,12 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They may be deleted while no job uses the table."""
-        used = {folder.partition("/")[0] for folders in self._current().folders.values() for folder in folders}
-        written = [name for name in Folder(self.spark, self.path).names() if name.startswith("write-")]
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        used = set(self.folders())
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        found = []
+        for write in self._subfolders(self.path, "write-"):
+            found += self._subfolders(write, f"{self.layout.name}=") if write in partly_used else [write]
+        return [folder for folder in found if folder not in used]
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -134,6 +137,13 @@ class VersionedTable:
         if partitions:
             self.replace(change(self.read(partitions)), partitions, label)
 
+    def compact(self) -> None:
+        """Rewrite the table, so that many small appends become a few files."""
+        self.replace(self.read())
+
+    def _subfolders(self, path: str, prefix: str) -> list[str]:
+        return [f"{path}/{name}" for name in Folder(self.spark, path).names() if name.startswith(prefix)]
+
     def _current(self) -> _Version:
         names = [name for name in self._versions.names() if name.endswith(".json")]
         return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
@@ -151,8 +161,8 @@ class VersionedTable:
             return {NO_PARTITION: folder}
         name = self.layout.name
         write_partitioned(rows.withColumn(name, self.layout.partition_text()), path, name, self.layout.order)
-        entries = [entry for entry in Folder(self.spark, path).names() if entry.startswith(f"{name}=")]
-        return {entry.removeprefix(f"{name}="): f"{folder}/{entry}" for entry in entries}
+        partitions = [written.rpartition("=")[2] for written in self._subfolders(path, f"{name}=")]
+        return {partition: f"{folder}/{name}={partition}" for partition in partitions}
 
     def _commit(self, rows: DataFrame, replaced: Collection[str] | None, label: str | None) -> None:
         old = self._current()

@@ -1,9 +1,11 @@
 """Load landed CSV and JSON feed files into one typed table, and account for every row in them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.feed import row_fault, with_typed_measures
+from barwright.operators.feed import normalize, row_fault
+from barwright.scale.joins import lookup_join
+from barwright.scale.scratch import materialize
 from barwright.schemas import DATE, DOUBLE, FEED, LONG, MEASURES, TEXT, TIME, schema_of
 from barwright.sources.landing import BROKEN_LINE
 from barwright.sources.versioned import Layout, VersionedTable
@@ -12,9 +14,15 @@ from barwright.streaming.sink import TableSink
 MALFORMED = "malformed"
 
 _LANDING = ["landing_day", "file_format"]
-_LANDED = schema_of(FEED, landing_day=DATE, file_format=TEXT, batch=TEXT)
-_TYPED = schema_of(**{f.name: DOUBLE if f.name in MEASURES else f.dataType for f in _LANDED})
-_QUARANTINED = schema_of(_LANDED, **{BROKEN_LINE: TEXT}, reason=TEXT)
+_ORIGIN = schema_of(
+    **{field.name: field.dataType for field in FEED if field.name not in MEASURES},
+    landing_day=DATE,
+    file_format=TEXT,
+    batch=TEXT,
+)
+_TEXTS = schema_of(**dict.fromkeys([*MEASURES, BROKEN_LINE], TEXT))
+_TYPED = schema_of(_ORIGIN, **dict.fromkeys(MEASURES, DOUBLE))
+_QUARANTINED = schema_of(_ORIGIN, texts=_TEXTS, reason=TEXT)
 _COUNTS = ["n_read", "n_repeats", "n_quarantined", "n_loaded", "n_closes"]
 _TALLIES = schema_of(
     landing_day=DATE, file_format=TEXT, **dict.fromkeys(_COUNTS, LONG), max_close=DOUBLE, first_ts=TIME, last_ts=TIME
@@ -35,33 +43,35 @@ class FeedFileLoad(TableSink):
         self.tallies = VersionedTable(spark, f"{folder}/tallies", _TALLIES)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        """Identical rows as one, with `n_copies`, and `is_first` on one of them for each `seq`."""
+        """Typed rows, identical ones as one with `n_copies`. Only those with a `reason` keep their text."""
         # The fields of a broken line can't be trusted, so it must not claim a seq.
-        rows = batch.withColumn("seq", F.when(F.col(BROKEN_LINE).isNull(), F.col("seq")))
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
-        spread = F.when(F.col("seq").isNull(), F.xxhash64(*rows.columns))
-        place = F.row_number().over(Window.partitionBy("seq", spread).orderBy(*_LANDING))
+        rows = batch.withColumns(
+            {"seq": F.when(F.col(BROKEN_LINE).isNull(), F.col("seq")), "texts": F.struct(*_TEXTS.names)}
+        )
         reason = F.when(F.col("seq").isNull(), MALFORMED).otherwise(row_fault())
-        return counted.withColumns({"is_first": F.col("seq").isNull() | (place == 1), "reason": reason})
+        judged = normalize(rows.drop(BROKEN_LINE)).withColumns(
+            {"reason": reason, "texts": F.when(reason.isNotNull(), F.col("texts"))}
+        )
+        return judged.groupBy(*judged.columns).agg(F.count("*").alias("n_copies"))
 
     def write(self, reduced: DataFrame, label: str) -> None:
-        """Append the rows that no earlier batch brought, and this batch's counts."""
-        marked = reduced.join(self._seen_before(reduced, label), "seq", "left").withColumn("batch", F.lit(label))
-        is_new = F.col("is_first") & F.col("seen").isNull()
-        is_loaded, is_quarantined = is_new & F.col("reason").isNull(), is_new & F.col("reason").isNotNull()
-        self.typed.append(with_typed_measures(marked.where(is_loaded)), label)
+        """Append the rows that are no repeats, and this batch's counts."""
+        marked = self._with_novelty(reduced, label).withColumn("batch", F.lit(label))
+        is_loaded = F.col("is_new") & F.col("reason").isNull()
+        is_quarantined = F.col("is_new") & F.col("reason").isNotNull()
+        self.typed.append(marked.where(is_loaded), label)
         self.quarantine.append(marked.where(is_quarantined), label)
 
-        loaded = with_typed_measures(marked.withColumns({c: F.when(is_loaded, F.col(c)) for c in ("ts", "close")}))
-        tallies = loaded.groupBy(*_LANDING).agg(
+        close, ts = F.when(is_loaded, F.col("close")), F.when(is_loaded, F.col("ts"))
+        tallies = marked.groupBy(*_LANDING).agg(
             F.sum("n_copies").alias("n_read"),
-            (F.sum("n_copies") - F.count_if(is_new)).alias("n_repeats"),
+            (F.sum("n_copies") - F.count_if("is_new")).alias("n_repeats"),
             F.count_if(is_quarantined).alias("n_quarantined"),
             F.count_if(is_loaded).alias("n_loaded"),
-            F.count("close").alias("n_closes"),
-            F.max("close").alias("max_close"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            F.count(close).alias("n_closes"),
+            F.max(close).alias("max_close"),
+            F.min(ts).alias("first_ts"),
+            F.max(ts).alias("last_ts"),
         )
         self.tallies.append(tallies, label)
 
@@ -78,9 +88,16 @@ class FeedFileLoad(TableSink):
             )
         )
 
-    def _seen_before(self, reduced: DataFrame, label: str) -> DataFrame:
-        """The seqs of other batches within this one's range. Files are sorted, so most are skipped."""
+    def _with_novelty(self, reduced: DataFrame, label: str) -> DataFrame:
+        """Add `is_new`. A seq that occurs in several places goes to an earlier batch, else the earliest landing."""
         lowest, highest = reduced.agg(F.min("seq"), F.max("seq")).first()
         stored = self.typed.read().select("seq", "batch").union(self.quarantine.read().select("seq", "batch"))
+        # Stored files are sorted by seq, so the range spares reading most of them.
         earlier = stored.where(F.col("seq").between(lowest, highest) & (F.col("batch") != label))
-        return earlier.select("seq", F.lit(True).alias("seen"))
+
+        claiming = reduced.withColumn("claim", F.concat_ws("/", *_LANDING, F.xxhash64(*reduced.columns)))
+        claims = claiming.select("seq", "claim").dropna().union(earlier.select("seq", F.lit("")))
+        contested = claims.groupBy("seq").count().where("count > 1").select("seq")
+        winners = claims.join(contested, "seq").groupBy("seq").agg(F.min("claim").alias("winner"))
+        settled = lookup_join(claiming, materialize(winners), ["seq"], "left", spread=["claim"])
+        return settled.withColumn("is_new", F.col("winner").isNull() | (F.col("claim") == F.col("winner")))

@@ -33,8 +33,7 @@ class FeedIngest(TableSink):
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         """Typed rows, with a `reason` on those that are set aside."""
-        reason = F.when(F.col("ts").isNull(), batches.NO_TS).when(~F.col("readable"), feed.UNREADABLE)
-        return feed.normalize(batch).select("seq", *FEED_BAR_KEY, *MEASURES, reason.alias("reason"))
+        return feed.normalize(batch).select("seq", *FEED_BAR_KEY, *MEASURES, feed.row_fault().alias("reason"))
 
     def write(self, reduced: DataFrame, label: str) -> None:
         """Write bars, rejects, log and registry, in that order."""

@@ -8,6 +8,9 @@ from barwright.scale.scratch import scratch_folder
 from barwright.schemas import TABLE_SCHEMAS
 from barwright.sources.tables import read_table, table_path
 
+# Small enough that each batch of a large table keeps many tasks busy.
+_MAX_ROWS_PER_FILE = 100_000
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a table of a data folder as its files land."""
@@ -25,7 +28,7 @@ def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3)
     table = read_table(spark, folder, name)
     if len(table.inputFiles()) < max(batches, 2):
         folder = scratch_folder(spark, "replay")
-        rows_per_file = math.ceil(table.count() / batches)
+        rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_FILE)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(folder, name))
         table = read_table(spark, folder, name)
     return stream_table(spark, folder, name, math.ceil(len(table.inputFiles()) / batches))

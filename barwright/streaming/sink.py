@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barwright.scale.scratch import scratch_folder
+from barwright.scale.scratch import scratch_folder, scratch_scope
 
 
 def start_query(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
@@ -36,10 +36,11 @@ class TableSink(ABC):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Apply one batch. Its source is read once, however many tables it goes to."""
-        reduced = self.reduce(batch)
-        path = f"{scratch_folder(self.spark, 'batch')}/rows"
-        reduced.write.parquet(path)
-        self.write(self.spark.read.schema(reduced.schema).parquet(path), label)
+        with scratch_scope():
+            reduced = self.reduce(batch)
+            path = f"{scratch_folder(self.spark, 'batch')}/rows"
+            reduced.write.parquet(path)
+            self.write(self.spark.read.schema(reduced.schema).parquet(path), label)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow `stream` from where the last query on this folder stopped."""
