@@ -21,6 +21,9 @@ _HEADINGS = {"ts": "DateTime", "open": "Open", "high": "High", "low": "Low", "cl
 _FOLDER_KEYS = ["file_name", "interval_code"]
 _EXPORT_NAME = re.compile(r"export-[0-9]{6}")
 
+# Spark's folder name for empty text, which it reads back as null. Text that begins so gets an extra `_`.
+_EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Export:
@@ -42,7 +45,8 @@ def write_export(bars: DataFrame, root: str, order: Sequence[str]) -> Export:
     spark = bars.sparkSession
     numbers = [int(name.removeprefix("export-")) for name in _export_names(Folder(spark, root))]
     folder = f"{root}/export-{max(numbers, default=0) + 1:06d}"
-    named = bars.withColumn("file_name", F.translate("symbol", "/", "_"))
+    escaped = {name: F.regexp_replace(name, f"^{_EMPTY_FOLDER}", "$0_") for name in _FOLDER_KEYS}
+    named = bars.withColumn("file_name", F.translate("symbol", "/", "_")).withColumns(escaped)
     arranged = named.repartitionByRange(task_count(spark), *_FOLDER_KEYS, *order)
     fields = [iso_text(name) if name == "ts" else name for name in _HEADINGS]
     lines = arranged.sortWithinPartitions(*_FOLDER_KEYS, *order).select(*_FOLDER_KEYS, *fields)
@@ -67,6 +71,5 @@ def read_export(spark: SparkSession, root: str) -> DataFrame:
     rows = spark.read.schema(schema_of(**kinds, **dict.fromkeys(_FOLDER_KEYS, TEXT))).csv(
         current_export(spark, root), header=True, encoding="UTF-8", mode="FAILFAST"
     )
-    # Spark reads the folder of an empty value as null. The keys are never null, so null means empty.
-    keys = [F.coalesce(name, F.lit("")).alias(name) for name in _FOLDER_KEYS]
+    keys = [F.regexp_replace(F.coalesce(name, F.lit("")), f"^{_EMPTY_FOLDER}_", _EMPTY_FOLDER) for name in _FOLDER_KEYS]
     return rows.select(*keys, *_HEADINGS.values()).toDF(*_FOLDER_KEYS, "ts", *MEASURES)

@@ -15,6 +15,10 @@ class Folder:
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        """Create the folder if it doesn't exist."""
+        self._files.mkdirs(self._root)
+
     def names(self) -> list[str]:
         """The sorted names of its entries; none if the folder doesn't exist."""
         if not self._files.exists(self._root):
@@ -52,7 +56,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._root)
+        self.create()
         self._files.deleteOnExit(self._root)
 
     def remove(self) -> None:

@@ -36,6 +36,8 @@ def write_landing(feed: DataFrame, root: str, file_format: str) -> None:
 
 
 def _stream_format(spark: SparkSession, root: str, file_format: str) -> DataFrame:
+    # A restarted query must have the same sources, so a format is followed even before its first file.
+    Folder(spark, f"{root}/{file_format}").create()
     reader = spark.readStream.format(file_format).options(**_FORMAT_OPTIONS[file_format])
     # Spark reads `""` as null unless null has a marker of its own. This one occurs in no file.
     reader = reader.options(nullValue=uuid.uuid4().hex, columnNameOfCorruptRecord=BROKEN_LINE)
@@ -45,7 +47,4 @@ def _stream_format(spark: SparkSession, root: str, file_format: str) -> DataFram
 
 def stream_landing(spark: SparkSession, root: str) -> DataFrame:
     """The landed files of both formats as one stream, with `landing_day` and `file_format`."""
-    present = [name for name in _FORMAT_OPTIONS if Folder(spark, root).holds(name)]
-    if not present:
-        raise FileNotFoundError(f"{root} has no folder {' or '.join(_FORMAT_OPTIONS)}")
-    return reduce(DataFrame.unionByName, [_stream_format(spark, root, name) for name in present])
+    return reduce(DataFrame.unionByName, [_stream_format(spark, root, name) for name in _FORMAT_OPTIONS])

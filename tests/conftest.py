@@ -17,14 +17,15 @@ SPLIT_SETTINGS = {MIN_BLOCK_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThres
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log -XX:TieredStopAtLevel=1",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         # A zone with daylight saving shows up any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
