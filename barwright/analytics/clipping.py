@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.analytics.returns import bar_returns
-from barwright.scale.hot_keys import min_block_rows
+from barwright.analytics.returns import returns_by_length
 from barwright.scale.joins import join_series
 from barwright.scale.scratch import materialize
 from barwright.scale.workers import ship_with_tasks
@@ -54,40 +53,39 @@ def _clip_within_tasks(returns: DataFrame, deviations: float) -> DataFrame:
     return returns.groupBy("series_id").agg(F.collect_list("log_return").alias("returns")).mapInPandas(clip, _STATS)
 
 
-def _clip_by_aggregation(returns: DataFrame, counts: DataFrame, deviations: float) -> DataFrame:
-    value, mean, reach = F.col("log_return"), F.col("mean_return"), deviations * F.col("std_return")
-    is_settled = (mean - F.col("least") <= reach) & (F.col("most") - mean <= reach)
-    bounds = counts.withColumns({"floor": F.lit(-np.inf), "ceiling": F.lit(np.inf)})
-    settled: list[DataFrame] = []
-    while not bounds.isEmpty():
-        kept = join_series(returns, bounds).where(value.between(F.col("floor"), F.col("ceiling")))
-        stats = materialize(
-            kept.groupBy("series_id", "n_returns").agg(
-                F.count("*").alias("n_kept"),
-                F.avg(value).alias("mean_return"),
-                F.stddev_pop(value).alias("std_return"),
-                F.min(value).alias("least"),
-                F.max(value).alias("most"),
-            )
-        ).withColumns({"floor": F.greatest("least", mean - reach), "ceiling": F.least("most", mean + reach)})
-        unclipped = (F.col("floor") == F.col("least")) & (F.col("ceiling") == F.col("most"))
-        is_done = is_settled | unclipped | (F.col("least") == F.col("most"))
-        settled.append(stats.where(is_done).withColumn("n_rounds", F.lit(len(settled))).select(*_STATS.names))
-        bounds = stats.where(~is_done).select("series_id", "n_returns", "floor", "ceiling")
-    return reduce(DataFrame.unionByName, settled)
+def _moments(kept: DataFrame) -> DataFrame:
+    value = F.col("log_return")
+    return kept.groupBy("series_id").agg(
+        F.count("*").alias("n_kept"),
+        F.avg(value).alias("mean_return"),
+        F.stddev_pop(value).alias("std_return"),
+        F.min(value).alias("least"),
+        F.max(value).alias("most"),
+    )
+
+
+def _clip_by_aggregation(returns: DataFrame, deviations: float) -> DataFrame:
+    least, most = F.col("least"), F.col("most")
+    mean, reach = F.col("mean_return"), deviations * F.col("std_return")
+    floor, ceiling = F.greatest(least, mean - reach), F.least(most, mean + reach)
+    is_settled = (least == most) | ((floor == least) & (ceiling == most))
+
+    passes = [materialize(_moments(returns))]
+    while not (unsettled := passes[-1].where(~is_settled)).isEmpty():
+        bounds = unsettled.select("series_id", floor.alias("floor"), ceiling.alias("ceiling"))
+        passes.append(materialize(_moments(join_series(returns, bounds).where("log_return BETWEEN floor AND ceiling"))))
+    settled = [stats.where(is_settled).withColumn("n_rounds", F.lit(number)) for number, stats in enumerate(passes)]
+    totals = passes[0].select("series_id", F.col("n_kept").alias("n_returns"))
+    return reduce(DataFrame.unionByName, settled).join(totals, "series_id").select(*_STATS.names)
 
 
 def clipped_stats(bars: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per series with at least two returns: how many are kept, after how many passes, and their moments."""
     deviations *= 1 + _NOISE
-    priced = bars.where("close > 0").dropna(subset=["series_id", "ts"])
-    counts = priced.groupBy("series_id").agg((F.count("*") - 1).alias("n_returns"))
-    long_series = materialize(counts.where(F.col("n_returns") > min_block_rows(bars.sparkSession)))
-
-    stats = _clip_within_tasks(bar_returns(join_series(priced, long_series, "left_anti")), deviations)
-    if not long_series.isEmpty():
-        long_returns = materialize(bar_returns(join_series(priced, long_series, "left_semi")))
-        stats = stats.unionByName(_clip_by_aggregation(long_returns, long_series, deviations))
+    short, long = returns_by_length(bars)
+    stats = _clip_within_tasks(short, deviations)
+    if long is not None:
+        stats = stats.unionByName(_clip_by_aggregation(long, deviations))
     moments = ("mean_return", "std_return")
     denoised = {name: F.when(F.abs(name) < _NOISE, 0.0).otherwise(F.col(name)) for name in moments}
     return stats.where("n_returns >= 2").withColumns(denoised)

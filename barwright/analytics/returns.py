@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from barwright.scale.hot_keys import min_block_rows
 from barwright.scale.joins import join_series
+from barwright.scale.scratch import materialize
 from barwright.scale.sequences import Sequences, series_histories
 from barwright.schemas import BAR_KEY
 
@@ -26,6 +28,21 @@ def bar_returns(bars: DataFrame) -> DataFrame:
     return returns.rows.select(*BAR_KEY, "log_return").dropna()
 
 
+def returns_by_length(bars: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """`bar_returns` in two parts, for statistics that need all of a series' returns together.
+
+    The series of the first are short enough to gather in one task. The second holds all longer ones,
+    materialized, and is `None` if there are none.
+    """
+    priced = bars.where("close > 0").dropna(subset=BAR_KEY)
+    counts = priced.groupBy("series_id").count()
+    long_series = materialize(counts.where(F.col("count") > min_block_rows(bars.sparkSession)).select("series_id"))
+    if long_series.isEmpty():
+        return bar_returns(priced), None
+    short, long = (bar_returns(join_series(priced, long_series, how)) for how in ("left_anti", "left_semi"))
+    return short, materialize(long)
+
+
 def return_quantiles(series: DataFrame, bars: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The middle and the tails of returns per exchange and interval, within 1/`accuracy` in rank."""
     pool = ["exchange", "interval_code"]

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.analytics.returns import bar_returns
+from barwright.analytics.returns import returns_by_length
 from barwright.scale.scratch import materialize
 from barwright.scale.sequences import Running, Sequences
 
@@ -23,21 +23,40 @@ _CELLS_PER_DEVIATION = 24
 _UNSETTLED_SHARE = 0.001
 
 
-def move_profiles(bars: DataFrame, min_returns: int) -> DataFrame:
-    """Each series' exact median absolute return, `typical_move`, and its `up_share` of rising bars."""
-    sizes = bar_returns(bars).groupBy("series_id", F.abs("log_return").alias("size"))
-    sizes = materialize(sizes.agg(F.count("*").alias("n"), F.count_if(F.col("log_return") > 0).alias("n_up")))
-    ranked = Sequences.of(sizes, ["series_id"], ["size"]).running(
+def _counts_and_median(returns: DataFrame) -> DataFrame:
+    return returns.groupBy("series_id").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("log_return") > 0).alias("n_up"),
+        F.median(F.abs("log_return")).alias("typical_move"),
+    )
+
+
+def _counts_and_median_by_rank(returns: DataFrame) -> DataFrame:
+    """The same without gathering a series: the middle sizes have as many returns below as above them."""
+    sized = returns.withColumn("size", F.abs("log_return"))
+    sizes = sized.groupBy("series_id", "size").agg(
+        F.count("*").alias("n"), F.count_if(F.col("log_return") > 0).alias("n_up")
+    )
+    ranked = Sequences.of(sizes, ["series_id"], ["size"], measured_on=sized).running(
         n_below=Running("sum", F.col("n"), include_current=False),
         n_above=Running("sum", F.col("n"), reverse=True, include_current=False),
     )
     is_middle = F.abs(F.col("n_below") - F.col("n_above")) <= F.col("n")
-    profiles = ranked.rows.groupBy("series_id").agg(
+    return ranked.rows.groupBy("series_id").agg(
+        F.sum("n").alias("n"),
+        F.sum("n_up").alias("n_up"),
         F.avg(F.when(is_middle, F.col("size"))).alias("typical_move"),
-        (F.sum("n_up") / F.sum("n")).alias("up_share"),
-        F.sum("n").alias("n_returns"),
     )
-    return profiles.where(F.col("n_returns") >= min_returns).drop("n_returns")
+
+
+def move_profiles(bars: DataFrame, min_returns: int) -> DataFrame:
+    """Each series' exact median absolute return, `typical_move`, and its `up_share` of rising bars."""
+    short, long = returns_by_length(bars)
+    profiles = _counts_and_median(short)
+    if long is not None:
+        profiles = profiles.unionByName(_counts_and_median_by_rank(long))
+    up_share = (F.col("n_up") / F.col("n")).alias("up_share")
+    return profiles.where(F.col("n") >= min_returns).select("series_id", "typical_move", up_share)
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.analytics.returns import log_return, priced_histories
+from barwright.analytics.returns import log_return
 from barwright.scale.joins import join_series
 from barwright.scale.scratch import materialize
-from barwright.scale.sequences import Running, series_histories
+from barwright.scale.sequences import series_histories
 from barwright.schemas import BAR_KEY
 
 CALM, TURBULENT = "calm", "turbulent"
@@ -24,26 +24,25 @@ _BINS_PER_LOG_UNIT = 20
 
 
 def _local_volatility(bars: DataFrame, reach: int) -> DataFrame:
-    """Every bar with both keys, with its `log_return` and the `volatility` of the `reach` bars on each side.
+    """Every bar with both keys, with the `volatility` of the `reach` bars on each side of it.
 
-    A bar without a usable close takes the volatility of the bar before it.
+    Only neighbouring closes above 0 give a return, but a bar without one still has a surrounding.
     """
 
     def around(window: WindowSpec) -> dict[str, Column]:
-        sizes = F.collect_list(F.abs(log_return(window))).over(window.rowsBetween(-reach, reach))
-        return {"log_return": log_return(window), "sizes": F.sort_array(sizes, asc=False)}
+        return {"sizes": F.collect_list(F.abs(log_return(window))).over(window.rowsBetween(-reach, reach))}
 
-    priced = priced_histories(bars).neighbours(around, before=reach + 1, after=reach).rows
+    closes = bars.select(*BAR_KEY, F.when(F.col("close") > 0, F.col("close")).alias("close"))
+    rows = series_histories(closes).neighbours(around, before=reach + 1, after=reach).rows
+    n_returns = F.size("sizes")
     total = sum(F.coalesce(F.get("sizes", index), F.lit(0.0)) for index in range(_TRIMMED, 2 * reach + 1))
     # Where a frozen source fills half the window, the volatility says nothing about the market.
-    is_telling = (F.size("sizes") > reach) & (F.size(F.array_remove("sizes", 0.0)) * 2 > F.size("sizes"))
-    volatility = F.when(F.size("sizes") > _TRIMMED, total / (F.size("sizes") - _TRIMMED))
-    measured = priced.select(*BAR_KEY, "log_return", volatility.alias("volatility"), is_telling.alias("is_telling"))
-
-    unpriced = bars.where("close IS NULL OR close <= 0").select(*BAR_KEY)
-    latest = Running("max", F.when(F.col("volatility").isNotNull(), F.struct("ts", "volatility")))
-    filled = series_histories(measured.unionByName(unpriced, allowMissingColumns=True), measured_on=bars)
-    return filled.running(latest=latest).rows.withColumn("volatility", F.col("latest.volatility")).drop("latest")
+    is_telling = (n_returns > reach) & (F.get("sizes", (n_returns / 2).cast("int")) > 0)
+    return rows.withColumn("sizes", F.reverse(F.sort_array("sizes"))).select(
+        *BAR_KEY,
+        F.when(n_returns > _TRIMMED, total / (n_returns - _TRIMMED)).alias("volatility"),
+        is_telling.alias("is_telling"),
+    )
 
 
 def _boundaries(volatilities: DataFrame, min_bars: int, min_ratio: float) -> DataFrame:
@@ -76,4 +75,4 @@ def label_regimes(bars: DataFrame, reach: int = 10, min_ratio: float = 1.6) -> D
     volatilities = materialize(_local_volatility(bars, reach))
     bounded = join_series(volatilities, materialize(_boundaries(volatilities, reach, min_ratio)), "left")
     regime = F.when(F.col("volatility") >= F.col("boundary"), TURBULENT).otherwise(CALM)
-    return bounded.select(*BAR_KEY, "log_return", "volatility", "boundary", regime.alias("regime"))
+    return bounded.select(*BAR_KEY, "volatility", "boundary", regime.alias("regime"))

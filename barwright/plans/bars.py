@@ -1,5 +1,6 @@
 """Jobs that write bars outside an ingest run. They rewrite only the months that they touch."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from barwright.scale.sequences import series_histories
 from barwright.schemas import BAR_KEY, CHANGES
 from barwright.sources.store import Store
 
+_LOGGER = logging.getLogger(__name__)
+
 LOADER_ROUTE = "loader"
 
 
@@ -39,7 +42,9 @@ def refresh_changes(store: Store, refresh_bars: int = DEFAULT_DEPTHS.refresh_bar
     due = changes.changes_to_write(store.bars.read(), plan_loads(store.series.read()), refresh_bars)
     updates = materialize(due.select(*BAR_KEY, *CHANGES))
     store.bars.update(updates, lambda stored: changes.apply_changes(stored, updates))
-    return updates.count()
+    n_updated = updates.count()
+    _LOGGER.info("Updated the changes of %d bars", n_updated)
+    return n_updated
 
 
 def rebuild_all_changes(store: Store) -> None:

@@ -4,6 +4,7 @@ Each export goes to the next numbered folder under its root, and the newest fini
 So a repeated export replaces the earlier one at a single moment, and a failed one replaces nothing.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from barwright.scale.hot_keys import task_count
 from barwright.schemas import DOUBLE, MEASURES, TEXT, TIME, schema_of
 from barwright.sources.folders import Folder
 
+_LOGGER = logging.getLogger(__name__)
+
 # The header of every file.
 _HEADINGS = {"ts": "DateTime", "open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
 _FOLDER_KEYS = ["file_name", "interval_code"]
@@ -53,7 +56,9 @@ def write_export(bars: DataFrame, root: str, order: Sequence[str]) -> Export:
     written = Observation()
     counted = lines.toDF(*_FOLDER_KEYS, *_HEADINGS.values()).observe(written, F.count("*").alias("n_rows"))
     counted.write.partitionBy(*_FOLDER_KEYS).csv(folder, header=True, encoding="UTF-8")
-    return Export(folder, written.get.get("n_rows", 0))
+    export = Export(folder, written.get.get("n_rows", 0))
+    _LOGGER.info("Exported %d bars to %s", export.n_rows, export.folder)
+    return export
 
 
 def current_export(spark: SparkSession, root: str) -> str:

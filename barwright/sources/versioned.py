@@ -53,9 +53,10 @@ class Layout:
 def write_partitioned(rows: DataFrame, path: str, partition: str, order: Sequence[str]) -> None:
     """Write a new Parquet table with one folder per value of `partition` and sorted files.
 
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
+    Tasks get ranges of equally many rows. A small partition becomes one file, and a large one many files
+    that don't overlap in `order`. Hashing keeps the many small partitions from all going to one task.
     """
-    arranged = rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+    arranged = rows.repartitionByRange(F.hash(partition), *order).sortWithinPartitions(partition, *order)
     arranged.write.partitionBy(partition).parquet(path)
 
 
