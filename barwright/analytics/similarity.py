@@ -6,13 +6,14 @@ a fixed number of series is searched in full, and the others probe as many cells
 compared in tiles of a fixed size, and every similarity that is reported is exact.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.analytics.vectors import best_peers, common_days, dense, placed, return_vectors, trading_days
@@ -22,9 +23,14 @@ from barwright.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_LOGGER = logging.getLogger(__name__)
+
 _VECTOR = ["series_id", "days", "returns"]
 _CANDIDATES = "series_id long, peer_id long, score double, cell long"
 
+# The most vectors that are made dense together for a comparison with the centres.
+_ROWS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -51,13 +57,19 @@ def _sample(vectors: DataFrame, count: int, seed: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64("series_id", F.lit(seed))).limit(count)
 
 
+def _possible_peers(vectors: DataFrame, peers: int) -> DataFrame:
+    """Of identical vectors, only the lowest few: ties go to the lower id, so no later copy is anyone's peer."""
+    copies = Window.partitionBy(F.xxhash64("days", "returns"), F.hash("days", "returns")).orderBy("series_id")
+    return vectors.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= peers + 1).drop("_copy")
+
+
 def _with_nearest_cells(vectors: DataFrame, days: np.ndarray, centres: np.ndarray, count: int) -> DataFrame:
     """Add `cells`, the numbers of the `count` nearest centres, nearest first."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, part in batch.groupby(np.arange(len(batch)) // DEFAULT_SEARCH.tile_size):
+            for _, part in batch.groupby(np.arange(len(batch)) // _ROWS_AT_ONCE):
                 used = common_days(part, part)
                 closeness = dense(part, used) @ shared.value[:, np.searchsorted(days, used)].T
                 yield part.assign(cells=list(np.argsort(-closeness, axis=1, kind="stable")[:, :count]))
@@ -107,12 +119,8 @@ def _search(seekers: DataFrame, members: DataFrame, peers: int, tile_size: int)
     return spread.groupBy("cell", "tiles").applyInPandas(compare, _CANDIDATES)
 
 
-def _probes_needed(
-    vectors: DataFrame, days: np.ndarray, centres: np.ndarray, peers: int, settings: SearchSettings
-) -> int:
+def _probes_needed(audited: DataFrame, members: DataFrame, n_cells: int, peers: int, settings: SearchSettings) -> int:
     """The number of cells to probe: enough for the audited series, and for any series to find its peers."""
-    members = materialize(_with_nearest_cells(vectors, days, centres, 1))
-    audited = materialize(_with_nearest_cells(_sample(vectors, settings.audited, seed=1), days, centres, len(centres)))
     per_cell = materialize(placed(_search(audited, members, peers, settings.tile_size), peers, "cell"))
 
     needed = placed(per_cell, peers).groupBy("series_id").agg((F.min("score") - settings.slack).alias("needed"))
@@ -121,10 +129,23 @@ def _probes_needed(
     for_quality = soonest.agg(F.ceil(F.percentile(-F.col("score"), settings.target))).first()[0]
 
     sizes = dict(members.groupBy(F.get("cells", 0)).count().collect())
-    smallest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(len(centres))))
+    smallest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(n_cells)))
     return max(for_quality or 1, int(np.searchsorted(smallest_first, peers + 1)) + 1)
 
 
+def _route_to_cells(
+    vectors: DataFrame, members: DataFrame, n_cells: int, peers: int, settings: SearchSettings
+) -> tuple[DataFrame, DataFrame]:
+    """All vectors with the `cells` that they probe, and the members with the one cell that holds them."""
+    days = trading_days(members)
+    centres = _train_centres(members, days, n_cells, settings.training_steps)
+    members = materialize(_with_nearest_cells(members, days, centres, 1))
+    audited = materialize(_with_nearest_cells(_sample(vectors, settings.audited, seed=1), days, centres, n_cells))
+    probes = _probes_needed(audited, members, n_cells, peers, settings)
+    _LOGGER.info("Probing %d of %d cells", probes, n_cells)
+    return materialize(_with_nearest_cells(vectors, days, centres, probes)), members
+
+
 def similar_series(
     series: DataFrame, bars: DataFrame, peers: int = 5, min_days: int = 30, settings: SearchSettings = DEFAULT_SEARCH
 ) -> DataFrame:
@@ -134,14 +155,12 @@ def similar_series(
     unit = F.transform("returns", lambda value: value / F.col("length"))
     vectors = materialize(moving.withColumn("returns", unit).select(*_VECTOR))
 
-    n_series = vectors.count()
-    if n_series <= settings.exact_up_to:
-        routed = vectors.withColumn("cells", F.array(F.lit(0).cast("long")))
+    members = materialize(_possible_peers(vectors, peers))
+    n_members = members.count()
+    if n_members <= settings.exact_up_to:
+        seekers, members = (side.withColumn("cells", F.array(F.lit(0).cast("long"))) for side in (vectors, members))
     else:
-        days = trading_days(vectors)
-        n_cells = min(math.ceil(n_series / settings.tile_size), settings.max_cells)
-        centres = _train_centres(vectors, days, n_cells, settings.training_steps)
-        probes = _probes_needed(vectors, days, centres, peers, settings)
-        routed = materialize(_with_nearest_cells(vectors, days, centres, probes))
-    found = placed(_search(routed, routed, peers, settings.tile_size), peers)
+        n_cells = min(math.ceil(n_members / settings.tile_size), settings.max_cells)
+        seekers, members = _route_to_cells(vectors, members, n_cells, peers, settings)
+    found = placed(_search(seekers, members, peers, settings.tile_size), peers)
     return found.select("series_id", "place", "peer_id", F.col("score").alias("similarity"))

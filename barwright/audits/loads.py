@@ -9,7 +9,6 @@ from barwright.functions.times import day_of
 from barwright.operators import outcomes
 from barwright.operators.outcomes import ERROR, FAILED, STATUSES, SUCCESS
 from barwright.operators.registry import retry_limit, route
-from barwright.scale.joins import lookup_join
 from barwright.scale.sequences import Running, Sequences
 
 

@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,7 @@ from barwright.plans.run_log import log_attempts
 from barwright.plans.status import store_status
 from barwright.session import build_session
 from barwright.sources.folders import Folder
+from barwright.sources.jdbc import Database
 from barwright.sources.store import Store
 from barwright.sources.tables import read_table
 from barwright.streaming.ingest import FeedIngest
@@ -28,6 +31,7 @@ _ARGUMENTS = {
     "store": {"help": "the folder of the store"},
     "data": {"help": "a folder of Parquet tables, such as feed.parquet"},
     "target": {"help": "the folder to export to"},
+    "database": {"type": Path, "help": 'a JSON file with the JDBC "url" and its "options", such as the password'},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "a query that `list` shows"},
     "--at": {"type": datetime.fromisoformat, "help": "the time to record (default: now); repeat it to restart a run"},
     "--initial-bars": {"type": int, "default": DEFAULT_DEPTHS.initial_bars, "help": "the depth of a first load"},
@@ -50,6 +54,10 @@ def _deliver(result: DataFrame, out: str | None) -> None:
         result.show()
 
 
+def _database(args: argparse.Namespace) -> Database:
+    return Database(**json.loads(args.database.read_text(encoding="utf-8")))
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a store from the tables series, bars and run_log, as far as the data folder has them."""
     present = [name for name in ("series", "bars", "run_log") if Folder(spark, args.data).holds(f"{name}.parquet")]
@@ -127,11 +135,22 @@ def _export_captures(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Exported {export.n_rows} bars to {export.folder}")
 
 
+def _export_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the registry and the bars to the tables series and bars of a relational database."""
+    store = Store(spark, args.store)
+    exports.copy_to_database(store.series.read(), store.read_bars(), _database(args))
+
+
+def _import_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a store from the tables that export-database wrote."""
+    series, stored_bars = exports.read_from_database(spark, _database(args))
+    Store(spark, args.store).import_tables(series, stored_bars)
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the store's folders that hold replaced rows only, for a retention job to delete."""
-    for table in Store(spark, args.store).tables:
-        for folder in table.unused_folders():
-            print(folder)
+    """List the store's folders that are no longer needed, for a retention job to delete."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,6 +171,8 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "status": (_status, ["store", "--out"]),
     "export-bars": (_export_bars, ["store", "target"]),
     "export-captures": (_export_captures, ["data", "target", "--symbol", "--interval"]),
+    "export-database": (_export_database, ["store", "database"]),
+    "import-database": (_import_database, ["store", "database"]),
     "unused": (_unused, ["store"]),
     "query": (_query, ["name", "data", "--out"]),
 }

@@ -43,7 +43,7 @@ def judge_points(captures: DataFrame, *kept: str) -> DataFrame:
     parsed = with_prices(with_times(captures))
     points = parsed.select(*POINT_KEY, *CHART, "ts", *PRICES, reason.alias("reason"), *kept)
     # Parsing comes first, so long tooltips are shuffled only if they are kept.
-    return points.dropDuplicates(POINT_KEY)
+    return points.distinct()
 
 
 def within_depth(plan: DataFrame, points: DataFrame, measured_on: DataFrame | None = None) -> DataFrame:

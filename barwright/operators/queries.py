@@ -14,7 +14,7 @@ from barwright.operators import (
     registry,
     report,
 )
-from barwright.schemas import BAR_KEY, CHANGES, FEED_BAR_KEY, INSTRUMENT, MEASURES, POINT_KEY, PRICES
+from barwright.schemas import BAR_KEY, CHANGES, CHART, FEED_BAR_KEY, INSTRUMENT, MEASURES, POINT_KEY, PRICES
 from barwright.sources.tables import read_table, read_tables
 
 _PAIRED_CLOSES = ["bar_id", *BAR_KEY, "close", "prev_close"]
@@ -86,8 +86,10 @@ def ohlc_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each chart series reads: all on a first load, else each capture's rightmost ten."""
     series, landed = read_tables(spark, data_dir, "series", "captures")
-    points = captures.within_depth(registry.plan_loads(series), landed.dropDuplicates(POINT_KEY), landed)
-    return points.select("series_id", *POINT_KEY, "from_right", "drawn", "date_label", "tooltip")
+    shown = ["drawn", "date_label", "tooltip"]
+    points = landed.select(*CHART, *POINT_KEY, *shown).distinct()
+    tail = captures.within_depth(registry.plan_loads(series), points, measured_on=landed)
+    return tail.select("series_id", *POINT_KEY, "from_right", *shown)
 
 
 def bars_for_series(spark: SparkSession, data_dir: str) -> DataFrame:

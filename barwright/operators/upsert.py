@@ -15,21 +15,23 @@ def _new_bar_id() -> Column:
     return F.md5(F.concat_ws("|", *[F.col(name).cast("string") for name in BAR_KEY]))
 
 
-def upsert_bars(
-    stored: DataFrame, incoming: DataFrame, created_at: datetime, replaced: Sequence[str] = tuple(MEASURES)
-) -> DataFrame:
+def upsert_bars(stored: DataFrame, incoming: DataFrame, created_at: datetime, version: str | None = None) -> DataFrame:
     """`stored` after merging `incoming`, which has one row per series and time, neither null.
 
-    A match takes the `replaced` columns, nulls included, and keeps all others. A new bar takes every
-    stored column that `incoming` has, and gets an id and `created_at`. Nothing is deleted.
+    A match takes the five measures, nulls included, and keeps all else. A new bar takes every stored
+    column that `incoming` has, and gets an id and `created_at`. Nothing is deleted. If both sides have a
+    `version` column, a match takes that too, and is skipped unless the incoming version is higher.
     """
     offered = [name for name in stored.columns if name in incoming.columns and name not in BAR_KEY]
     joined = stored.join(incoming.select(*BAR_KEY, F.struct(*offered).alias("_new")), BAR_KEY, "full")
     new, is_insert = F.col("_new"), F.col("bar_id").isNull()
+    replaced, is_written = MEASURES, new.isNotNull()
+    if version:
+        replaced, is_written = [*MEASURES, version], F.coalesce(new[version] > F.col(version), is_written)
     values = {name: new[name] for name in offered}
     values.update(bar_id=_new_bar_id(), created_at=time_literal(created_at))
     merged = {
-        name: F.when(new.isNotNull() if name in replaced else is_insert, value).otherwise(F.col(name))
+        name: F.when(is_written if name in replaced else is_insert, value).otherwise(F.col(name))
         for name, value in values.items()
     }
     return joined.withColumns(merged).select(*stored.columns)

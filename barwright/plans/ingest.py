@@ -74,7 +74,7 @@ class IngestRun:
 
     def _deliveries(self, plan: DataFrame) -> DataFrame:
         """What the sources deliver. It is stored, so a restart ignores rows that have landed since."""
-        table = VersionedTable(self.store.spark, f"{self.store.root}/deliveries/{self.label}", DELIVERIES)
+        table = VersionedTable(self.store.spark, self.store.deliveries_path(self.label), DELIVERIES)
         if not table.exists():
             table.replace(self.sources.deliveries(plan.where(outcomes.makes_attempts())))
         return table.read()

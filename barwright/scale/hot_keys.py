@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.schemas import LONG, TEXT
+
 MIN_BLOCK_ROWS_SETTING = "spark.barwright.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 20_000
 _BLOCKS_PER_TASK = 4
@@ -33,11 +35,13 @@ def _key_hash(keys: Sequence[str]) -> Column:
 class HotKeys:
     """The hot keys of a table, their rows together, and the number of task-sized blocks that those fill.
 
-    Keys are known by their hash. A collision only splits a key that needn't be split.
+    Keys are known by their hash; a collision only splits a key that needn't be split. `leading_values` are
+    their values in the first key column, if it has a plain type, by which a scan can skip most files.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int]
+    leading_values: Sequence[int | str | None]
     n_rows: int
     n_blocks: int
 
@@ -46,7 +50,8 @@ class HotKeys:
 
     def matches(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return _key_hash(self.keys).isin(*self.hashes)
+        by_hash = _key_hash(self.keys).isin(*self.hashes)
+        return by_hash if None in self.leading_values else F.col(self.keys[0]).isin(*self.leading_values) & by_hash
 
     def sample(self, rows: DataFrame) -> DataFrame:
         """Enough rows of the hot keys to place the boundaries of their blocks."""
@@ -63,10 +68,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     spark = rows.sparkSession
     floor, most_blocks = min_block_rows(spark), _BLOCKS_PER_TASK * task_count(spark)
     stride = max(1, floor // _SAMPLED_PER_BLOCK)
-    sampled = rows.select(_key_hash(keys).alias("key_hash")).sample(1 / stride, seed=0)
-    sizes = sampled.rollup("key_hash").agg((F.count("*") * stride).alias("n"))
-    largest = dict(sizes.where(F.col("n") > floor).orderBy(F.desc("n")).limit(most_blocks + 1).collect())
-    block_rows = max(floor, largest.pop(None, 0) / most_blocks)
-    hot = {key_hash: n for key_hash, n in largest.items() if n > block_rows}
-    n_rows = sum(hot.values())
-    return HotKeys(keys, sorted(hot), n_rows, math.ceil(n_rows / block_rows))
+    is_plain = bool(keys) and rows.schema[keys[0]].dataType in (LONG, TEXT)
+    leading = F.col(keys[0]) if is_plain else F.lit(None).cast(LONG)
+    sampled = rows.select(_key_hash(keys).alias("key_hash"), leading.alias("leading")).sample(1 / stride, seed=0)
+    sizes = sampled.groupingSets([sampled.columns, []], *sampled.columns).agg((F.count("*") * stride).alias("n"))
+    largest = sizes.where(F.col("n") > floor).orderBy(F.desc("n")).limit(most_blocks + 1).collect()
+
+    block_rows = max([floor, *(total.n / most_blocks for total in largest if total.key_hash is None)])
+    hot = [key for key in largest if key.key_hash is not None and key.n > block_rows]
+    n_rows = sum(key.n for key in hot)
+    hashes, leading_values = [key.key_hash for key in hot], [key.leading for key in hot]
+    return HotKeys(keys, hashes, leading_values, n_rows, math.ceil(n_rows / block_rows))

@@ -16,6 +16,7 @@ from barwright.schemas import (
     TIME,
     schema_of,
 )
+from barwright.sources.folders import Folder
 from barwright.sources.versioned import Layout, VersionedTable
 
 # The feed stream notes on each bar the last delivery it applied and the changes the bar had before.
@@ -43,12 +44,22 @@ class Store:
         self.run_log = VersionedTable(spark, f"{root}/run_log", STORED_LOG)
         self.rejects = VersionedTable(spark, f"{root}/rejects", REJECTS)
         self.refused_requests = VersionedTable(spark, f"{root}/refused_requests", REFUSED_REQUESTS)
+        self._deliveries = Folder(spark, f"{root}/deliveries")
 
     @property
     def tables(self) -> list[VersionedTable]:
         """All tables of the store."""
         return [self.series, self.bars, self.run_log, self.rejects, self.refused_requests]
 
+    def deliveries_path(self, label: str) -> str:
+        """Where an ingest run keeps what its sources delivered, for a restart."""
+        return f"{self._deliveries.path}/{label}"
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced rows, and the deliveries of finished runs. They may go while no job runs."""
+        finished = [self.deliveries_path(label) for label in self._deliveries.names() if self.series.has_written(label)]
+        return [folder for table in self.tables for folder in table.unused_folders()] + finished
+
     def import_tables(
         self, series: DataFrame | None = None, bars: DataFrame | None = None, run_log: DataFrame | None = None
     ) -> "Store":

@@ -1,7 +1,6 @@
 """Parse chart captures as they arrive, keep the latest version of each bar, and quarantine bad points."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barwright.operators import batches
 from barwright.operators.captures import judge_points

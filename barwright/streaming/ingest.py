@@ -73,10 +73,8 @@ def _reach(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _altered_bars(history: DataFrame, incoming: DataFrame, now: datetime) -> DataFrame:
     """The bars that `incoming` adds to `history`, or whose measures or changes it alters."""
-    applied = history.select(*BAR_KEY, F.col("feed_seq").alias("applied_seq")).dropna()
-    newer = incoming.join(applied, BAR_KEY, "left").where("applied_seq IS NULL OR feed_seq > applied_seq")
     state = F.struct("feed_seq", *CHANGES)
-    merged = upsert_bars(history.withColumn("_was", state), newer, now, replaced=[*MEASURES, "feed_seq"])
+    merged = upsert_bars(history.withColumn("_was", state), incoming, now, version="feed_seq")
 
     earlier = F.coalesce("earlier_changes", F.struct(*CHANGES))
     restored = merged.withColumns({"earlier_changes": earlier, **{name: earlier[name] for name in CHANGES}})

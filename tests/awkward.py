@@ -76,7 +76,7 @@ def _landing_time(rng: random.Random) -> datetime:
 
 
 def _feed(rng: random.Random) -> list[dict]:
-    sound = ["101.5", "101.50", " 99\t", "+7.", ".5", "1e2", "-3", "0", "-0.0", " 42 ", None, "NaN", "1e999"]
+    sound = ["101.5", "101.50", " 99\t", "+7.", ".5", "1e2", "-3", "0", "-0.0", "\u00a042\u2003", None, "NaN", "1e999"]
     unreadable = ["", "n/a", "1,5", "1d", "0x1A", "1_0", "๓", "1;2", 'say "hi"\r\nthen\\', " ", "1 2", "\\N", "-"]
     instruments = [("RATE", "Day"), ("RATE", "Week"), ("FAST", "1"), ("FAST", "2H"), ("S4", "Day"), ("s4", "Day")]
     instruments += [("S11", "Day"), ("BIG", "Day"), ("S15", "Month"), (" FAST", "15"), ("", "Day")]
@@ -98,18 +98,18 @@ def _captures(rng: random.Random) -> list[dict]:
     odd_tooltips = [
         None,
         "High: 2 Open: 1 Low: 1 Close: 2",
-        "Open: .5 Open: +1,200 x High: 1e3 Low: -3. Close:\n7,,1.25.5",
+        "Open: .5 Open:\u00a0+1,200 x High: 1e3 Low: -3. Close:\n7,,1.25.5",
         f"Open: {'9' * 400} High: 2 Low: 1 Close: 2",
         "open: 1 high: 2 low: 1 close: 2",
     ]
-    moves = ["+1,234.50", "(-0.45%)", "1,5", "1e+3", " 7 .", "nan", "1d", "--1", "", None, "1e999", "๓"]
+    moves = ["+1,234.50", "(-0.45%)", "1,5", "1e+3", "\u00a07 .", "nan", "1d", "--1", "", None, "1e999", "๓"]
     charts = [("goods/café 50%=x", "1d"), ("goods_café 50%=x", "1w"), ("goods_café 50%=x", "1d"), ("other/x", "1w")]
     rows = []
     for capture_id in range(1, 13):
         (symbol, interval_code), captured_at = charts[capture_id % 4], _landing_time(rng)
         for point_idx in rng.sample(range(24), 18):
             date = _START + timedelta(days=capture_id + point_idx - rng.choice([0, 0, 0, 1]))
-            label = rng.choice([f"{date:%b %d %Y}"] * 3 + [f"\n{date:%b}  {date.day}\t{date.year} ".upper()])
+            label = rng.choice([f"{date:%b %d %Y}"] * 3 + [f"\n{date:%b}\u00a0 {date.day}\t{date.year} ".upper()])
             tooltip = f"Open: 1,001.5\nHigh: 1,100\nLow: 990.25\nClose: {rng.choice([0, 1000, 1001, 1020.5])}"
             rows.append(
                 {

@@ -1,8 +1,14 @@
 """The command line, from an empty store to a report."""
 
+import json
+
 from barwright.catalog import named_queries
 from barwright.cli import main
-from tests.rows import a_delivery, day, values, write_tables
+from barwright.sources.jdbc import Database
+from barwright.sources.store import Store
+from barwright.sources.tables import read_table
+from tests.compare import assert_same_rows
+from tests.rows import a_delivery, a_series, day, history, values, write_tables
 
 
 def test_register_ingest_report_and_export(spark, tmp_path, capsys):
@@ -10,7 +16,7 @@ def test_register_ingest_report_and_export(spark, tmp_path, capsys):
         {"request_id": number, "name": symbol, "symbol": symbol, "exchange": "X", "interval_code": code}
         for number, (symbol, code) in enumerate([("RATE", "Day"), ("RATE", "Week"), ("ORE", "Day")])
     ]
-    feed = [a_delivery(0, "RATE", day(3), 35), *[a_delivery(number, "ORE", day(number), number) for number in (1, 2, 3)]]
+    feed = [a_delivery(0, "RATE", day(3), 35), *[a_delivery(n, "ORE", day(n), n) for n in (1, 2, 3)]]
     store, data = str(tmp_path / "store"), write_tables(tmp_path / "data", series_requests=requests, feed=feed)
 
     main(["register", store, data], spark)
@@ -23,6 +29,18 @@ def test_register_ingest_report_and_export(spark, tmp_path, capsys):
     assert "Exported 3 bars" in capsys.readouterr().out
 
 
+def test_a_store_moves_through_a_database(spark, tmp_path):
+    data = write_tables(tmp_path / "data", series=[a_series(1)], bars=history(1, [1.0, 2.0]))
+    settings = tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": Database.embedded(spark).url}))
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+
+    main(["import", first, data], spark)
+    main(["export-database", first, str(settings)], spark)
+    main(["import-database", second, str(settings)], spark)
+    assert_same_rows(Store(spark, second).read_bars(), read_table(spark, data, "bars"))
+
+
 def test_every_query_is_listed_with_one_line_about_it(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -22,13 +22,13 @@ def evaluate(spark, kind, inputs, expression):
 
 
 def test_displayed_numbers(spark):
-    numbers = {"+1,234.50": 1234.5, "(0.45%)": 0.45, "(-0.45%)": -0.45, "1,5": 15.0, "1 000\n": 1000.0, ".5": 0.5}
+    numbers = {"+1,234.50": 1234.5, "(0.45%)": 0.45, "(-0.45%)": -0.45, "1,5": 15.0, "1\u00a0000\n": 1000.0, ".5": 0.5}
     cases = {**numbers, **dict.fromkeys(["n/a", "1d", "", None, "nan", "inf", "1_0", "๓", "1e999", "-"])}
     assert evaluate(spark, "string", cases, text.displayed_number) == list(cases.values())
 
 
 def test_date_labels(spark):
-    good = ["Jan 05 2024", "Jan 5 2024", "JAN 05 2024", "\n jan  5\t2024 "]
+    good = ["Jan 05 2024", "Jan 5 2024", "JAN 05 2024", "\n jan\u00a0 5\t2024 "]
     bad = ["Feb 30 2024", "January 5 2024", "Jan 05 2024 10:00", "Jan 05, 2024", "Jan 05 24", "Jan 1 0000", "", None]
     points = table(spark, "captures", [{"date_label": label} for label in good + bad])
     assert dict(values(with_times(points), "date_label", "ts")) == {**dict.fromkeys(good, day(5)), **dict.fromkeys(bad)}
@@ -54,7 +54,7 @@ def test_long_tooltips_are_read_to_their_end_without_backtracking(spark):
 
 
 def read_measure(raw):
-    bare = raw.strip(" \t\n  ")
+    bare = raw.strip(" \t\n\u00a0\u2003")
     try:
         value = float(bare) if re.fullmatch(r"[0-9a-zA-Z+.-]*", bare) else float("unreadable")
     except ValueError:
@@ -62,7 +62,7 @@ def read_measure(raw):
     return value if math.isfinite(value) else None, True
 
 
-PIECES = ["1", "07", ".", "e", "E", "+", "-", " ", "\n", " ", " ", "d", "f", "0x", "_", ";", "nan", "INF", "999"]
+PIECES = [*"1.eE+-df_; \n\u00a0\u2003", "07", "999", "0x", "nan", "INF"]
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)

@@ -107,8 +107,11 @@ def test_two_runs_equal_the_statement_of_one_run_applied_twice(spark, awkward_di
         for name, rows in state.items():
             pq.write_table(rows, tmp_path / f"{name}.parquet")
         stamps = f"SELECT series_id, last_success AS stamp FROM ({statement('ingest_run_restart')})"
-        stamped = f"SELECT series.* REPLACE (coalesce(stamp, last_success) AS last_success) FROM series LEFT JOIN ({stamps})"
-        for name, sql in (("bars", statement("ingest_run")), ("series", f"{stamped} USING (series_id)")):
+        stamped = (
+            "SELECT series.* REPLACE (coalesce(stamp, last_success) AS last_success) "
+            f"FROM series LEFT JOIN ({stamps}) USING (series_id)"
+        )
+        for name, sql in (("bars", statement("ingest_run")), ("series", stamped)):
             state[name] = connect(tmp_path).sql(sql.replace(f"{RUN_TIME:%F}", f"{run_time:%F}")).to_arrow_table()
     assert_same_rows(queries.ingest_two_runs(spark, awkward_dir), state["bars"])
 

@@ -31,6 +31,10 @@ def test_long_series_are_windowed_by_block(plan_of, split, name):
     assert re.search(r"hashpartitioning\(series_id#\d+L, _block#", plan_of(name))
 
 
+def test_the_rows_next_to_blocks_come_from_a_scan_of_the_hot_series_alone(plan_of, split):
+    assert re.search(r"PushedFilters: \[.*EqualTo\(series_id,3\)", plan_of("prev_close"))
+
+
 @pytest.mark.parametrize("name", ["latest_bars", "change_incremental"])
 def test_the_newest_bars_are_picked_before_any_shuffle(plan_of, split, name):
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(name), re.MULTILINE)

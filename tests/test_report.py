@@ -23,8 +23,8 @@ BARS = [
 
 def test_prices_are_converted_at_the_same_days_rate(spark):
     create_report_view(table(spark, "series", SERIES), rebuild_changes(table(spark, "bars", BARS)), "prices")
-    shown = spark.sql("SELECT ID, DateTime, month(YM1), CloseChange, `1USD_THB`, Close_THB, CloseChange_THB FROM prices")
-    assert values(shown, "*") == [
+    shown = "ID, DateTime, month(YM1), CloseChange, `1USD_THB`, Close_THB, CloseChange_THB"
+    assert values(spark.sql(f"SELECT {shown} FROM prices"), "*") == [
         (1, day(31.25), 1, None, None, None, None),
         (1, day(32.25), 2, 0.5, None, None, None),
         (2, day(31.25), 1, None, None, None, None),

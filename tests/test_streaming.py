@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from barwright.schemas import BAR_KEY
 from barwright.sources.landing import stream_landing, write_landing
 from barwright.sources.store import Store
-from barwright.sources.tables import read_table, read_tables
+from barwright.sources.tables import read_tables
 from barwright.sources.versioned import VersionedTable
 from barwright.streaming.bursts import ErrorBursts
 from barwright.streaming.candles import HourlyCandles
@@ -152,7 +152,8 @@ def test_a_late_error_joins_two_bursts_and_leaves_older_ones(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_any_text_survives_the_landing_files(spark, tmp_path, file_format):
     # Made-up unreadable texts, which the quarantine keeps as they are.
-    texts = ["", " ", "a,b", '"', '""', "a\nb", "a\r\nb", "a\rb", "\r", "\\", '\\"', "\\N", "#x ", "﻿é🙃", "\x00", "null"]
+    texts = ["", " ", "a,b", '"', '""', "a\nb", "a\r\nb", "a\rb", "\r"]
+    texts += ["\\", '\\"', "\\N", "#x ", "\ufeffé🙃", "\x00", "null"]
     feed = [a_delivery(seq, text, day(1.000001), text, volume=text) for seq, text in enumerate(texts)]
     write_landing(table(spark, "feed", feed), str(tmp_path), file_format)
     job = FeedFileLoad(spark, str(tmp_path / "job"))
@@ -173,5 +174,7 @@ def test_files_load_once_and_every_line_is_accounted_for(spark, tmp_path):
     assert load() == load() == [("csv", 3, 1, 1, 1)]
 
     write_landing(table(spark, "feed", [*rows[1:], a_delivery(3, "A", day(2), 2)]), str(tmp_path), "json")
-    (tmp_path / "json" / f"landing_day={NOW:%F}" / "cut-off.json").write_text('{"seq": 4, "sym\n{"seq": 5, "ts": "soon"}\n')
+    # Two made-up broken lines.
+    broken = tmp_path / "json" / f"landing_day={NOW:%F}" / "cut-off.json"
+    broken.write_text('{"seq": 4, "sym\n{"seq": 5, "ts": "soon"}\n')
     assert load() == [("csv", 3, 1, 1, 1), ("json", 5, 2, 2, 1)]
