@@ -9,6 +9,7 @@ from barwright.analytics.daily import daily_moves
 from barwright.functions.prices import percent_change, round_change
 from barwright.operators.registry import active
 from barwright.scale.joins import join_series
+from barwright.scale.scratch import materialize
 
 _INDEX_BASE = 100
 
@@ -16,7 +17,7 @@ _INDEX_BASE = 100
 def quote_board(series: DataFrame, bars: DataFrame, horizons: tuple[int, ...] = (7, 30, 365)) -> DataFrame:
     """Each active series' latest close, and its change on the last close at least so many days older."""
     closes = bars.select("series_id", "ts", "close").dropna()
-    newest = closes.groupBy("series_id").agg(F.max("ts").alias("newest_ts"))
+    newest = materialize(closes.groupBy("series_id").agg(F.max("ts").alias("newest_ts")))
     latest_close = F.max_by("close", "ts")
     changes = []
     for days in horizons:

@@ -1,6 +1,6 @@
 """Bar-to-bar log returns, and their distribution."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.scale.hot_keys import min_block_rows
@@ -12,9 +12,13 @@ from barwright.schemas import BAR_KEY
 _QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def priced_histories(bars: DataFrame) -> Sequences:
+def _priced(bars: DataFrame) -> DataFrame:
+    return bars.where("close > 0").select(*BAR_KEY, "close").dropna()
+
+
+def priced_histories(bars: DataFrame, measured_on: DataFrame | None = None) -> Sequences:
     """Each series' closes above 0, in time order. Only these have returns."""
-    return series_histories(bars.where("close > 0").select(*BAR_KEY, "close"))
+    return series_histories(_priced(bars), measured_on)
 
 
 def log_return(window: WindowSpec, back: int = 0) -> Column:
@@ -22,9 +26,10 @@ def log_return(window: WindowSpec, back: int = 0) -> Column:
     return F.log(F.lag("close", back).over(window) / F.lag("close", back + 1).over(window))
 
 
-def bar_returns(bars: DataFrame) -> DataFrame:
+def bar_returns(bars: DataFrame, measured_on: DataFrame | None = None) -> DataFrame:
     """The `log_return` of every bar that has one, whatever the time gap."""
-    returns = priced_histories(bars).neighbours(lambda window: {"log_return": log_return(window)}, before=1)
+    histories = priced_histories(bars, measured_on)
+    returns = histories.neighbours(lambda window: {"log_return": log_return(window)}, before=1)
     return returns.rows.select(*BAR_KEY, "log_return").dropna()
 
 
@@ -34,13 +39,15 @@ def returns_by_length(bars: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     The series of the first are short enough to gather in one task. The second holds all longer ones,
     materialized, and is `None` if there are none.
     """
-    priced = bars.where("close > 0").dropna(subset=BAR_KEY)
+    priced = _priced(bars)
     counts = priced.groupBy("series_id").count()
     long_series = materialize(counts.where(F.col("count") > min_block_rows(bars.sparkSession)).select("series_id"))
-    if long_series.isEmpty():
-        return bar_returns(priced), None
-    short, long = (bar_returns(join_series(priced, long_series, how)) for how in ("left_anti", "left_semi"))
-    return short, materialize(long)
+    short, long = priced, None
+    if not long_series.isEmpty():
+        short = join_series(priced, long_series, "left_anti")
+        long = materialize(bar_returns(join_series(priced, long_series, "left_semi"), measured_on=priced))
+    in_time = Window.partitionBy("series_id").orderBy("ts")
+    return short.select(*BAR_KEY, log_return(in_time).alias("log_return")).dropna(), long
 
 
 def return_quantiles(series: DataFrame, bars: DataFrame, accuracy: int = 10_000) -> DataFrame:

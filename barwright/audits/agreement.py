@@ -40,14 +40,15 @@ def weeks_against_days(series: DataFrame, bars: DataFrame) -> DataFrame:
     weekly = series.where(F.col("interval_code") == WEEK)
     pairs = materialize(weekly.join(daily_ids, instrument).select("series_id", "daily_id"))
 
-    dated = bars.dropna(subset=BAR_KEY).withColumn("week", week_of("ts"))
+    dated = bars.dropna(subset=BAR_KEY).select(*BAR_KEY, *MEASURES, week_of("ts").alias("week"))
+    weeks = materialize(join_series(dated, pairs))
     daily_bars = bars_of(dated, pairs.select(F.col("daily_id").alias("series_id")))
     days = daily_bars.groupBy("series_id", "week").agg(*candle())
     days = days.select(F.col("series_id").alias("daily_id"), "week", "n_bars", F.struct(*PRICES).alias("daily"))
 
     daily = F.col("daily")
     verdict = F.when(daily.isNull(), "no_days").when(daily == F.struct(*PRICES), "agrees").otherwise("differs")
-    return lookup_join(join_series(dated, pairs), days, ["daily_id", "week"], "left", spread=["ts"]).select(
+    return lookup_join(weeks, materialize(days), ["daily_id", "week"], "left", spread=["ts"]).select(
         *BAR_KEY,
         F.coalesce("n_bars", F.lit(0)).alias("n_days"),
         *[daily[name].alias(f"daily_{name}") for name in PRICES],

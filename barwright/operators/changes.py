@@ -54,8 +54,8 @@ def defined(changes: DataFrame) -> DataFrame:
 
 def full_changes(bars: DataFrame, plan: DataFrame) -> DataFrame:
     """The defined changes over the whole history of each series on its first load."""
-    histories = bars_of(bars, _in_mode(plan, INITIAL))
-    return defined(true_changes(histories)).withColumn("load_mode", F.lit(INITIAL))
+    paired = with_previous_close(bars_of(bars, _in_mode(plan, INITIAL)), measured_on=bars)
+    return defined(_with_true_changes(paired)).withColumn("load_mode", F.lit(INITIAL))
 
 
 def recent_changes(

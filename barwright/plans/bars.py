@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import close_changes
-from barwright.functions.times import time_literal
 from barwright.operators import changes
 from barwright.operators.batches import rejected
 from barwright.operators.feed import landed_bars
@@ -27,8 +26,7 @@ LOADER_ROUTE = "loader"
 def load_rows(store: Store, loader_rows: DataFrame, loaded_at: datetime) -> DataFrame:
     """Merge positional rows into the bars and set the rejected ones aside. Return the bars merged."""
     aligned = materialize(align_rows(loader_rows))
-    rejects = rejected(aligned).withColumns({"route": F.lit(LOADER_ROUTE), "rejected_at": time_literal(loaded_at)})
-    store.rejects.append(rejects.join(store.rejects.read(), ["route", "seq"], "left_anti"))
+    store.set_aside(rejected(aligned), LOADER_ROUTE, loaded_at)
     incoming = net_rows(aligned)
     store.bars.update(incoming, lambda stored: upsert_bars(stored, incoming, loaded_at))
     return incoming
@@ -63,7 +61,8 @@ def backfill_gaps(store: Store, feed: DataFrame, loaded_at: datetime) -> DataFra
 
     kept = changes.bars_of(closes, missing.select("series_id").distinct()).withColumn("is_new", F.lit(False))
     history = kept.unionByName(missing.select(*BAR_KEY, "close", F.lit(True).alias("is_new")))
-    paired = series_histories(history).previous(prev_close="close", follows_new="is_new").rows
+    all_keys = closes.select(*BAR_KEY).union(missing.select(*BAR_KEY))
+    paired = series_histories(history, measured_on=all_keys).previous(prev_close="close", follows_new="is_new").rows
     affected = materialize(
         paired.where(F.col("is_new") | F.col("follows_new"))
         .withColumns(close_changes(F.col("close"), F.col("prev_close")))

@@ -55,7 +55,7 @@ class HotKeys:
 
     def sample(self, rows: DataFrame) -> DataFrame:
         """Enough rows of the hot keys to place the boundaries of their blocks."""
-        return rows.sample(min(1.0, _SAMPLED_PER_BLOCK * self.n_blocks / self.n_rows), seed=0).where(self.matches())
+        return rows.where(self.matches()).sample(min(1.0, _SAMPLED_PER_BLOCK * self.n_blocks / self.n_rows), seed=0)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -74,7 +74,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sizes = sampled.groupingSets([sampled.columns, []], *sampled.columns).agg((F.count("*") * stride).alias("n"))
     largest = sizes.where(F.col("n") > floor).orderBy(F.desc("n")).limit(most_blocks + 1).collect()
 
-    block_rows = max([floor, *(total.n / most_blocks for total in largest if total.key_hash is None)])
+    # The grand total has no key, and is the largest count if any passed the floor.
+    block_rows = max(floor, largest[0].n / most_blocks) if largest else floor
     hot = [key for key in largest if key.key_hash is not None and key.n > block_rows]
     n_rows = sum(key.n for key in hot)
     hashes, leading_values = [key.key_hash for key in hot], [key.leading for key in hot]

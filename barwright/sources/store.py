@@ -1,7 +1,11 @@
 """The bar store: the registry, the bars, the run log and the rows that were set aside, under one folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barwright.functions.times import time_literal
 from barwright.schemas import (
     BAR_KEY,
     BARS,
@@ -73,6 +77,11 @@ class Store:
             table.replace(rows)
         return self
 
+    def set_aside(self, rows: DataFrame, route: str, rejected_at: datetime, label: str | None = None) -> None:
+        """Keep landed rows that have a `seq` and a `reason` among the rejects, unless they are there already."""
+        marked = rows.withColumns({"route": F.lit(route), "rejected_at": time_literal(rejected_at)})
+        self.rejects.append(marked.join(self.rejects.read(), ["route", "seq", "reason"], "left_anti"), label)
+
     def read_bars(self) -> DataFrame:
         """All stored bars, without the stream's bookkeeping."""
         return self.bars.read().select(*BARS.names)

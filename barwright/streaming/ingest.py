@@ -43,8 +43,7 @@ class FeedIngest(TableSink):
         if not store.bars.has_written(label):
             self._write_bars(incoming, now, label)
 
-        rejects = batches.rejected(reduced).select("seq", "ts", "reason").distinct()
-        store.rejects.append(rejects.withColumns({"route": F.lit(FEED_ROUTE), "rejected_at": time_literal(now)}), label)
+        store.set_aside(batches.rejected(reduced).select("seq", "ts", "reason").distinct(), FEED_ROUTE, now, label)
         loaded = incoming.groupBy("series_id").agg(F.count("*").alias("n_rows"))
         append_outcomes(store.run_log, outcomes.plain_successes(loaded), now, label)
         stamped = outcomes.stamp_series(series, loaded.withColumn("succeeded_at", time_literal(now)))
@@ -54,7 +53,8 @@ class FeedIngest(TableSink):
         stored = self.store.bars.read().dropna(subset=BAR_KEY)
         reach = materialize(_reach(stored, incoming))
         history = join_series(stored, reach).where("since IS NULL OR ts >= since")
-        altered = _altered_bars(history, incoming.withColumnRenamed("seq", "feed_seq"), now)
+        all_keys = stored.select(*BAR_KEY).union(incoming.select(*BAR_KEY))
+        altered = _altered_bars(history, incoming.withColumnRenamed("seq", "feed_seq"), now, all_keys)
         altered = materialize(altered.where("since IS NULL OR ts > since"))
         self.store.bars.update(altered, lambda rows: replace_rows(rows, altered, BAR_KEY), label)
 
@@ -71,13 +71,12 @@ def _reach(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return join_series(stored, oldest).groupBy("series_id").agg(since.alias("since"))
 
 
-def _altered_bars(history: DataFrame, incoming: DataFrame, now: datetime) -> DataFrame:
+def _altered_bars(history: DataFrame, incoming: DataFrame, now: datetime, measured_on: DataFrame) -> DataFrame:
     """The bars that `incoming` adds to `history`, or whose measures or changes it alters."""
     state = F.struct("feed_seq", *CHANGES)
     merged = upsert_bars(history.withColumn("_was", state), incoming, now, version="feed_seq")
 
     earlier = F.coalesce("earlier_changes", F.struct(*CHANGES))
     restored = merged.withColumns({"earlier_changes": earlier, **{name: earlier[name] for name in CHANGES}})
-    keys = history.select(*BAR_KEY).union(incoming.select(*BAR_KEY))
-    refreshed = changes.with_refreshed_changes(changes.with_previous_close(restored, measured_on=keys))
+    refreshed = changes.with_refreshed_changes(changes.with_previous_close(restored, measured_on))
     return refreshed.where(~state.eqNullSafe(F.col("_was"))).drop("_was")

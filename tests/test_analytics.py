@@ -37,6 +37,7 @@ def sectors_dir(tmp_path_factory):
     sectors = rng.normal(0, 0.01, (6, 90))
     closes = {n: 100 * np.exp(np.cumsum(sectors[n % 6] + rng.normal(0, 0.01, 90))) for n in range(10, 130)}
     closes.update({3: closes[12], 4: closes[12], 5: np.full(90, 7.0), 6: 2.0 ** np.arange(90)})
+    closes.update(dict.fromkeys(range(20, 29), closes[20]))
     closes.update({7: np.r_[1.0, 3.0, 2.0 ** np.arange(88)], 8: np.r_[1.0, 3.0, np.full(88, 5.0)]})
     bars = [bar for n, some in closes.items() for bar in history(n, some.tolist())[(n // 10) * 4 :]]
     bars += [a_bar(10, day(50.5), -1.0), a_bar(11, day(50.5), 90.0), a_bar(11, None, 1.0), a_bar(12, day(95), None)]

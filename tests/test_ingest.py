@@ -59,6 +59,12 @@ def test_a_bad_series_or_point_does_not_stop_the_others(unbroken):
     ]
 
 
+def test_only_what_a_finished_run_replaced_is_listed_as_unused(unbroken):
+    unused = unbroken.unused_folders()
+    assert {Path(folder).relative_to(unbroken.root).parts[0] for folder in unused} == {"series", "bars", "deliveries"}
+    assert not [folder for stored in unbroken.tables for folder in stored.folders() if folder.startswith(tuple(unused))]
+
+
 def test_a_run_stopped_after_every_write_ends_like_an_unbroken_one(spark, tmp_path, unbroken):
     store = new_store(spark, tmp_path)
     assert next(a_run(store).steps()) == "bars"
