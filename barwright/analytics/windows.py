@@ -32,16 +32,17 @@ def trailing_range(bars: DataFrame, days: int = 365) -> DataFrame:
     Spark rescans a sliding frame for every row, which for minute bars is half a million rows each. Here
     time is cut into periods of the window's length, so a window is the end of one period plus the start
     of the next. Each bar is echoed at the same offset in the following period; the window is then the
-    bars before a bar and the echoes after it, and both are running aggregates.
+    bars before a bar and the echoes after it, and both are running aggregates. Periods count back from
+    the newest bar, so the last one, which holds most bars, needs no echoes.
     """
     length = days * MICROS_PER_DAY
-    timed = bars.dropna(subset=BAR_KEY).select(*BAR_KEY, "high", "low", epoch_micros("ts").alias("micros"))
-    doubled = timed.withColumn("echo", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
-        {
-            "period": floor_divide(F.col("micros"), length) + F.col("echo"),
-            "offset": F.pmod("micros", F.lit(length)) * 2 + F.col("echo"),
-        }
-    )
+    end = (bars.agg(epoch_micros(F.max("ts"))).first()[0] or 0) + 1
+    timed = bars.dropna(subset=BAR_KEY).select(*BAR_KEY, "high", "low", (epoch_micros("ts") - end).alias("micros"))
+    places = {
+        "period": floor_divide(F.col("micros"), length) + F.col("echo"),
+        "offset": F.pmod("micros", F.lit(length)) * 2 + F.col("echo"),
+    }
+    doubled = timed.withColumn("echo", F.explode(F.lit([0, 1]))).withColumns(places).where("period < 0")
     parts = {}
     for side, echo in (("start", 0), ("end", 1)):
         for name, aggregate, value in (("n", "sum", 1), ("high", "max", F.col("high")), ("low", "min", F.col("low"))):

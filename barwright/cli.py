@@ -80,18 +80,18 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the store current from the files that land in the folder feed.parquet."""
     feed = stream_table(spark, args.data, "feed", args.files_per_batch)
-    FeedIngest(Store(spark, args.store)).start(feed, args.every).awaitTermination()
+    FeedIngest(Store.existing(spark, args.store)).start(feed, args.every).awaitTermination()
 
 
 def _load_rows(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the positional rows in loader_rows into the bars."""
-    merged = bars.load_rows(Store(spark, args.store), read_table(spark, args.data, "loader_rows"), args.at)
+    merged = bars.load_rows(Store.existing(spark, args.store), read_table(spark, args.data, "loader_rows"), args.at)
     print(f"Merged {merged.count()} bars")
 
 
 def _record_attempts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Log the outcomes of the loads in attempts, and stamp the series that succeeded."""
-    store, attempts = Store(spark, args.store), read_table(spark, args.data, "attempts")
+    store, attempts = Store.existing(spark, args.store), read_table(spark, args.data, "attempts")
     log_attempts(store, attempts, args.at)
     print(f"Stamped {registry.stamp_successes(store, attempts).count()} series")
 
@@ -99,32 +99,32 @@ def _record_attempts(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute and store the close changes."""
     if args.all:
-        bars.rebuild_all_changes(Store(spark, args.store))
+        bars.rebuild_all_changes(Store.existing(spark, args.store))
     else:
-        print(f"Updated {bars.refresh_changes(Store(spark, args.store), args.refresh_bars)} bars")
+        print(f"Updated {bars.refresh_changes(Store.existing(spark, args.store), args.refresh_bars)} bars")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert every feed bar that the store lacks, and repair the changes around it."""
-    affected = bars.backfill_gaps(Store(spark, args.store), read_table(spark, args.data, "feed"), args.at)
+    affected = bars.backfill_gaps(Store.existing(spark, args.store), read_table(spark, args.data, "feed"), args.at)
     affected.groupBy("action").count().show()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the market report of the store."""
-    store = Store(spark, args.store)
+    store = Store.existing(spark, args.store)
     create_report_view(store.series.read(), store.read_bars())
     _deliver(spark.sql(args.sql), args.out)
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show each active series' last success, log rows and bars."""
-    _deliver(store_status(Store(spark, args.store)), args.out)
+    _deliver(store_status(Store.existing(spark, args.store)), args.out)
 
 
 def _export_bars(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the stored bars as CSV."""
-    store = Store(spark, args.store)
+    store = Store.existing(spark, args.store)
     export = exports.export_bars(store.series.read(), store.read_bars(), args.target)
     print(f"Exported {export.n_rows} bars to {export.folder}")
 
@@ -137,7 +137,7 @@ def _export_captures(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the registry and the bars to the tables series and bars of a relational database."""
-    store = Store(spark, args.store)
+    store = Store.existing(spark, args.store)
     exports.copy_to_database(store.series.read(), store.read_bars(), _database(args))
 
 
@@ -149,7 +149,7 @@ def _import_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the store's folders that are no longer needed, for a retention job to delete."""
-    for folder in Store(spark, args.store).unused_folders():
+    for folder in Store.existing(spark, args.store).unused_folders():
         print(folder)
 
 

@@ -105,6 +105,6 @@ def run_ingest(
     spark: SparkSession, store_dir: str, landed_dir: str, run_time: datetime, depths: Depths = DEFAULT_DEPTHS
 ) -> Store:
     """Load the feed and the captures in `landed_dir` into the store, or finish the run with that time."""
-    store = Store(spark, store_dir)
+    store = Store.existing(spark, store_dir)
     IngestRun(store, Sources(*read_tables(spark, landed_dir, "feed", "captures")), run_time, depths).finish()
     return store

@@ -50,6 +50,14 @@ class Store:
         self.refused_requests = VersionedTable(spark, f"{root}/refused_requests", REFUSED_REQUESTS)
         self._deliveries = Folder(spark, f"{root}/deliveries")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Store":
+        """A store that has a registry, so that a mistyped root isn't taken for an empty store."""
+        store = cls(spark, root)
+        if not store.series.exists():
+            raise FileNotFoundError(f"{root} holds no store; import tables or register series first")
+        return store
+
     @property
     def tables(self) -> list[VersionedTable]:
         """All tables of the store."""

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from barwright.catalog import named_queries
 from barwright.cli import main
 from barwright.sources.jdbc import Database
@@ -41,6 +43,11 @@ def test_a_store_moves_through_a_database(spark, tmp_path):
     assert_same_rows(Store(spark, second).read_bars(), read_table(spark, data, "bars"))
 
 
+def test_a_mistyped_store_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="holds no store"):
+        main(["report", str(tmp_path / "nowhere")], spark)
+
+
 def test_every_query_is_listed_with_one_line_about_it(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
