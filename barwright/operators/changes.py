@@ -74,17 +74,16 @@ def changes_to_write(
     return full_changes(bars, plan).unionByName(recent_changes(bars, plan, refresh_bars))
 
 
+def refresh_scope(bars: DataFrame, plan: DataFrame, refresh_bars: int = DEFAULT_DEPTHS.refresh_bars) -> DataFrame:
+    """The bars that a refresh reads. A merge only adds bars, so one outside this scope stays outside it."""
+    return bars_of(bars, _in_mode(plan, INITIAL)).unionByName(_recent_bars(bars, plan, refresh_bars))
+
+
 def changes_after_merge(
-    stored: DataFrame, incoming: DataFrame, plan: DataFrame, refresh_bars: int = DEFAULT_DEPTHS.refresh_bars
+    scope: DataFrame, incoming: DataFrame, plan: DataFrame, refresh_bars: int = DEFAULT_DEPTHS.refresh_bars
 ) -> DataFrame:
-    """`changes_to_write` over the bars as merging `incoming` will leave them, without doing that merge.
-
-    A merge only adds bars, so a stored bar outside the refresh beforehand stays outside it. Only the
-    closes inside it are shuffled.
-    """
-    closes = stored.select(*BAR_KEY, "close")
-    in_scope = bars_of(closes, _in_mode(plan, INITIAL)).unionByName(_recent_bars(closes, plan, refresh_bars))
-    merged = materialize(replace_rows(in_scope, incoming, BAR_KEY))
+    """`changes_to_write` over the bars as merging `incoming` will leave them, from their `refresh_scope` alone."""
+    merged = materialize(replace_rows(scope.select(*BAR_KEY, "close"), incoming, BAR_KEY))
     return changes_to_write(merged, plan, refresh_bars).select(*BAR_KEY, *CHANGES)
 
 

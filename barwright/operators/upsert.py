@@ -37,6 +37,13 @@ def upsert_bars(stored: DataFrame, incoming: DataFrame, created_at: datetime, ve
     return joined.withColumns(merged).select(*stored.columns)
 
 
+def not_yet_stored(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `rows` for which `stored` has no bar with the same key and the same values in `columns`."""
+    values = F.struct(*columns)
+    held = stored.select(*BAR_KEY, values.alias("_held"))
+    return rows.join(held, BAR_KEY, "left").where(~values.eqNullSafe(F.col("_held"))).drop("_held")
+
+
 def replace_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """`stored` with `rows` in place of those that share their `key`."""
     return stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows.select(*stored.columns))

@@ -36,10 +36,14 @@ def refresh_changes(store: Store, refresh_bars: int = DEFAULT_DEPTHS.refresh_bar
     """Recompute and store the changes of all active series. Return the number of bars updated.
 
     A series that never loaded is refreshed over its whole history, any other over its newest bars.
+    A month whose changes are right already isn't rewritten.
     """
-    due = changes.changes_to_write(store.bars.read(), plan_loads(store.series.read()), refresh_bars)
-    updates = materialize(due.select(*BAR_KEY, *CHANGES))
-    store.bars.update(updates, lambda stored: changes.apply_changes(stored, updates))
+    values = F.struct(*CHANGES)
+    bars = store.bars.read().withColumn("held", values)
+    due = changes.changes_to_write(bars, plan_loads(store.series.read()), refresh_bars)
+    updates = materialize(due.select(*BAR_KEY, *CHANGES, (values != F.col("held")).alias("differs")))
+    differing = updates.where("differs")
+    store.bars.update(differing, lambda stored: changes.apply_changes(stored, differing))
     n_updated = updates.count()
     _LOGGER.info("Updated the changes of %d bars", n_updated)
     return n_updated

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from barwright.functions.times import time_literal
 from barwright.operators import batches, outcomes
 from barwright.operators.adapters import DELIVERIES, Sources, incoming_bars
-from barwright.operators.changes import apply_changes, changes_after_merge
+from barwright.operators.changes import apply_changes, changes_after_merge, refresh_scope
 from barwright.operators.registry import DEFAULT_DEPTHS, Depths, plan_loads
-from barwright.operators.upsert import upsert_bars
+from barwright.operators.upsert import not_yet_stored, upsert_bars
 from barwright.plans.run_log import append_outcomes
 from barwright.scale.scratch import materialize, scratch_scope
+from barwright.schemas import BAR_KEY, CHANGES, MEASURES
 from barwright.sources.store import Store
 from barwright.sources.tables import read_tables
 from barwright.sources.versioned import VersionedTable
@@ -56,7 +57,8 @@ class IngestRun:
         judged = batches.with_reject_reason(self._deliveries(plan))
         incoming = materialize(incoming_bars(batches.accepted(judged)))
 
-        if not store.bars.has_written(self.label):
+        # A run that altered no bar left no label on them, but its stamp shows that it got past them.
+        if not (store.bars.has_written(self.label) or store.series.has_written(self.label)):
             self._write_bars(plan, incoming)
         yield "bars"
 
@@ -80,15 +82,21 @@ class IngestRun:
         return table.read()
 
     def _write_bars(self, plan: DataFrame, incoming: DataFrame) -> None:
-        """Write measures and changes together, rewriting only the months that either touches."""
-        bars = self.store.bars
-        changes = materialize(changes_after_merge(bars.read(), incoming, plan, self.depths.refresh_bars))
+        """Write measures and changes together, rewriting only the months in which either differs.
+
+        Most of a poll repeats what is stored, and a monthly series' newest bars span most of a year. Leaving
+        those repeats out usually narrows the write to the current month.
+        """
+        bars, depth = self.store.bars, self.depths.refresh_bars
+        scope = materialize(refresh_scope(bars.read().select(*BAR_KEY, *MEASURES, *CHANGES), plan, depth))
+        revised = materialize(not_yet_stored(incoming, scope, MEASURES))
+        changes = materialize(not_yet_stored(changes_after_merge(scope, revised, plan, depth), scope, CHANGES))
 
         def merge(stored: DataFrame) -> DataFrame:
             # Both joins are on the bar key, so in this order the stored rows are shuffled once for both.
-            return upsert_bars(apply_changes(stored, changes), apply_changes(incoming, changes), self.run_time)
+            return upsert_bars(apply_changes(stored, changes), apply_changes(revised, changes), self.run_time)
 
-        bars.update(incoming.select("ts").union(changes.select("ts")), merge, self.label)
+        bars.update(revised.select("ts").union(changes.select("ts")), merge, self.label)
 
     def _outcomes(self, plan: DataFrame, loaded: DataFrame, judged: DataFrame) -> DataFrame:
         """The log rows, taking what has landed for a series as its first attempt."""

@@ -41,5 +41,6 @@ def test_stored_changes_stay_where_they_are_undefined_or_out_of_depth(spark, tmp
     for _ in range(2):
         assert refresh_changes(store, refresh_bars=3) == 1
         assert stored() == [-7, -7, -7, -7, 4]
+        assert len(store.bars.unused_folders()) == 1
     rebuild_all_changes(store)
     assert stored() == [-7, 1, -7, -7, 4]

@@ -17,7 +17,7 @@ from barwright.schemas import MEASURES
 from barwright.sources.store import Store
 from barwright.sql_statements import statement
 from tests.compare import assert_same_rows, connect
-from tests.rows import NOW, a_delivery, a_point, a_series, day, history, table, values, write_tables
+from tests.rows import NOW, a_bar, a_delivery, a_point, a_series, day, history, table, values, write_tables
 
 SERIES = [a_series(1), a_series(2, retry_max=1), a_series(3, symbol="goods/ore", source="TE"), a_series(4, source="XX")]
 FEED = [a_delivery(number, "S1", day(number), number) for number in range(1, 16)]
@@ -103,6 +103,24 @@ def test_a_second_run_revises_only_the_newest_bars(spark, tmp_path):
     assert [row[1] for row in values(store.read_log(), "log_id", "message")] == ["Inserted 15 rows", "Inserted 10 rows"]
 
 
+def test_a_poll_rewrites_only_the_months_in_which_something_differs(spark, tmp_path):
+    months = [day(15), day(45), day(75), day(105)]
+    stored = [a_bar(1, ts, 5.0, close_change=0.0, close_change_pct=0.0) for ts in months]
+    series = table(spark, "series", [a_series(1, last_success=day(105))])
+    store = Store(spark, str(tmp_path)).import_tables(series, table(spark, "bars", stored))
+    before = store.bars.folders()
+
+    polled = [a_delivery(ts.month, "S1", ts, 6 if ts.month == 3 else 5) for ts in months]
+    IngestRun(store, Sources(table(spark, "feed", polled)), day(106)).finish()
+    assert [folder for folder in before if folder in store.bars.folders()] == before[:2]
+    assert [row[1:] for row in values(store.read_bars(), "ts", "close", "close_change")] == [
+        (5, 0),
+        (5, 0),
+        (6, 1),
+        (5, -1),
+    ]
+
+
 def test_two_runs_equal_the_statement_of_one_run_applied_twice(spark, awkward_dir, tmp_path):
     original = connect(awkward_dir)
     state = {name: original.sql(f"FROM {name}").to_arrow_table() for name in ("series", "bars")}
