@@ -20,8 +20,8 @@ from barwright.sources.folders import Folder
 
 NO_PARTITION = "none"
 
-# A repeated write is recognised among this many labelled writes.
-_REMEMBERED_LABELS = 10_000
+# A repeated write is recognised among this many of the latest labelled writes.
+_REMEMBERED_LABELS = 1000
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,10 @@ class _Version:
     labels: list[str] = field(default_factory=list)
 
 
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class VersionedTable:
     """A table under `path`. It is empty until first written.
 
@@ -124,15 +128,11 @@ class VersionedTable:
         """Add rows."""
         self._commit(rows, (), label)
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, label: str | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, label: str | None = None) -> None:
         """Make `rows` the content of the table, or only of the named partitions."""
         self._commit(rows, partitions, label)
 
-    def update(
-        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> None:
+    def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Replace the partitions that `touching` falls into by `change` of their rows. Others aren't read."""
         partitions = [] if self.has_written(label) else self.partitions_of(touching)
         if partitions:
@@ -146,8 +146,12 @@ class VersionedTable:
         return [f"{path}/{name}" for name in Folder(self.spark, path).names() if name.startswith(prefix)]
 
     def _current(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        """The newest version. Numbers are consecutive, so a few probes find it without listing them all."""
+        number, step = 0, 1
+        while step:
+            found = self._versions.holds(_file_name(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        return _Version(**json.loads(self._versions.read_text(_file_name(number)))) if number else _Version()
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order, null where `rows` lacks one."""
@@ -175,4 +179,4 @@ class VersionedTable:
         folder = f"write-{new.number:010d}-{uuid.uuid4().hex[:12]}"
         for partition, written in self._write(self._conformed(rows), folder).items():
             new.folders.setdefault(partition, []).append(written)
-        self._versions.publish_text(f"{new.number:010d}.json", json.dumps(asdict(new)), f"{folder}.draft")
+        self._versions.publish_text(_file_name(new.number), json.dumps(asdict(new)), f"{folder}.draft")

@@ -50,6 +50,12 @@ def test_a_labelled_write_happens_once_even_after_compaction(spark, bars):
     assert len(bars.folders()) == 3
 
 
+def test_the_newest_version_is_found_among_many(spark, tmp_path):
+    for number in range(1, 10):
+        VersionedTable(spark, str(tmp_path), BARS).append(table(spark, "bars", [a_bar(number, None, 1.0)]))
+        assert len(VersionedTable(spark, str(tmp_path), BARS).folders()) == number
+
+
 def test_a_version_is_never_published_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first", "a.draft")
