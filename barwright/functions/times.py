@@ -13,6 +13,8 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+_EPOCH = datetime(1970, 1, 1)
+
 # Days from Monday 1969-12-29 to the epoch, which was a Thursday.
 _EPOCH_WEEKDAY = 3
 
@@ -58,7 +60,12 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    return micros_between(time_literal(datetime(1970, 1, 1)), ts)
+    return micros_between(time_literal(_EPOCH), ts)
+
+
+def from_epoch_micros(micros: Column | str) -> Column:
+    """The time that `epoch_micros` stands for."""
+    return time_literal(_EPOCH) + _column(micros) * F.expr("INTERVAL 1 MICROSECOND")
 
 
 def weekdays_before(day: Column) -> Column:

@@ -1,6 +1,6 @@
 """Statistics that SQL can't state, against brute-force versions; and tiled searches with very small tiles."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -64,6 +64,12 @@ def test_macd_equals_the_recurrence_across_blocks_and_batches(spark, awkward_dir
         assert_same_rows(found, pa.Table.from_pandas(pd.concat(parts), preserve_index=False))
 
 
+def test_macd_keeps_extreme_times_and_ids_and_is_zero_on_a_flat_series(spark, tmp_path):
+    moments, series_id = [datetime.min, day(1), datetime.max], 2**62 + 1
+    found = queries.ema_macd(spark, write_tables(tmp_path, bars=[a_bar(series_id, ts, 0.1) for ts in moments]))
+    assert values(found, "*") == [(series_id, ts, 0.1, 0.1, 0.0, 0.0) for ts in moments]
+
+
 def test_clipping_equals_a_plain_loop(spark, awkward_dir, either_plan):
     wanted = []
     for series_id, returns in returns_by_series(awkward_dir):
