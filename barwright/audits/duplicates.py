@@ -28,6 +28,10 @@ ship_with_tasks(__name__)
 
 _QUOTE = ["ts", *PRICES]
 _SIDES = ("left", "right")
+_TILE = ("tile", "size")
+
+# The lists that describe the holders of a stretch within a tile, and the column that each gathers.
+_HOLDER_LISTS = {"slots": "slot", "nodes": "series_id", "twins": "n_twins"}
 
 
 def _set_digest(member: str) -> Column:
@@ -69,54 +73,70 @@ def _lowest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -
         right = lowered
 
 
-def _link_tiles(stretches: Iterator[pd.DataFrame], same_tile: bool, min_bars: int) -> pd.DataFrame:
-    """Compare two tiles, given the stretches that both hold, each with its holders' slots on either side."""
-    overlap, nodes, twins = 0, {}, {}
-    for batch in stretches:
-        holds = {}
-        for side in _SIDES:
-            size, slots = batch[f"{side}_size"].iloc[0], batch[f"{side}_slots"]
-            flat = np.concatenate(slots.to_numpy())
-            holds[side] = np.zeros((len(batch), size), np.float32)
-            holds[side][np.repeat(np.arange(len(batch)), slots.map(len)), flat] = 1
-            for known, column in ((nodes, "nodes"), (twins, "twins")):
-                by_slot = known.setdefault(side, np.zeros(size, np.int64))
-                by_slot[flat] = np.concatenate(batch[f"{side}_{column}"].to_numpy())
-        overlap = overlap + (holds["left"].T * batch["n_bars"].to_numpy(np.float32)) @ holds["right"]
+class _Tile:
+    """One side of a comparison. The node in each slot and its number of twins fill in as stretches name them."""
+
+    def __init__(self, side: str, size: int):
+        self.side = side
+        self.nodes = np.zeros(size, np.int64)
+        self.twins = np.zeros(size, np.int64)
+
+    def read(self, stretches: pd.DataFrame) -> np.ndarray:
+        """A matrix with a row for each stretch, and a 1 in the slots that hold it."""
+        slots, nodes, twins = (np.concatenate(stretches[f"{self.side}_{name}"].to_numpy()) for name in _HOLDER_LISTS)
+        self.nodes[slots], self.twins[slots] = nodes, twins
+        holds = np.zeros((len(stretches), len(self.nodes)), np.float32)
+        holds[np.repeat(np.arange(len(stretches)), stretches[f"{self.side}_slots"].map(len)), slots] = 1
+        return holds
 
+
+def _link_tiles(pair: tuple[int, ...], batches: Iterator[pd.DataFrame], min_bars: int) -> pd.DataFrame:
+    """Compare two tiles, given the stretches that both hold."""
+    left_tile, left_size, right_tile, right_size = pair
+    left, right = _Tile("left", left_size), _Tile("right", right_size)
+    overlap = sum((left.read(batch).T * batch["n_bars"].to_numpy(np.float32)) @ right.read(batch) for batch in batches)
     linked = overlap >= min_bars
-    left_other, right_other = _lowest_reachable(linked, nodes["left"], nodes["right"])
-    found = [pd.DataFrame({"node": nodes["left"], "other": left_other, "n_reached": linked @ twins["right"]})]
-    if not same_tile:
-        found.append(pd.DataFrame({"node": nodes["right"], "other": right_other, "n_reached": twins["left"] @ linked}))
+    left_other, right_other = _lowest_reachable(linked, left.nodes, right.nodes)
+    found = [pd.DataFrame({"node": left.nodes, "other": left_other, "n_reached": linked @ right.twins})]
+    if left_tile != right_tile:
+        found.append(pd.DataFrame({"node": right.nodes, "other": right_other, "n_reached": left.twins @ linked}))
     return pd.concat(found).query("n_reached > 0")
 
 
-def _links(holdings: DataFrame, twins: DataFrame, min_bars: int, tile_size: int) -> DataFrame:
-    """Per `node` and pair of tiles: the series that it reaches, itself included, and an `other` of its group."""
-    # A node whose stretches only its twins hold has no other links. The rest are tiled by their widest
-    # stretch, which brings the copies of one history together.
+def _slots(twins: DataFrame, tile_size: int) -> DataFrame:
+    """The `tile`, its `size` and the `slot` within it, for each node that needs comparing.
+
+    A node whose stretches only its twins hold has no other links. The rest are tiled by their most widely
+    held stretch, which brings the copies of one history together.
+    """
     compared = twins.where("series_id = node AND n_holders > n_twins")
-    tile = F.xxhash64("stretch", F.pmod(F.xxhash64("node"), F.ceil(F.col("n_holders") / tile_size)))
+    tile_counts = compared.groupBy("stretch").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    tile = F.xxhash64("stretch", F.pmod(F.xxhash64("node"), "n_tiles")).alias("tile")
+    tiled = lookup_join(compared, tile_counts, ["stretch"], spread=["node"]).select("series_id", "n_twins", tile)
     within = Window.partitionBy("tile")
-    slotted = compared.select("series_id", "n_twins", tile.alias("tile")).withColumns(
+    return tiled.withColumns(
         {"slot": F.row_number().over(within.orderBy("series_id")) - 1, "size": F.count("*").over(within)}
     )
-    lists = {"slots": "slot", "nodes": "series_id", "twins": "n_twins"}
-    tiled = lookup_join(holdings, slotted, ["series_id"], spread=["stretch"])
-    holders = F.collect_list(F.struct(*lists.values()))
-    held = tiled.groupBy("stretch", "n_bars", "tile", "size").agg(
-        *[holders[field].alias(name) for name, field in lists.items()]
+
+
+def _links(holdings: DataFrame, slots: DataFrame, min_bars: int) -> DataFrame:
+    """Per `node` and pair of tiles: the series that it reaches, itself included, and an `other` of its group."""
+    holders = F.collect_list(F.struct(*_HOLDER_LISTS.values()))
+    held = (
+        lookup_join(holdings, slots, ["series_id"], spread=["stretch"])
+        .groupBy("stretch", "n_bars", *_TILE)
+        .agg(*[holders[field].alias(name) for name, field in _HOLDER_LISTS.items()])
     )
     left, right = (
-        held.withColumnsRenamed({name: f"{side}_{name}" for name in ("tile", "size", *lists)}) for side in _SIDES
+        held.withColumnsRenamed({name: f"{side}_{name}" for name in (*_TILE, *_HOLDER_LISTS)}) for side in _SIDES
     )
 
-    def link(key: tuple[int, int], stretches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield _link_tiles(stretches, key[0] == key[1], min_bars)
+    def link(key: tuple[int, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield _link_tiles(key, batches, min_bars)
 
-    pair = ["left_tile", "right_tile"]
+    # Spark underestimates rows that hold lists, so it must not choose to broadcast them.
     shared = left.join(right.hint("merge"), ["stretch", "n_bars"]).where("left_tile <= right_tile")
+    pair = [f"{side}_{name}" for side in _SIDES for name in _TILE]
     spread = shared.repartition(task_count(holdings.sparkSession), *pair)
     return spread.groupBy(*pair).applyInPandas(link, "node long, other long, n_reached long")
 
@@ -128,7 +148,7 @@ def duplicate_groups(bars: DataFrame, min_bars: int = 5, tile_size: int = 1024)
     """
     holdings = materialize(_holdings(bars))
     twins = materialize(_twins(holdings, min_bars))
-    links = materialize(_links(holdings, twins, min_bars, tile_size))
+    links = materialize(_links(holdings, _slots(twins, tile_size), min_bars))
     reach = links.groupBy("node").agg(F.sum("n_reached").alias("n_reached"))
     nodes = reach.join(connected_components(links), "node", "left")
     members = lookup_join(twins, nodes, ["node"], "left", spread=["series_id"])
