@@ -10,7 +10,7 @@ from barwright.sources.jdbc import Database
 from barwright.sources.store import Store
 from barwright.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.rows import a_delivery, a_series, day, history, values, write_tables
+from tests.rows import a_delivery, a_series, an_attempt, day, history, land, values, write_tables
 
 
 def test_register_ingest_report_and_export(spark, tmp_path, capsys):
@@ -31,6 +31,29 @@ def test_register_ingest_report_and_export(spark, tmp_path, capsys):
     assert "Exported 3 bars" in capsys.readouterr().out
 
 
+def test_load_backfill_refresh_stream_and_record(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        series=[a_series(1)],
+        bars=history(1, [1.0]),
+        loader_rows=[{"seq": 1, "series_id": 1, "ts": day(2), "bar_values": [2.0] * 5}],
+        feed=[a_delivery(1, "S1", day(3), 4)],
+        attempts=[an_attempt(9, 1, 1, 10)],
+    )
+    land(tmp_path, "feed", [a_delivery(2, "S1", day(4), 8)])
+    root = str(tmp_path / "store")
+    for command in ("import", "load-rows", "backfill"):
+        main([command, root, data], spark)
+    main(["refresh", root], spark)
+    assert values(Store(spark, root).read_bars(), "close", "close_change") == [(1, None), (2, 1), (4, 2)]
+
+    main(["stream", root, str(tmp_path)], spark)
+    main(["record-attempts", root, data], spark)
+    main(["status", root, "--out", str(tmp_path / "status")], spark)
+    status = spark.read.parquet(str(tmp_path / "status"))
+    assert values(status, "series_id", "n_success", "n_bars", "n_with_change") == [(1, 2, 4, 3)]
+
+
 def test_a_store_moves_through_a_database(spark, tmp_path):
     data = write_tables(tmp_path / "data", series=[a_series(1)], bars=history(1, [1.0, 2.0]))
     settings = tmp_path / "database.json"
