@@ -2,14 +2,45 @@
 
 In each step every node merges into the neighbour with the lowest hash, itself included. That shrinks any
 graph, even one long chain, by a constant factor on average, so the number of steps is logarithmic.
+The steps end when what is left of the graph is no more than one task's load.
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.scale.hot_keys import min_block_rows
 from barwright.scale.joins import lookup_join
 from barwright.scale.scratch import materialize
+from barwright.scale.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# An edge is only two numbers, so one task takes this many blocks of them: half a million edges by default.
+_BLOCKS_OF_EDGES = 25
+
+
+def smallest_labels(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of edges held in memory, and for each the smallest node that it can reach."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[parent]
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+        yield pa.record_batch(list(smallest_labels(*ends)), ["node", "component"])
 
 
 def _merges(edges: DataFrame, step: int) -> DataFrame:
@@ -29,10 +60,11 @@ def _renamed(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, step: int = 0) -> DataFrame:
-    """The `component` of each `node` that the edges (`node`, `other`) join to another, named by a member."""
+    """The `component` of each `node` that the edges (`node`, `other`) join to another, named by its smallest node."""
     edges = materialize(edges.select("node", "other").where("node != other").distinct())
-    if edges.isEmpty():
-        return edges.toDF("node", "component")
+    if edges.count() <= _BLOCKS_OF_EDGES * min_block_rows(edges.sparkSession):
+        return materialize(edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema))
     merges = materialize(_merges(edges, step))
     contracted = _renamed(_renamed(edges, "node", merges), "other", merges)
-    return materialize(_renamed(merges, "component", connected_components(contracted, step + 1)))
+    members = materialize(_renamed(merges, "component", connected_components(contracted, step + 1)))
+    return members if step else _renamed(members, "component", members.groupBy("component").agg(F.min("node")))

@@ -11,6 +11,11 @@ _SALT = "_salt"
 _BYTES_PER_FIELD = 8
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size. It runs no job, and ignores filters."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of plain columns is within `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -19,7 +24,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
         return False
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+    if estimated_bytes(rows) <= limit:
         return True
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)))

@@ -92,11 +92,10 @@ def test_a_table_is_broadcast_only_if_its_size_allows(spark):
     assert fits_broadcast(many.where("id % 1000 = 0"))
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    edges = [(node, node + 1) for node in range(60)] + [(100, leaf) for leaf in range(101, 140)] + [(200, 200)]
+def test_components_of_a_long_chain_and_a_star(spark, either_plan):
+    edges = [(node, node + 1) for node in range(250)] + [(340, leaf) for leaf in range(300, 340)] + [(400, 400)]
     found = dict(values(connected_components(spark.createDataFrame(edges, "node long, other long")), "*"))
-    assert found == {**dict.fromkeys(range(61), found[0]), **dict.fromkeys(range(100, 140), found[100])}
-    assert found[0] != found[100]
+    assert found == {**dict.fromkeys(range(251), 0), **dict.fromkeys(range(300, 341), 300)}
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(spark, tmp_path):
