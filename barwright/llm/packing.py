@@ -1,9 +1,11 @@
 """Pack documents into training sequences of fixed length, by best fit with conflicts.
 
 A document is split only if it is longer than a sequence. The pieces are dealt at random into groups of bounded size,
-which spreads a dominant source and any cluster of duplicates over all tasks. In a group, each piece, longest first,
-goes to the fullest bin that has room for it and holds nothing that it conflicts with.
-See Ding et al., "Fewer truncations improve language modeling", ICML 2024, for the method without conflicts.
+which spreads a dominant source and any cluster of duplicates over all tasks. In a group, each piece goes to the
+fullest bin that has room for it and holds nothing that it conflicts with. Pieces that are long or have many rivals go
+first; by length alone, the short pieces of a dominant source would come last and find every open bin closed to them.
+See Ding et al., "Fewer truncations improve language modeling", ICML 2024, and Fernandes Muritiba et al.,
+"Algorithms for the bin packing problem with conflicts", INFORMS Journal on Computing 2010.
 """
 
 import math
@@ -69,9 +71,17 @@ def best_fit(
             insort(open_bins, chosen, key=residual)
 
 
+def _shares(labels: pa.ChunkedArray) -> np.ndarray:
+    """For each piece, the share of all pieces that have its label; 0 if that is null."""
+    counts = Counter(labels.drop_null().to_pylist())
+    return np.array([counts[label] for label in labels.to_pylist()]) / len(labels)
+
+
 def _pack_group(pieces: pa.Table, capacity: int, per_source: int | None) -> pa.Table:
+    rivals = _shares(pieces["cluster_id"]) + _shares(pieces["source"]) / (per_source or math.inf)
     ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster_id")]
-    pieces = pieces.sort_by([("length", "descending"), *ties])
+    rated = pieces.append_column("difficulty", [pieces["length"].to_numpy() / capacity + rivals])
+    pieces = rated.sort_by([("difficulty", "descending"), *ties]).drop_columns("difficulty")
     described = (pieces[name].to_pylist() for name in ("length", "source", "cluster_id"))
     bins, offsets = np.array(list(best_fit(*described, capacity, per_source))).T
     bin_ids = pieces["group"].to_numpy() * _BINS_PER_GROUP + bins
@@ -99,7 +109,7 @@ def pack_documents(
     `per_source` pieces of one source. A source too dominant for that limit leaves bins partly empty.
 
     A null source or cluster conflicts with nothing. A document with a null, zero or negative number of tokens has no
-    piece. Null ids are passed on, and repeated rows are each placed. Pieces of equal length go in order of id, so the
+    piece. Null ids are passed on, and repeated rows are each placed. Pieces that tie go in order of id, so the
     result doesn't depend on partitioning. A task packs about `group_pieces` pieces at a time.
     """
     if capacity < 1 or (per_source is not None and per_source < 1):
