@@ -27,6 +27,7 @@ _NOT_LETTERS = (string.digits + string.punctuation).encode()
 _N_FEATURES = 2 * (len(_BYTE_CLASSES) + 9)
 
 _RIDGE = 1.0
+_CALIBRATION_RIDGE = 0.01
 _NEWTON_STEPS = 50
 _STEPS_PER_UNIT = 64
 
@@ -131,9 +132,9 @@ class Ranker:
         winners, losers = (random.permutation(np.resize(side, n_pairs)) for side in (good, bad))
         weights = _bradley_terry(features[winners] - features[losers])
 
-        # Pairs fix only differences in strength. Platt's scaling turns strengths into the log-odds of the labels.
-        targets = np.where(is_good, (len(good) + 1) / (len(good) + 2), 1 / (len(bad) + 2))
-        slope, intercept = _fit_logistic(np.column_stack([features @ weights, np.ones(len(targets))]), targets, 1e-3)
+        # Pairs fix only differences in strength. A second fit turns strengths into the log-odds of the labels.
+        line = np.column_stack([features @ weights, np.ones(len(features))])
+        slope, intercept = _fit_logistic(line, is_good.astype(float), _CALIBRATION_RIDGE)
         return cls(slope * weights, float(intercept))
 
     def strength(self) -> Column:
