@@ -11,17 +11,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.catalog import named_queries
-from barwright.operators.registry import CHART_DAY, CHART_WEEK, DEFAULT_DEPTHS, Depths
-from barwright.operators.report import create_report_view
+from barwright.operators.registry import CHART_INTERVALS, DEFAULT_DEPTHS, Depths
 from barwright.plans import bars, exports, registry
+from barwright.plans.csv_import import import_csv
+from barwright.plans.database import DatabaseTables, ingest_into_database
 from barwright.plans.ingest import run_ingest
+from barwright.plans.report_table import store_report
 from barwright.plans.run_log import log_attempts
 from barwright.plans.status import store_status
 from barwright.session import build_session
-from barwright.sources.folders import Folder
 from barwright.sources.jdbc import Database
 from barwright.sources.store import Store
-from barwright.sources.tables import read_table
+from barwright.sources.tables import read_present_tables, read_table
 from barwright.streaming.ingest import FeedIngest
 from barwright.streaming.replay import stream_table
 
@@ -31,7 +32,9 @@ _ARGUMENTS = {
     "store": {"help": "the folder of the store"},
     "data": {"help": "a folder of Parquet tables, such as feed.parquet"},
     "target": {"help": "the folder to export to"},
-    "database": {"type": Path, "help": 'a JSON file with the JDBC "url" and its "options", such as the password'},
+    "database": {"type": Path, "help": 'a JSON file with the JDBC "url", its "options", and other names for "tables"'},
+    "work": {"help": "a folder for the rows that are set aside"},
+    "exports": {"nargs": "+", "help": "folders that export-captures wrote to"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "a query that `list` shows"},
     "--at": {"type": datetime.fromisoformat, "help": "the time to record (default: now); repeat it to restart a run"},
     "--initial-bars": {"type": int, "default": DEFAULT_DEPTHS.initial_bars, "help": "the depth of a first load"},
@@ -41,7 +44,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep polling at this interval, such as '5 minutes' (default: catch up and end)"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "--symbol": {"help": "export only this chart symbol"},
-    "--interval": {"choices": [CHART_DAY, CHART_WEEK], "help": "export only this chart interval"},
+    "--interval": {"choices": list(CHART_INTERVALS), "help": "export only this chart interval"},
     "--sql": {"default": "SELECT * FROM market_report", "help": "a statement over the view market_report"},
     "--out": {"help": "write the result to this new Parquet folder (default: show its first rows)"},
 }
@@ -54,14 +57,20 @@ def _deliver(result: DataFrame, out: str | None) -> None:
         result.show()
 
 
-def _database(args: argparse.Namespace) -> Database:
-    return Database(**json.loads(args.database.read_text(encoding="utf-8")))
+def _database(args: argparse.Namespace) -> DatabaseTables:
+    settings = json.loads(args.database.read_text(encoding="utf-8"))
+    names = settings.pop("tables", {})
+    return DatabaseTables(Database(**settings), **names)
+
+
+def _depths(args: argparse.Namespace) -> Depths:
+    return Depths(args.initial_bars, args.recent_bars, args.refresh_bars)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a store from the tables series, bars and run_log, as far as the data folder has them."""
-    present = [name for name in ("series", "bars", "run_log") if Folder(spark, args.data).holds(f"{name}.parquet")]
-    Store(spark, args.store).import_tables(**{name: read_table(spark, args.data, name) for name in present})
+    present = read_present_tables(spark, args.data, "series", "bars", "run_log")
+    Store(spark, args.store).import_tables(**present)
     print(f"Imported {', '.join(present) or 'nothing'}")
 
 
@@ -74,7 +83,7 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load feed and captures for every active series, refresh changes, log and stamp."""
     print(f"Run time: {args.at.isoformat()}")
-    run_ingest(spark, args.store, args.data, args.at, Depths(args.initial_bars, args.recent_bars, args.refresh_bars))
+    run_ingest(spark, args.store, args.data, args.at, _depths(args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,8 +94,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_rows(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the positional rows in loader_rows into the bars."""
-    merged = bars.load_rows(Store.existing(spark, args.store), read_table(spark, args.data, "loader_rows"), args.at)
-    print(f"Merged {merged.count()} bars")
+    n_bars = bars.load_rows(Store.existing(spark, args.store), read_table(spark, args.data, "loader_rows"), args.at)
+    print(f"Inserted or revised {n_bars} bars")
 
 
 def _record_attempts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,8 +121,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the market report of the store."""
-    store = Store.existing(spark, args.store)
-    create_report_view(store.series.read(), store.read_bars())
+    store_report(Store.existing(spark, args.store)).createOrReplaceTempView("market_report")
     _deliver(spark.sql(args.sql), args.out)
 
 
@@ -138,13 +146,24 @@ def _export_captures(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the registry and the bars to the tables series and bars of a relational database."""
     store = Store.existing(spark, args.store)
-    exports.copy_to_database(store.series.read(), store.read_bars(), _database(args))
+    _database(args).append(store.series.read(), store.read_bars())
 
 
 def _import_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a store from the tables that export-database wrote."""
-    series, stored_bars = exports.read_from_database(spark, _database(args))
-    Store(spark, args.store).import_tables(series, stored_bars)
+    """Start a store from the tables series and bars of a relational database."""
+    tables = _database(args)
+    Store(spark, args.store).import_tables(tables.read_series(spark), tables.read_bars(spark))
+
+
+def _ingest_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Do what ingest does to a store to the tables series, bars and run_log of a relational database."""
+    print(f"Run time: {args.at.isoformat()}")
+    ingest_into_database(spark, _database(args), args.data, args.work, args.at, _depths(args))
+
+
+def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge exported charts into the bars."""
+    import_csv(Store.existing(spark, args.store), args.exports, args.at).groupBy("action").count().show()
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,10 +177,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.data), args.out)
 
 
+_RUN_OPTIONS = ["--at", "--initial-bars", "--recent-bars", "--refresh-bars"]
+
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "import": (_import, ["store", "data"]),
     "register": (_register, ["store", "data", "--at"]),
-    "ingest": (_ingest, ["store", "data", "--at", "--initial-bars", "--recent-bars", "--refresh-bars"]),
+    "ingest": (_ingest, ["store", "data", *_RUN_OPTIONS]),
+    "ingest-database": (_ingest_database, ["database", "data", "work", *_RUN_OPTIONS]),
     "stream": (_stream, ["store", "data", "--every", "--files-per-batch"]),
     "load-rows": (_load_rows, ["store", "data", "--at"]),
     "record-attempts": (_record_attempts, ["store", "data", "--at"]),
@@ -173,6 +195,7 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "export-captures": (_export_captures, ["data", "target", "--symbol", "--interval"]),
     "export-database": (_export_database, ["store", "database"]),
     "import-database": (_import_database, ["store", "database"]),
+    "import-csv": (_import_csv, ["store", "exports", "--at"]),
     "unused": (_unused, ["store"]),
     "query": (_query, ["name", "data", "--out"]),
 }

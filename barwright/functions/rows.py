@@ -1,9 +1,14 @@
 """Helpers that work on whole rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def as_json(*names: str) -> Column:
+    """The named columns as one JSON text, with times to the microsecond."""
+    return F.to_json(F.struct(*names), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, shielded from later filters.
 

@@ -5,7 +5,8 @@ with the `depth` it should load, and returns one row per delivery of a bar:
 
 * `series_id`, `ts` and the five measures;
 * `seq`, and optionally `position` within it, which order the deliveries of one bar;
-* optionally `fault`, a reason to set the row aside, and `spoils_batch`, to reject its whole series.
+* optionally `fault`, a reason to set the row aside, and `spoils_batch`, to reject its whole series;
+* optionally `content`, the text of a faulty row as it landed.
 """
 
 from collections.abc import Callable
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import finite
-from barwright.operators.batches import NO_TS
+from barwright.functions.rows import as_json
+from barwright.operators.batches import NO_TS, rejected
 from barwright.operators.captures import capture_deliveries
 from barwright.operators.feed import feed_deliveries
 from barwright.operators.registry import BUILT_IN_ROUTES, CHART_ROUTE, FEED_ROUTE, UNKNOWN_ROUTE
@@ -26,7 +28,7 @@ from barwright.schemas import BAR_KEY, BOOLEAN, DOUBLE, INT, LONG, MEASURES, TEX
 Adapter = Callable[[DataFrame, DataFrame], DataFrame]
 
 _REQUIRED = schema_of(series_id=LONG, seq=LONG, ts=TIME, **dict.fromkeys(MEASURES, DOUBLE))
-_OPTIONAL = schema_of(position=INT, fault=TEXT, spoils_batch=BOOLEAN)
+_OPTIONAL = schema_of(position=INT, fault=TEXT, spoils_batch=BOOLEAN, content=TEXT)
 DELIVERIES = schema_of(_REQUIRED, _OPTIONAL, route=TEXT)
 
 
@@ -73,7 +75,13 @@ class Sources:
             _in_common_schema(route, adapter(plan.where(F.col("route") == route), landed))
             for route, (adapter, landed) in self._sources.items()
         ]
-        return reduce(DataFrame.unionByName, parts)
+        nothing = plan.limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in DELIVERIES])
+        return reduce(DataFrame.unionByName, parts, nothing)
+
+
+def rejected_deliveries(judged: DataFrame) -> DataFrame:
+    """The deliveries with a `reason`. Those that were readable have their measures as their `content`."""
+    return rejected(judged).withColumn("content", F.coalesce("content", as_json(*MEASURES)))
 
 
 def incoming_bars(accepted_deliveries: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import text
+from barwright.functions.rows import as_json
 from barwright.operators.registry import CHART_ROUTE, subscribers
 from barwright.scale.joins import lookup_join
 from barwright.scale.sequences import Running, Sequences
@@ -33,15 +34,15 @@ def with_prices(points: DataFrame) -> DataFrame:
     return read.withColumns({name: F.when(complete, F.col(name)) for name in PRICES}).drop("_parts")
 
 
-def judge_points(captures: DataFrame, *kept: str) -> DataFrame:
+def judge_points(captures: DataFrame, *kept: Column | str) -> DataFrame:
     """Each point once, with its chart, time and prices, the `kept` columns, and a `reason` if unusable."""
     reason = (
         F.when(~F.col("drawn"), "not_drawn")
         .when(F.col("ts").isNull(), "bad_date")
         .when(F.col("close").isNull(), "incomplete_ohlc")
     )
-    parsed = with_prices(with_times(captures))
-    points = parsed.select(*POINT_KEY, *CHART, "ts", *PRICES, reason.alias("reason"), *kept)
+    parsed = with_prices(with_times(captures)).withColumn("reason", reason)
+    points = parsed.select(*POINT_KEY, *CHART, "ts", *PRICES, "reason", *kept)
     # Parsing comes first, so long tooltips are shuffled only if they are kept.
     return points.distinct()
 
@@ -62,13 +63,15 @@ def without_volume(points: DataFrame) -> DataFrame:
 
 def capture_deliveries(plan: DataFrame, captures: DataFrame) -> DataFrame:
     """The points within each chart series' depth, as bars. A bad one loses only itself."""
-    return without_volume(within_depth(plan, judge_points(captures), measured_on=captures)).select(
+    content = F.when(F.col("reason").isNotNull(), as_json(*CHART, "date_label", "tooltip")).alias("content")
+    return without_volume(within_depth(plan, judge_points(captures, content), measured_on=captures)).select(
         "series_id",
         F.col("capture_id").alias("seq"),
         F.col("point_idx").alias("position"),
         "ts",
         *MEASURES,
         F.col("reason").alias("fault"),
+        "content",
     )
 
 

@@ -4,13 +4,15 @@ A bar's change is measured against the directly preceding bar, whatever the time
 either close is null or the earlier one is zero, and then the stored values stay.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import close_changes
 from barwright.operators.ordering import newest_bars
 from barwright.operators.registry import DEFAULT_DEPTHS, INCREMENTAL, INITIAL
-from barwright.operators.upsert import replace_rows
+from barwright.operators.upsert import upsert_bars
 from barwright.scale.joins import join_series
 from barwright.scale.scratch import materialize
 from barwright.scale.sequences import series_histories
@@ -74,17 +76,24 @@ def changes_to_write(
     return full_changes(bars, plan).unionByName(recent_changes(bars, plan, refresh_bars))
 
 
-def refresh_scope(bars: DataFrame, plan: DataFrame, refresh_bars: int = DEFAULT_DEPTHS.refresh_bars) -> DataFrame:
-    """The bars that a refresh reads. A merge only adds bars, so one outside this scope stays outside it."""
-    return bars_of(bars, _in_mode(plan, INITIAL)).unionByName(_recent_bars(bars, plan, refresh_bars))
+def scope_after_merge(
+    bars: DataFrame, incoming: DataFrame, plan: DataFrame, refresh_bars: int = DEFAULT_DEPTHS.refresh_bars
+) -> DataFrame:
+    """The closes and stored changes that a refresh reads once `incoming` is merged.
 
+    A merge only adds bars, so a bar that the refresh doesn't reach before it stays out of reach.
+    """
+    bars = bars.select(*BAR_KEY, "close", *CHANGES)
+    scope = bars_of(bars, _in_mode(plan, INITIAL)).unionByName(_recent_bars(bars, plan, refresh_bars))
+    merged = scope.join(incoming.select(*BAR_KEY, F.struct("close").alias("_new")), BAR_KEY, "full")
+    return materialize(merged.withColumn("close", F.coalesce("_new", F.struct("close"))["close"]).drop("_new"))
 
-def changes_after_merge(
-    scope: DataFrame, incoming: DataFrame, plan: DataFrame, refresh_bars: int = DEFAULT_DEPTHS.refresh_bars
-) -> DataFrame:
-    """`changes_to_write` over the bars as merging `incoming` will leave them, from their `refresh_scope` alone."""
-    merged = materialize(replace_rows(scope.select(*BAR_KEY, "close"), incoming, BAR_KEY))
-    return changes_to_write(merged, plan, refresh_bars).select(*BAR_KEY, *CHANGES)
+
+def altered_changes(bars: DataFrame, plan: DataFrame, refresh_bars: int, revised: DataFrame | None = None) -> DataFrame:
+    """Those of the `changes_to_write` that `bars` don't hold yet, over the bars as merging `revised` leaves them."""
+    merged = bars if revised is None else scope_after_merge(bars, revised, plan, refresh_bars)
+    due = changes_to_write(merged.withColumn("_held", F.struct(*CHANGES)), plan, refresh_bars)
+    return due.where(F.struct(*CHANGES) != F.col("_held")).select(*BAR_KEY, *CHANGES)
 
 
 def apply_changes(bars: DataFrame, changes: DataFrame) -> DataFrame:
@@ -98,6 +107,12 @@ def apply_changes(bars: DataFrame, changes: DataFrame) -> DataFrame:
     return bars.join(updates, BAR_KEY, "left").withColumns(columns).drop("_update")
 
 
+def upsert_with_changes(stored: DataFrame, revised: DataFrame, changes: DataFrame, created_at: datetime) -> DataFrame:
+    """`stored` after merging the `revised` bars, with the given changes on old and new bars alike."""
+    # Both joins are on the bar key, so in this order the stored rows are shuffled once for both.
+    return upsert_bars(apply_changes(stored, changes), apply_changes(revised, changes), created_at)
+
+
 def with_refreshed_changes(paired: DataFrame) -> DataFrame:
     """Recompute the changes of bars that carry `prev_close`, keeping the old ones where undefined."""
     fresh = close_changes(F.col("close"), F.col("prev_close"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.changes import changes_after_merge, refresh_scope
+from barwright.operators.changes import changes_to_write, scope_after_merge
 from barwright.operators.loader import BAD_SHAPE, net_rows
 from barwright.operators.registry import DEFAULT_DEPTHS
 from barwright.scale.scratch import materialize
@@ -22,7 +22,7 @@ def count_load(
         F.sum("n_deliveries").alias("n_submitted"), F.count("*").alias("n_bars")
     )
     updated = bars.join(incoming, BAR_KEY, "left_semi").groupBy("series_id").agg(F.count("*").alias("n_updated"))
-    changes = changes_after_merge(refresh_scope(bars, plan, refresh_bars), incoming, plan, refresh_bars)
+    changes = changes_to_write(scope_after_merge(bars, incoming, plan, refresh_bars), plan, refresh_bars)
     refreshed = changes.groupBy("series_id").agg(F.count("*").alias("n_changes"))
     misshapen = aligned.groupBy("series_id").agg(F.count_if(F.col("reason") == BAD_SHAPE).alias("n_bad"))
 

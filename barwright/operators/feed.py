@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.rows import as_json
 from barwright.functions.text import are_readable, measure_value
 from barwright.operators.batches import NO_TS
 from barwright.operators.registry import FEED_ROUTE, subscribers
@@ -23,10 +24,16 @@ def row_fault() -> Column:
     return F.when(F.col("ts").isNull(), NO_TS).when(~F.col("readable"), UNREADABLE)
 
 
-def normalize(feed: DataFrame) -> DataFrame:
-    """Read the five measures as numbers. An unreadable one becomes null and makes `readable` false."""
+def normalize(feed: DataFrame, keep_faulty: bool = False) -> DataFrame:
+    """Read the five measures as numbers. An unreadable one becomes null and makes `readable` false.
+
+    With `keep_faulty`, a row that can't become a bar has its fields as they landed in `content`.
+    """
+    judged = feed.withColumn("readable", _is_readable())
+    if keep_faulty:
+        judged = judged.withColumn("content", F.when(row_fault().isNotNull(), as_json(*FEED_BAR_KEY, *MEASURES)))
     texts = {name: F.when(F.col("readable") | are_readable(F.col(name)), F.col(name)) for name in MEASURES}
-    return with_typed_measures(feed.withColumn("readable", _is_readable()).withColumns(texts))
+    return with_typed_measures(judged.withColumns(texts))
 
 
 def with_typed_measures(readable_rows: DataFrame) -> DataFrame:
@@ -59,8 +66,8 @@ def feed_deliveries(plan: DataFrame, feed: DataFrame) -> DataFrame:
     """
     timed = feed.dropna(subset=["ts"])
     in_depth = lookup_join(timed, materialize(_oldest_wanted(plan, timed)), INSTRUMENT, spread=["seq"])
-    typed = normalize(in_depth.where(F.col("ts") >= F.col("oldest_ts")))
-    deliveries = typed.select("series_id", "seq", "ts", *MEASURES, (~F.col("readable")).alias("spoils_batch"))
+    typed = normalize(in_depth.where(F.col("ts") >= F.col("oldest_ts")), keep_faulty=True)
+    deliveries = typed.select(*BAR_KEY, "seq", *MEASURES, "content", (~F.col("readable")).alias("spoils_batch"))
     return deliveries.distinct().withColumn("fault", F.when(F.col("spoils_batch"), UNREADABLE))
 
 

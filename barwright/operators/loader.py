@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import finite
-from barwright.operators.batches import NO_TS, accepted, with_reject_reason
+from barwright.functions.rows import as_json
+from barwright.operators.batches import NO_TS, accepted, rejected, with_reject_reason
 from barwright.schemas import BAR_KEY, CHANGES, MEASURES
 
 BAD_SHAPE = "bad_shape"
@@ -27,6 +28,12 @@ def align_rows(loader_rows: DataFrame) -> DataFrame:
     return with_reject_reason(rows.distinct()).select("seq", *BAR_KEY, "reason", *shown)
 
 
+def rejected_rows(aligned: DataFrame, loader_rows: DataFrame) -> DataFrame:
+    """The aligned rows that have a `reason`, with their list as it was handed in as `content`."""
+    handed_in = loader_rows.select("seq", "bar_values").join(rejected(aligned), "seq")
+    return handed_in.select("seq", *BAR_KEY, "reason", as_json("bar_values").alias("content")).distinct()
+
+
 def net_rows(aligned: DataFrame) -> DataFrame:
     """One row per bar with the effect of applying its accepted rows in `seq` order.
 

@@ -31,8 +31,9 @@ INTRADAY_MINUTES = {
 DAY, WEEK, MONTH = "Day", "Week", "Month"
 FEED_INTERVALS = (*INTRADAY_MINUTES, DAY, WEEK, MONTH)
 
-# The charts' interval codes.
+# The charts' interval codes, and the names by which a user may ask for them.
 CHART_DAY, CHART_WEEK = "1d", "1w"
+CHART_INTERVALS = {DAY: CHART_DAY, WEEK: CHART_WEEK, CHART_DAY: CHART_DAY, CHART_WEEK: CHART_WEEK}
 
 DEFAULT_RETRY_LIMIT = 3
 DEFAULT_CHART_URL = "https://charts.example.invalid/"

@@ -58,31 +58,47 @@ class RateSeries:
 DOLLAR_BAHT = RateSeries()
 
 
-def series_with_bars(series: DataFrame, bars: DataFrame) -> DataFrame:
-    """The left join of the registry to the bars: a series without bars keeps one row of nulls.
+def described(series: DataFrame) -> DataFrame:
+    """What the report shows of each series."""
+    return series.select("series_id", "name", *INSTRUMENT, "currency", "unit")
+
+
+def _matched_and_unmatched(series: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two parts of a left join of the registry to the bars.
 
     Spark can't broadcast the preserved side of an outer join and would shuffle all bars by series. So
     this is an inner join, plus the series that are missing from the distinct ids of the bars.
     """
-    described = series.select("series_id", "name", *INSTRUMENT, "currency", "unit")
-    without_bars = described.join(bars.select("series_id").distinct(), "series_id", "left_anti")
-    return join_series(bars, described).unionByName(without_bars, allowMissingColumns=True)
+    shown = described(series)
+    return join_series(bars, shown), shown.join(bars.select("series_id").distinct(), "series_id", "left_anti")
+
+
+def series_with_bars(series: DataFrame, bars: DataFrame) -> DataFrame:
+    """The left join of the registry to the bars: a series without bars keeps one row of nulls."""
+    with_bars, without_bars = _matched_and_unmatched(series, bars)
+    return with_bars.unionByName(without_bars, allowMissingColumns=True)
 
 
 def with_calendar_keys(bars: DataFrame) -> DataFrame:
-    """Add `bar_day` and `bar_month`, the first day of its month."""
-    return bars.withColumns({"bar_day": day_of("ts"), "bar_month": month_of("ts")})
+    """Add `bar_day` and `bar_month`, the first day of its month. Bars that are partitioned by it keep that column."""
+    month = F.col("bar_month") if "bar_month" in bars.columns else month_of("ts")
+    return bars.withColumns({"bar_day": day_of("ts"), "bar_month": month})
 
 
-def with_same_day_rate(rows: DataFrame, bars: DataFrame, rates: RateSeries = DOLLAR_BAHT) -> DataFrame:
+def with_same_day_rate(
+    rows: DataFrame, bars: DataFrame, rates: RateSeries = DOLLAR_BAHT, n_rate_bars: int | None = None
+) -> DataFrame:
     """Add `rate`, the close of a rate bar on the same calendar day.
 
-    A day without one gives null, and a day with several repeats the row for each.
+    A day without one gives null, and a day with several repeats the row for each. If both sides have a `bar_month`,
+    a filter on it reaches the scans of both. `n_rate_bars`, if known, spares counting them.
     """
+    month = ["bar_month"] if "bar_month" in {*rows.columns} & {*bars.columns} else []
     rate_bars = bars.where(rates.is_daily_rate() & F.col("ts").isNotNull())
-    by_day = rate_bars.select(day_of("ts").alias("_rate_day"), F.col("close").alias("rate"))
+    by_day = rate_bars.select(day_of("ts").alias("_rate_day"), *month, F.col("close").alias("rate"))
     keyed = rows.withColumn("_rate_day", F.when(rates.is_converted(), day_of("ts")))
-    return lookup_join(keyed, by_day, ["_rate_day"], "left", spread=BAR_KEY).drop("_rate_day")
+    rated = lookup_join(keyed, by_day, ["_rate_day", *month], "left", spread=BAR_KEY, lookup_rows=n_rate_bars)
+    return rated.drop("_rate_day")
 
 
 def with_baht_prices(rows: DataFrame) -> DataFrame:
@@ -90,10 +106,14 @@ def with_baht_prices(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"{name}_thb": F.col(name) * F.col("rate") for name in CONVERTED})
 
 
-def build_report(series: DataFrame, bars: DataFrame, rates: RateSeries = DOLLAR_BAHT) -> DataFrame:
+def build_report(
+    series: DataFrame, bars: DataFrame, rates: RateSeries = DOLLAR_BAHT, n_rate_bars: int | None = None
+) -> DataFrame:
     """The report under its headings, in no particular order."""
-    rows = with_same_day_rate(with_calendar_keys(series_with_bars(series, bars)), bars, rates)
-    return with_baht_prices(rows).select(*[F.col(name).alias(heading) for name, heading in HEADINGS.items()])
+    with_bars, without_bars = _matched_and_unmatched(series, bars)
+    converted = with_baht_prices(with_same_day_rate(with_calendar_keys(with_bars), bars, rates, n_rate_bars))
+    rows = converted.unionByName(without_bars, allowMissingColumns=True)
+    return rows.select(*[F.col(name).alias(heading) for name, heading in HEADINGS.items()])
 
 
 def create_report_view(

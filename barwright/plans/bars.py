@@ -8,42 +8,55 @@ from pyspark.sql import functions as F
 
 from barwright.functions.prices import close_changes
 from barwright.operators import changes
-from barwright.operators.batches import rejected
 from barwright.operators.feed import landed_bars
-from barwright.operators.loader import align_rows, net_rows
+from barwright.operators.loader import align_rows, net_rows, rejected_rows
+from barwright.operators.outlines import months_to_refresh
 from barwright.operators.registry import DEFAULT_DEPTHS, plan_loads
-from barwright.operators.upsert import upsert_bars
-from barwright.scale.scratch import materialize
+from barwright.operators.upsert import not_yet_stored, upsert_bars
+from barwright.scale.scratch import materialize, scratch_folder, scratch_scope
 from barwright.scale.sequences import series_histories
-from barwright.schemas import BAR_KEY, CHANGES
-from barwright.sources.store import Store
+from barwright.schemas import BAR_KEY, CHANGES, MEASURES
+from barwright.sources.store import BarTable, Store
+from barwright.sources.tables import write_table
 
 _LOGGER = logging.getLogger(__name__)
 
 LOADER_ROUTE = "loader"
 
 
-def load_rows(store: Store, loader_rows: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Merge positional rows into the bars and set the rejected ones aside. Return the bars merged."""
+def unstored_bars(bars: BarTable, incoming: DataFrame) -> DataFrame:
+    """The `incoming` bars that are new or have other measures than the stored ones. Only their months are read."""
+    return materialize(not_yet_stored(incoming, bars.read(bars.partitions_of(incoming)), MEASURES))
+
+
+def unstored_changes(bars: BarTable, plan: DataFrame, refresh_bars: int, revised: DataFrame | None = None) -> DataFrame:
+    """The changes that a refresh of the planned series alters, once any `revised` bars are merged.
+
+    Only the series in which something can differ are read, and only the months that hold the bars they refresh.
+    """
+    due = materialize(months_to_refresh(bars.outlines(), plan, refresh_bars, revised))
+    due_plan = due.select("series_id", "load_mode").distinct()
+    return materialize(changes.altered_changes(bars.read_months(due), due_plan, refresh_bars, revised))
+
+
+@scratch_scope()
+def load_rows(store: Store, loader_rows: DataFrame, loaded_at: datetime) -> int:
+    """Merge positional rows into the bars and set the rejected ones aside. Return the number of bars altered."""
     aligned = materialize(align_rows(loader_rows))
-    store.set_aside(rejected(aligned), LOADER_ROUTE, loaded_at)
-    incoming = net_rows(aligned)
-    store.bars.update(incoming, lambda stored: upsert_bars(stored, incoming, loaded_at))
-    return incoming
+    store.set_aside(rejected_rows(aligned, loader_rows), LOADER_ROUTE, loaded_at)
+    revised = unstored_bars(store.bars, net_rows(aligned))
+    store.bars.update(revised, lambda stored: upsert_bars(stored, revised, loaded_at))
+    return revised.count()
 
 
+@scratch_scope()
 def refresh_changes(store: Store, refresh_bars: int = DEFAULT_DEPTHS.refresh_bars) -> int:
-    """Recompute and store the changes of all active series. Return the number of bars updated.
+    """Recompute and store the changes of all active series. Return the number of bars whose changes that altered.
 
     A series that never loaded is refreshed over its whole history, any other over its newest bars.
-    A month whose changes are right already isn't rewritten.
     """
-    values = F.struct(*CHANGES)
-    bars = store.bars.read().withColumn("held", values)
-    due = changes.changes_to_write(bars, plan_loads(store.series.read()), refresh_bars)
-    updates = materialize(due.select(*BAR_KEY, *CHANGES, (values != F.col("held")).alias("differs")))
-    differing = updates.where("differs")
-    store.bars.update(differing, lambda stored: changes.apply_changes(stored, differing))
+    updates = unstored_changes(store.bars, plan_loads(store.series.read()), refresh_bars)
+    store.bars.update(updates, lambda stored: changes.apply_changes(stored, updates))
     n_updated = updates.count()
     _LOGGER.info("Updated the changes of %d bars", n_updated)
     return n_updated
@@ -60,6 +73,12 @@ def backfill_gaps(store: Store, feed: DataFrame, loaded_at: datetime) -> DataFra
     The changes of each inserted bar, and of a stored bar that now follows one, are recomputed. Returns
     the keys of these bars, with `action` as `inserted` or `repaired`.
     """
+    result_folder = scratch_folder(store.spark, "backfill")
+    with scratch_scope():
+        return write_table(_backfill(store, feed, loaded_at), result_folder, "affected")
+
+
+def _backfill(store: Store, feed: DataFrame, loaded_at: datetime) -> DataFrame:
     closes = store.bars.read().select(*BAR_KEY, "close")
     missing = materialize(landed_bars(plan_loads(store.series.read()), feed).join(closes, BAR_KEY, "left_anti"))
 
@@ -72,10 +91,6 @@ def backfill_gaps(store: Store, feed: DataFrame, loaded_at: datetime) -> DataFra
         .withColumns(close_changes(F.col("close"), F.col("prev_close")))
         .select(*BAR_KEY, F.when(F.col("is_new"), "inserted").otherwise("repaired").alias("action"), *CHANGES)
     )
-
-    def merge(stored: DataFrame) -> DataFrame:
-        updates = changes.defined(affected)
-        return upsert_bars(changes.apply_changes(stored, updates), changes.apply_changes(missing, updates), loaded_at)
-
-    store.bars.update(affected, merge)
+    updates = changes.defined(affected)
+    store.bars.update(affected, lambda stored: changes.upsert_with_changes(stored, missing, updates, loaded_at))
     return affected.select(*BAR_KEY, "action")

@@ -1,14 +1,14 @@
-"""Jobs that hand bars to other tools, as CSV folders or database tables."""
+"""Jobs that hand bars to other tools as CSV folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.batches import accepted
 from barwright.operators.captures import judge_points, latest_captures, without_volume
+from barwright.operators.registry import CHART_INTERVALS
 from barwright.scale.joins import join_series
 from barwright.schemas import BAR_KEY, CHART
 from barwright.sources.csv_export import Export, write_export
-from barwright.sources.jdbc import Database
 
 
 def export_bars(series: DataFrame, bars: DataFrame, root: str) -> Export:
@@ -22,21 +22,12 @@ def export_captures(
 ) -> Export:
     """Export the usable points of each chart's latest capture, from left to right, without any store.
 
-    `symbol` and `interval_code` (`1d` or `1w`) narrow the export to matching charts.
+    `symbol` and `interval_code` (`Day` or `1d`, `Week` or `1w`) narrow the export to matching charts.
     """
-    for name, wanted in zip(CHART, (symbol, interval_code), strict=True):
+    if interval_code is not None and interval_code not in CHART_INTERVALS:
+        raise ValueError(f"Charts have no interval '{interval_code}'; choose from {', '.join(CHART_INTERVALS)}")
+    for name, wanted in zip(CHART, (symbol, CHART_INTERVALS.get(interval_code)), strict=True):
         if wanted is not None:
             captures = captures.where(F.col(name) == wanted)
     points = accepted(judge_points(latest_captures(captures)))
     return write_export(without_volume(points), root, order=["symbol", "point_idx"])
-
-
-def copy_to_database(series: DataFrame, bars: DataFrame, database: Database) -> None:
-    """Append the registry and the bars to the database's tables `series` and `bars`."""
-    database.append(series, "series", key="series_id")
-    database.append(bars, "bars", key="bar_id", column_types="bar_id VARCHAR(4000)")
-
-
-def read_from_database(spark: SparkSession, database: Database) -> tuple[DataFrame, DataFrame]:
-    """The registry and the bars that `copy_to_database` wrote."""
-    return database.read_appended(spark, "series", "series_id"), database.read_appended(spark, "bars", "bar_id")

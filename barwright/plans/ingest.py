@@ -15,20 +15,40 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import time_literal
 from barwright.operators import batches, outcomes
-from barwright.operators.adapters import DELIVERIES, Sources, incoming_bars
-from barwright.operators.changes import apply_changes, changes_after_merge, refresh_scope
+from barwright.operators.adapters import DELIVERIES, Sources, incoming_bars, rejected_deliveries
+from barwright.operators.changes import upsert_with_changes
 from barwright.operators.registry import DEFAULT_DEPTHS, Depths, plan_loads
-from barwright.operators.upsert import not_yet_stored, upsert_bars
+from barwright.plans.bars import unstored_bars, unstored_changes
 from barwright.plans.run_log import append_outcomes
 from barwright.scale.scratch import materialize, scratch_scope
-from barwright.schemas import BAR_KEY, CHANGES, MEASURES
 from barwright.sources.store import Store
-from barwright.sources.tables import read_tables
+from barwright.sources.tables import read_present_tables
 from barwright.sources.versioned import VersionedTable
 
 _LOGGER = logging.getLogger(__name__)
 
 
+def run_label(run_time: datetime) -> str:
+    """The name of the run at a given time."""
+    return f"run-{run_time:%Y%m%dT%H%M%S%f}"
+
+
+def landed_sources(spark: SparkSession, landed_dir: str) -> Sources:
+    """The feed and the captures in a folder. One that hasn't landed delivers nothing."""
+    return Sources(**read_present_tables(spark, landed_dir, "feed", "captures"))
+
+
+def run_outcomes(plan: DataFrame, loaded: DataFrame, judged: DataFrame, run_time: datetime) -> DataFrame:
+    """A run's log rows, taking what has landed for a series as its first attempt."""
+    cause = F.format_string("batch rejected: %s row at seq %s", F.min_by("fault", "seq"), F.min("seq"))
+    errors = judged.where("spoils_batch").groupBy("series_id").agg(cause.alias("error_text"))
+    run_id = F.lit((run_time.replace(tzinfo=None) - datetime.min) // timedelta(microseconds=1))
+    attempts = plan.select("series_id", run_id.alias("run_id"), F.lit(1).alias("attempt"))
+    attempts = attempts.join(loaded, "series_id", "left").join(errors, "series_id", "left")
+    untried = outcomes.untried_outcomes(plan).withColumn("run_id", run_id)
+    return outcomes.tried_outcomes(plan, attempts).unionByName(untried)
+
+
 @dataclass(frozen=True)
 class IngestRun:
     """One run over a store."""
@@ -41,7 +61,7 @@ class IngestRun:
     @property
     def label(self) -> str:
         """Marks this run's writes."""
-        return f"run-{self.run_time:%Y%m%dT%H%M%S%f}"
+        return run_label(self.run_time)
 
     def finish(self) -> None:
         """Do all that is left of the run."""
@@ -63,11 +83,11 @@ class IngestRun:
         yield "bars"
 
         run_time = time_literal(self.run_time)
-        store.rejects.append(batches.rejected(judged).withColumn("rejected_at", run_time), self.label)
+        store.rejects.append(rejected_deliveries(judged).withColumn("rejected_at", run_time), self.label)
         yield "rejects"
 
         loaded = incoming.groupBy("series_id").agg(F.count("*").alias("n_rows"))
-        append_outcomes(store.run_log, self._outcomes(plan, loaded, judged), self.run_time, self.label)
+        append_outcomes(store.run_log, run_outcomes(plan, loaded, judged, self.run_time), self.run_time, self.label)
         yield "run_log"
 
         stamped = outcomes.stamp_series(series, loaded.withColumn("succeeded_at", run_time))
@@ -87,32 +107,17 @@ class IngestRun:
         Most of a poll repeats what is stored, and a monthly series' newest bars span most of a year. Leaving
         those repeats out usually narrows the write to the current month.
         """
-        bars, depth = self.store.bars, self.depths.refresh_bars
-        scope = materialize(refresh_scope(bars.read().select(*BAR_KEY, *MEASURES, *CHANGES), plan, depth))
-        revised = materialize(not_yet_stored(incoming, scope, MEASURES))
-        changes = materialize(not_yet_stored(changes_after_merge(scope, revised, plan, depth), scope, CHANGES))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            # Both joins are on the bar key, so in this order the stored rows are shuffled once for both.
-            return upsert_bars(apply_changes(stored, changes), apply_changes(revised, changes), self.run_time)
-
-        bars.update(revised.select("ts").union(changes.select("ts")), merge, self.label)
-
-    def _outcomes(self, plan: DataFrame, loaded: DataFrame, judged: DataFrame) -> DataFrame:
-        """The log rows, taking what has landed for a series as its first attempt."""
-        cause = F.format_string("batch rejected: %s row at seq %s", F.min_by("fault", "seq"), F.min("seq"))
-        errors = judged.where("spoils_batch").groupBy("series_id").agg(cause.alias("error_text"))
-        run_id = F.lit((self.run_time.replace(tzinfo=None) - datetime.min) // timedelta(microseconds=1))
-        attempts = plan.select("series_id", run_id.alias("run_id"), F.lit(1).alias("attempt"))
-        attempts = attempts.join(loaded, "series_id", "left").join(errors, "series_id", "left")
-        untried = outcomes.untried_outcomes(plan).withColumn("run_id", run_id)
-        return outcomes.tried_outcomes(plan, attempts).unionByName(untried)
+        bars = self.store.bars
+        revised = unstored_bars(bars, incoming)
+        changes = unstored_changes(bars, plan, self.depths.refresh_bars, revised)
+        altered = revised.select("ts").union(changes.select("ts"))
+        bars.update(altered, lambda stored: upsert_with_changes(stored, revised, changes, self.run_time), self.label)
 
 
 def run_ingest(
     spark: SparkSession, store_dir: str, landed_dir: str, run_time: datetime, depths: Depths = DEFAULT_DEPTHS
 ) -> Store:
-    """Load the feed and the captures in `landed_dir` into the store, or finish the run with that time."""
+    """Load whichever sources have landed in `landed_dir` into the store, or finish the run with that time."""
     store = Store.existing(spark, store_dir)
-    IngestRun(store, Sources(*read_tables(spark, landed_dir, "feed", "captures")), run_time, depths).finish()
+    IngestRun(store, landed_sources(spark, landed_dir), run_time, depths).finish()
     return store

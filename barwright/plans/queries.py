@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from barwright.functions.times import time_literal
 from barwright.operators.adapters import Sources, incoming_bars
 from barwright.operators.ordering import numbered_bars
-from barwright.operators.outcomes import makes_attempts
-from barwright.operators.registry import load_mode, plan_loads
+from barwright.operators.outcomes import makes_attempts, series_ref
+from barwright.operators.registry import DAY, WEEK, load_mode, plan_loads
 from barwright.plans import exports, staging
 from barwright.plans.bars import backfill_gaps, load_rows, refresh_changes
+from barwright.plans.csv_import import import_csv
+from barwright.plans.database import DatabaseTables, ingest_into_database
 from barwright.plans.ingest import IngestRun, run_ingest
 from barwright.plans.registry import register_series, stamp_successes
 from barwright.plans.report_table import ReportTable
@@ -24,7 +26,7 @@ from barwright.schemas import BAR_KEY, CHANGES, MEASURES
 from barwright.sources.csv_export import read_export
 from barwright.sources.jdbc import Database
 from barwright.sources.store import Store
-from barwright.sources.tables import read_table, read_tables
+from barwright.sources.tables import read_table, read_tables, write_table
 
 EARLIER_RUN_TIME = datetime(2024, 1, 28)
 
@@ -110,11 +112,12 @@ def gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored report after merging the loader's rows and refreshing the months that they touch."""
+    """The stored report after merging the loader's rows and refreshing the months that they alter."""
     store = working_copy(spark, data_dir, "series", "bars")
     report = ReportTable(store)
     report.rebuild()
-    report.refresh(load_rows(store, read_table(spark, data_dir, "loader_rows"), RUN_TIME))
+    load_rows(store, read_table(spark, data_dir, "loader_rows"), RUN_TIME)
+    report.refresh()
     return report.table.read()
 
 
@@ -157,11 +160,36 @@ def capture_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, root)
 
 
+def csv_bars_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What importing the exported daily and weekly charts does to each of their bars, and the bar afterwards."""
+    roots = {interval: scratch_folder(spark, "export") for interval in (DAY, WEEK)}
+    for interval, root in roots.items():
+        exports.export_captures(read_table(spark, data_dir, "captures"), root, interval_code=interval)
+    store = working_copy(spark, data_dir, "series", "bars")
+    actions = import_csv(store, list(roots.values()), RUN_TIME)
+    return actions.join(store.read_bars().select(*BAR_KEY, *MEASURES, *CHANGES), BAR_KEY, "left")
+
+
 def jdbc_table_io(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The bars with their series' name, after a trip through an empty database, by default an embedded one."""
-    database = database or Database.embedded(spark)
-    exports.copy_to_database(*read_tables(spark, data_dir, "series", "bars"), database)
-    series, bars = exports.read_from_database(spark, database)
+    tables = DatabaseTables(database or Database.embedded(spark))
+    tables.append(*read_tables(spark, data_dir, "series", "bars"))
+    series, bars = tables.read_series(spark), tables.read_bars(spark)
     names = materialize(series.select("series_id", "name", "symbol", "is_active"))
     joined = lookup_join(bars, names, ["series_id"], "left", spread=["bar_id"])
     return joined.select(*bars.columns, "name", "symbol", "is_active")
+
+
+def database_ingest(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """A database's bars, with their series' stamp and log rows, after a run in place for which only the feed landed."""
+    tables, folder = DatabaseTables(database or Database.embedded(spark)), scratch_folder(spark, "database")
+    tables.create(*read_tables(spark, data_dir, "series", "bars", "run_log"))
+    write_table(read_table(spark, data_dir, "feed"), f"{folder}/landed", "feed")
+    ingest_into_database(spark, tables, f"{folder}/landed", f"{folder}/work", RUN_TIME)
+
+    bars = materialize(tables.read_bars(spark)).dropna(subset=BAR_KEY)
+    stamps = materialize(tables.read_series(spark).select("series_id", "last_success"))
+    logged = materialize(tables.read_log(spark).groupBy("series_ref").agg(F.count("*").alias("n_logged")))
+    stamped = lookup_join(bars, stamps, ["series_id"], "left", spread=["ts"]).select("*", series_ref())
+    counted = lookup_join(stamped, logged, ["series_ref"], "left", spread=["ts"]).fillna({"n_logged": 0})
+    return counted.select(*bars.columns, "last_success", "n_logged")

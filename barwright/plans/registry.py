@@ -5,20 +5,29 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.rows import as_json
 from barwright.operators.outcomes import last_successes, stamp_series
 from barwright.operators.registration import ADDED, judge_requests
 from barwright.operators.registry import plan_loads
 from barwright.scale.scratch import materialize
+from barwright.schemas import SERIES_REQUESTS
 from barwright.sources.store import Store
 
 
 def register_series(store: Store, requests: DataFrame, created_at: datetime) -> DataFrame:
-    """Add the requests that keep the registry's constraints, set the others aside, and return them all."""
-    judged = materialize(judge_requests(store.series.read(), requests, created_at))
-    refused = judged.where(F.col("outcome") != ADDED)
-    store.refused_requests.append(refused.join(store.refused_requests.read(), "request_id", "left_anti"))
-    store.series.append(judged.where(F.col("outcome") == ADDED))
-    return judged
+    """Add the requests that keep the registry's constraints, set the others aside, and return them all.
+
+    A request that was added before comes back as a `duplicate`, but isn't recorded as refused.
+    """
+    # A request is known by its content too, since a later submission may number its requests from the start again.
+    identified = requests.withColumn("digest", F.xxhash64(as_json(*SERIES_REQUESTS.names)))
+    judged = materialize(judge_requests(store.series.read(), identified, created_at))
+    added = judged.where(F.col("outcome") == ADDED)
+    store.added_requests.append(added)
+    refused = judged.join(store.added_requests.read(), ["request_id", "digest"], "left_anti")
+    store.refused_requests.append_missing(refused, ["request_id"])
+    store.series.append(added)
+    return judged.drop("digest")
 
 
 def stamp_successes(store: Store, attempts: DataFrame) -> DataFrame:

@@ -1,16 +1,28 @@
-"""The market report as a stored table by month, which a load updates without rebuilding it all."""
+"""The market report of a store: as a view, and as a stored table by month that is updated without a rebuild."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barwright.operators.report import DOLLAR_BAHT, HEADINGS, RateSeries, build_report
-from barwright.scale.scratch import materialize
+from barwright.functions.rows import as_json
+from barwright.operators.report import DOLLAR_BAHT, HEADINGS, RateSeries, build_report, described
+from barwright.scale.scratch import materialize, scratch_scope
 from barwright.schemas import BAR_KEY
 from barwright.sources.store import Store
 from barwright.sources.versioned import NO_PARTITION, Layout, VersionedTable
 
 
+def store_report(store: Store, rates: RateSeries = DOLLAR_BAHT) -> DataFrame:
+    """The report over the current bars. With a filter on `YM1`, neither bars nor rates of other months are read."""
+    n_rate_bars = store.bars.outlines().where(rates.is_daily_rate()).agg(F.sum("n_bars")).first()[0] or 0
+    return build_report(store.series.read(), store.read_bars_by_month(), rates, n_rate_bars)
+
+
 class ReportTable:
-    """The stored report of a store. Its rows without a time have a partition of their own."""
+    """The stored report of a store. Its rows without a time have a partition of their own.
+
+    Each write is labelled with the registry and the version of the bars that it shows. So a refresh finds out
+    by itself what has changed, whichever jobs ran or stopped in between.
+    """
 
     def __init__(self, store: Store, rates: RateSeries = DOLLAR_BAHT):
         self.store = store
@@ -21,21 +33,33 @@ class ReportTable:
 
     def rebuild(self) -> None:
         """Write the whole report."""
-        self.table.replace(build_report(self.store.series.read(), self.store.bars.read(), self.rates))
+        self.table.replace(store_report(self.store, self.rates), label=self._next_label())
 
-    def refresh(self, loaded: DataFrame) -> None:
-        """Catch up with the `loaded` bars, reading and rewriting only their months.
+    @scratch_scope()
+    def refresh(self) -> None:
+        """Catch up with the store, redoing the months whose bars were rewritten, or all if series were added.
 
         A rate applies within its own day, so a month's rows depend on that month's bars alone. The rows
         without a time are redone too: a series that got its first bar loses its row of nulls.
         """
-        months = self.store.bars.partitions_of(loaded)
-        if not months:
+        store = self.store
+        _, registry, bars_version = (self.table.last_label() or "  ").split(" ")
+        if registry != self._registry_checksum():
+            self.rebuild()
             return
-        partitions = {*months, NO_PARTITION}
-        bars = self.store.bars.read(partitions)
-        timeless = self.table.read([NO_PARTITION]).select(HEADINGS["series_id"])
+        partitions = store.bars.changed_since(int(bars_version))
+        if not partitions:
+            return
+        bars = store.bars.read(partitions | {NO_PARTITION})
         # A series with bars in other months only must not appear as one without bars.
-        shown = bars.select("series_id").union(timeless).distinct()
-        series = materialize(self.store.series.read().join(shown, "series_id", "left_semi"))
-        self.table.replace(build_report(series, bars, self.rates), partitions)
+        elsewhere = store.bars.outlines().select("series_id").subtract(bars.select("series_id").distinct())
+        series = materialize(store.series.read().join(elsewhere, "series_id", "left_anti"))
+        self.table.replace(build_report(series, bars, self.rates), partitions | {NO_PARTITION}, self._next_label())
+
+    def _registry_checksum(self) -> str:
+        """Covers what the report shows of the registry, and so not the stamps that every run renews."""
+        shown = described(self.store.series.read())
+        return str(shown.agg(F.bit_xor(F.xxhash64(as_json(*shown.columns)))).first()[0])
+
+    def _next_label(self) -> str:
+        return f"{self.table.version()} {self._registry_checksum()} {self.store.bars.version()}"

@@ -16,10 +16,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, n_rows: int | None = None) -> bool:
     """Whether a table of plain columns is within `spark.sql.autoBroadcastJoinThreshold`.
 
-    Spark's own estimate is free but ignores filters, so a table that looks too large is measured.
+    Spark's own estimate is free but ignores filters, so a table that looks too large is measured,
+    unless it holds no text and its `n_rows` are known.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
@@ -27,12 +28,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if estimated_bytes(rows) <= limit:
         return True
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    fixed_bytes = _BYTES_PER_FIELD * (len(rows.columns) + 1)
+    if n_rows is not None and not texts:
+        return n_rows * fixed_bytes <= limit
+    return (rows.agg(F.sum(sum(texts, F.lit(fixed_bytes)))).first()[0] or 0) <= limit
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread: Sequence[str],
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, on, how)` for an inner, left, semi or anti join, with no overloaded task.
 
@@ -41,7 +50,7 @@ def lookup_join(
     The lookup may be evaluated twice, so materialize one that is costly to compute.
     """
     on = list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, lookup_rows):
         return facts.join(F.broadcast(lookup), on, how)
     hot = find_hot_keys(facts, on)
     if not hot:

@@ -1,32 +1,36 @@
 """CSV exports of bars for other tools: one folder per symbol and interval.
 
-Each export goes to the next numbered folder under its root, and the newest finished one is the export.
-So a repeated export replaces the earlier one at a single moment, and a failed one replaces nothing.
+An export is written out of sight and then becomes the folder `current` under its root, so a failed one replaces
+nothing. The earlier export is removed if this application wrote it. One from elsewhere is only set aside, in a
+folder `_replaced-...` that readers of tables skip. Nothing else in the root is touched.
 """
 
 import logging
-import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.times import iso_text
 from barwright.scale.hot_keys import task_count
 from barwright.schemas import DOUBLE, MEASURES, TEXT, TIME, schema_of
-from barwright.sources.folders import Folder
+from barwright.sources.folders import Folder, PublishedFolder, TemporaryFolder
 
 _LOGGER = logging.getLogger(__name__)
 
 # The header of every file.
 _HEADINGS = {"ts": "DateTime", "open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
-_FOLDER_KEYS = ["file_name", "interval_code"]
-_EXPORT_NAME = re.compile(r"export-[0-9]{6}")
+FOLDER_KEYS = ["file_name", "interval_code"]
+_CURRENT = "current"
 
 # Spark's folder name for empty text, which it reads back as null. Text that begins so gets an extra `_`.
 _EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The latest export that this application wrote under each root.
+_own_exports: dict[str, PublishedFolder] = {}
+
 
 @dataclass(frozen=True)
 class Export:
@@ -36,8 +40,19 @@ class Export:
     n_rows: int
 
 
-def _export_names(root: Folder) -> list[str]:
-    return [name for name in root.names() if _EXPORT_NAME.fullmatch(name)]
+def _publish(spark: SparkSession, draft: TemporaryFolder, root: str) -> str:
+    parent = Folder(spark, root)
+    if parent.path in _own_exports:
+        _own_exports.pop(parent.path).withdraw()
+    if parent.holds(_CURRENT):
+        parent.rename(_CURRENT, f"_replaced-{uuid.uuid4().hex}")
+    _own_exports[parent.path] = PublishedFolder(spark, root, draft, _CURRENT)
+    return _own_exports[parent.path].path
+
+
+def file_name() -> Column:
+    """The name under which a `symbol` is exported."""
+    return F.translate("symbol", "/", "_").alias("file_name")
 
 
 def write_export(bars: DataFrame, root: str, order: Sequence[str]) -> Export:
@@ -46,35 +61,25 @@ def write_export(bars: DataFrame, root: str, order: Sequence[str]) -> Export:
     Tasks get ranges of equal size, so a very long series is written as several consecutive files.
     """
     spark = bars.sparkSession
-    numbers = [int(name.removeprefix("export-")) for name in _export_names(Folder(spark, root))]
-    folder = f"{root}/export-{max(numbers, default=0) + 1:06d}"
-    escaped = {name: F.regexp_replace(name, f"^{_EMPTY_FOLDER}", "$0_") for name in _FOLDER_KEYS}
-    named = bars.withColumn("file_name", F.translate("symbol", "/", "_")).withColumns(escaped)
-    arranged = named.repartitionByRange(task_count(spark), *_FOLDER_KEYS, *order)
+    escaped = {name: F.regexp_replace(name, f"^{_EMPTY_FOLDER}", "$0_") for name in FOLDER_KEYS}
+    named = bars.withColumn("file_name", file_name()).withColumns(escaped)
+    arranged = named.repartitionByRange(task_count(spark), *FOLDER_KEYS, *order)
     fields = [iso_text(name) if name == "ts" else name for name in _HEADINGS]
-    lines = arranged.sortWithinPartitions(*_FOLDER_KEYS, *order).select(*_FOLDER_KEYS, *fields)
+    lines = arranged.sortWithinPartitions(*FOLDER_KEYS, *order).select(*FOLDER_KEYS, *fields)
     written = Observation()
-    counted = lines.toDF(*_FOLDER_KEYS, *_HEADINGS.values()).observe(written, F.count("*").alias("n_rows"))
-    counted.write.partitionBy(*_FOLDER_KEYS).csv(folder, header=True, encoding="UTF-8")
-    export = Export(folder, written.get.get("n_rows", 0))
+    counted = lines.toDF(*FOLDER_KEYS, *_HEADINGS.values()).observe(written, F.count("*").alias("n_rows"))
+    draft = TemporaryFolder(spark, root, "_export")
+    counted.write.partitionBy(*FOLDER_KEYS).csv(draft.path, mode="append", header=True, encoding="UTF-8")
+    export = Export(_publish(spark, draft, root), written.get.get("n_rows", 0))
     _LOGGER.info("Exported %d bars to %s", export.n_rows, export.folder)
     return export
 
 
-def current_export(spark: SparkSession, root: str) -> str:
-    """The folder of the newest finished export under `root`."""
-    folder = Folder(spark, root)
-    for name in reversed(_export_names(folder)):
-        if folder.holds(f"{name}/_SUCCESS"):
-            return f"{root}/{name}"
-    raise FileNotFoundError(f"{root} holds no finished export")
-
-
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """The bars of the current export, with their folder's `file_name` and `interval_code`."""
     kinds = {heading: TIME if name == "ts" else DOUBLE for name, heading in _HEADINGS.items()}
-    rows = spark.read.schema(schema_of(**kinds, **dict.fromkeys(_FOLDER_KEYS, TEXT))).csv(
-        current_export(spark, root), header=True, encoding="UTF-8", mode="FAILFAST"
+    rows = spark.read.schema(schema_of(**kinds, **dict.fromkeys(FOLDER_KEYS, TEXT))).csv(
+        f"{root}/{_CURRENT}", header=True, encoding="UTF-8", mode="FAILFAST"
     )
-    keys = [F.regexp_replace(F.coalesce(name, F.lit("")), f"^{_EMPTY_FOLDER}_", _EMPTY_FOLDER) for name in _FOLDER_KEYS]
-    return rows.select(*keys, *_HEADINGS.values()).toDF(*_FOLDER_KEYS, "ts", *MEASURES)
+    keys = [F.regexp_replace(F.coalesce(name, F.lit("")), f"^{_EMPTY_FOLDER}_", _EMPTY_FOLDER) for name in FOLDER_KEYS]
+    return rows.select(*keys, *_HEADINGS.values()).toDF(*FOLDER_KEYS, "ts", *MEASURES)

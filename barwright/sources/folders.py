@@ -37,6 +37,15 @@ class Folder:
         finally:
             stream.close()
 
+    def mark(self, name: str) -> None:
+        """Create an empty file, unless it exists."""
+        self._files.createNewFile(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by someone else")
+
     def publish_text(self, name: str, text: str, draft_name: str) -> None:
         """Create a small file that appears whole or not at all. The name must be free."""
         stream = self._files.create(self._child(draft_name), False)
@@ -44,8 +53,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(self._child(draft_name), self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        self.rename(draft_name, name)
 
     def _child(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
@@ -55,7 +63,8 @@ class TemporaryFolder(Folder):
     """A folder with a new, unique name inside `parent`. It goes when the application ends, or on request."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self.create()
         self._files.deleteOnExit(self._root)
 
@@ -63,3 +72,18 @@ class TemporaryFolder(Folder):
         """Remove the folder that this object made."""
         self._files.cancelDeleteOnExit(self._root)
         self._files.delete(self._root, True)
+
+
+class PublishedFolder(Folder):
+    """A finished `draft` inside `parent` that gets a lasting `name`, which must be free."""
+
+    def __init__(self, spark: SparkSession, parent: str, draft: TemporaryFolder, name: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{name}")
+        self._proof = f"_{draft.name.lstrip('_')}"
+        draft.mark(self._proof)
+        Folder(spark, parent).rename(draft.name, name)
+
+    def withdraw(self) -> None:
+        """Remove the folder if it is still the one that this object published."""
+        if self.holds(self._proof):
+            self._files.delete(self._root, True)

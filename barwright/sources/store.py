@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.times import time_literal
+from barwright.operators.outlines import outline_months
+from barwright.scale.scratch import materialize, scratch_scope
 from barwright.schemas import (
     BAR_KEY,
     BARS,
@@ -29,13 +31,51 @@ STORED_BARS = schema_of(BARS, feed_seq=LONG, earlier_changes=schema_of(**dict.fr
 # Log rows keep the run and attempt they describe, so that none is appended twice.
 STORED_LOG = schema_of(RUN_LOG, run_id=LONG, attempt=INT)
 
-# `route`, `seq` and `position` lead back to the landed row.
+# `route`, `seq` and `position` lead back to the landed row, and `content` keeps its values as JSON for a repair.
 REJECTS = schema_of(
-    route=TEXT, series_id=LONG, seq=LONG, position=INT, ts=TIME, reason=TEXT, rejected_at=TIME
+    route=TEXT, series_id=LONG, seq=LONG, position=INT, ts=TIME, reason=TEXT, content=TEXT, rejected_at=TIME
 )
 
 REFUSED_REQUESTS = schema_of(SERIES_REQUESTS, outcome=TEXT)
 
+_OUTLINES = "outlines"
+
+
+class BarTable(VersionedTable):
+    """The bars by month. Each write stores the outlines of its months beside them, so the two always agree."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, STORED_BARS, Layout.by_month("ts", BAR_KEY))
+
+    def outlines(self) -> DataFrame:
+        """The outline of every series and month, as `outline_months` gives it."""
+        folders = [folder.removeprefix(f"{self.path}/") for folder in self.folders()]
+        writes = {folder.partition("/")[0] for folder in folders}
+        root = Folder(self.spark, self.path)
+        if not writes or not all(root.holds(f"{write}/{_OUTLINES}") for write in writes):
+            # A store from before outlines were kept has to be scanned until it is compacted.
+            return outline_months(self.read())
+        reader = self.spark.read.schema(schema_of(outline_months(self.read([])).schema, folder=TEXT))
+        stored = reader.parquet(*[f"{self.path}/{write}/{_OUTLINES}" for write in writes])
+        return stored.where(F.col("folder").isin(folders)).drop("folder")
+
+    def read_months(self, months: DataFrame) -> DataFrame:
+        """The bars of every `month` that rows derived from the outlines name."""
+        return self.read({row.month for row in months.select("month").distinct().collect()})
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add bars by rewriting their months, so that each month keeps a single outline per series."""
+        self.update(rows, lambda stored: stored.union(self._conformed(rows)), label)
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        with scratch_scope():
+            # The rows are read three times: to place the ranges of the files, to write them, and for the outlines.
+            rows = materialize(rows)
+            written = super()._write(rows, folder)
+            outlines = outline_months(rows).withColumn("folder", F.concat(F.lit(f"{folder}/month="), "month"))
+            outlines.write.parquet(f"{self.path}/{folder}/{_OUTLINES}")
+        return written
+
 
 class Store:
     """The tables under `root`. A new root is an empty store."""
@@ -44,10 +84,11 @@ class Store:
         self.spark = spark
         self.root = root
         self.series = VersionedTable(spark, f"{root}/series", SERIES)
-        self.bars = VersionedTable(spark, f"{root}/bars", STORED_BARS, Layout.by_month("ts", BAR_KEY))
+        self.bars = BarTable(spark, f"{root}/bars")
         self.run_log = VersionedTable(spark, f"{root}/run_log", STORED_LOG)
         self.rejects = VersionedTable(spark, f"{root}/rejects", REJECTS)
         self.refused_requests = VersionedTable(spark, f"{root}/refused_requests", REFUSED_REQUESTS)
+        self.added_requests = VersionedTable(spark, f"{root}/added_requests", schema_of(request_id=LONG, digest=LONG))
         self._deliveries = Folder(spark, f"{root}/deliveries")
 
     @classmethod
@@ -61,7 +102,7 @@ class Store:
     @property
     def tables(self) -> list[VersionedTable]:
         """All tables of the store."""
-        return [self.series, self.bars, self.run_log, self.rejects, self.refused_requests]
+        return [self.series, self.bars, self.run_log, self.rejects, self.refused_requests, self.added_requests]
 
     def deliveries_path(self, label: str) -> str:
         """Where an ingest run keeps what its sources delivered, for a restart."""
@@ -88,12 +129,16 @@ class Store:
     def set_aside(self, rows: DataFrame, route: str, rejected_at: datetime, label: str | None = None) -> None:
         """Keep landed rows that have a `seq` and a `reason` among the rejects, unless they are there already."""
         marked = rows.withColumns({"route": F.lit(route), "rejected_at": time_literal(rejected_at)})
-        self.rejects.append(marked.join(self.rejects.read(), ["route", "seq", "reason"], "left_anti"), label)
+        self.rejects.append_missing(marked, ["seq", "route", "reason"], label)
 
     def read_bars(self) -> DataFrame:
         """All stored bars, without the stream's bookkeeping."""
         return self.bars.read().select(*BARS.names)
 
+    def read_bars_by_month(self) -> DataFrame:
+        """All stored bars with their `bar_month`. A filter on that reads no file of another month."""
+        return self.bars.read_partitioned().select(*BARS.names, F.col("month").try_cast("date").alias("bar_month"))
+
     def read_log(self) -> DataFrame:
         """The whole run log, without its bookkeeping."""
         return self.run_log.read().select(*RUN_LOG.names)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.schemas import TABLE_SCHEMAS
+from barwright.sources.folders import Folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,6 +21,14 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_present_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Those of the named tables that a data folder holds. The folder itself must exist."""
+    listing = Folder(spark, folder)
+    if not listing.holds("."):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    return {name: read_table(spark, folder, name) for name in names if listing.holds(f"{name}.parquet")}
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table that the folder doesn't hold yet, and return it as stored."""
     path = table_path(folder, name)

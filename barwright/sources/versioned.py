@@ -10,19 +10,18 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.functions.times import day_of, month_of
+from barwright.schemas import TEXT, schema_of
 from barwright.sources.folders import Folder
 
 NO_PARTITION = "none"
 
-# A repeated write is recognised among this many of the latest labelled writes.
-_REMEMBERED_LABELS = 1000
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -71,11 +70,16 @@ def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _marker_name(label: str) -> str:
+    return f"{quote(label, safe='')}.done"
+
+
 class VersionedTable:
     """A table under `path`. It is empty until first written.
 
     A write may carry a `label`, such as a run or a micro-batch. A second write with the same label does
-    nothing, which makes restarts and replays harmless.
+    nothing, however much later it comes, which makes restarts and replays harmless. A version names its
+    own label, and the next write first leaves a lasting marker for it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None):
@@ -84,6 +88,7 @@ class VersionedTable:
         self.schema = schema
         self.layout = layout
         self._versions = Folder(spark, f"{path}/_versions")
+        self._labels = Folder(spark, f"{path}/_labels")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the named partitions."""
@@ -92,6 +97,15 @@ class VersionedTable:
             return self._conformed(self.spark.range(0).select())
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def read_partitioned(self) -> DataFrame:
+        """The current rows with the name of their partition, so that a filter on it skips the other folders."""
+        folders, name = self.folders(), self.layout.name
+        if not folders:
+            return self.read().withColumn(name, self.layout.partition_text())
+        reader = self.spark.read.schema(schema_of(self.schema, **{name: TEXT}))
+        # The partitions lie in the folders of different writes.
+        return reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True).parquet(*folders)
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the current rows."""
         return [
@@ -112,11 +126,24 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self._current().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current().number
+
+    def changed_since(self, version: int) -> set[str]:
+        """The partitions that were written or emptied after an earlier version."""
+        old, new = self._load(version).folders, self._current().folders
+        return {partition for partition in {*old, *new} if old.get(partition) != new.get(partition)}
+
+    def last_label(self) -> str | None:
+        """The label of the latest write."""
+        return next(reversed(self._current().labels), None)
 
     def has_written(self, label: str | None) -> bool:
         """Whether a write with this label was completed."""
-        return label is not None and label in self._current().labels
+        return label is not None and (label in self._current().labels or self._labels.holds(_marker_name(label)))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into."""
@@ -128,6 +155,16 @@ class VersionedTable:
         """Add rows."""
         self._commit(rows, (), label)
 
+    def append_missing(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
+        """Add the rows whose `key` the table lacks.
+
+        The first key column should rise with arrival: files outside the range that `rows` span in it are skipped.
+        """
+        lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
+        if lowest is not None:
+            known = self.read().where(F.col(key[0]).between(lowest, highest))
+            self.append(rows.join(known, list(key), "left_anti"), label)
+
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, label: str | None = None) -> None:
         """Make `rows` the content of the table, or only of the named partitions."""
         self._commit(rows, partitions, label)
@@ -151,6 +188,9 @@ class VersionedTable:
         while step:
             found = self._versions.holds(_file_name(number + step))
             number, step = (number + step, step * 2) if found else (number, step // 2)
+        return self._load(number)
+
+    def _load(self, number: int) -> _Version:
         return _Version(**json.loads(self._versions.read_text(_file_name(number)))) if number else _Version()
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -170,12 +210,13 @@ class VersionedTable:
         return {partition: f"{folder}/{name}={partition}" for partition in partitions}
 
     def _commit(self, rows: DataFrame, replaced: Collection[str] | None, label: str | None) -> None:
-        old = self._current()
-        if label in old.labels:
+        if self.has_written(label):
             return
+        old = self._current()
+        for earlier in old.labels:
+            self._labels.mark(_marker_name(earlier))
         kept = {} if replaced is None else {p: f for p, f in old.folders.items() if p not in replaced}
-        labels = old.labels if label is None else [*old.labels, label][-_REMEMBERED_LABELS:]
-        new = _Version(old.number + 1, kept, labels)
+        new = _Version(old.number + 1, kept, [] if label is None else [label])
         folder = f"write-{new.number:010d}-{uuid.uuid4().hex[:12]}"
         for partition, written in self._write(self._conformed(rows), folder).items():
             new.folders.setdefault(partition, []).append(written)

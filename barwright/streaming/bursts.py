@@ -4,15 +4,18 @@ Errors at most a gap apart form a burst. They are first summed per time slot of
 a slot belong to one burst, and an exchange has only so many slots, however many errors it has.
 """
 
+import math
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.times import MICROS_PER_MINUTE, epoch_micros, floor_divide, micros_between
+from barwright.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros, floor_divide, micros_between
 from barwright.operators.outcomes import ERROR, series_ref
 from barwright.scale.joins import lookup_join
 from barwright.scale.scratch import materialize
 from barwright.schemas import LONG, TEXT, TIME, schema_of
-from barwright.sources.versioned import VersionedTable
+from barwright.sources.versioned import Layout, VersionedTable
 from barwright.streaming.sink import TableSink
 
 _SPAN = schema_of(exchange=TEXT, burst_start=TIME, burst_end=TIME, n_errors=LONG)
@@ -20,15 +23,24 @@ _SLOTS = schema_of(_SPAN, slot=LONG, series_ref=TEXT)
 _BURSTS = schema_of(_SPAN, n_series=LONG)
 
 
+def _spans(errors: DataFrame) -> DataFrame:
+    return errors.groupBy("exchange").agg(F.min("burst_start").alias("since"), F.max("burst_end").alias("until"))
+
+
+def _first_and_last_day(spans: DataFrame) -> tuple[date, date]:
+    return tuple(spans.agg(F.min("since").cast("date"), F.max("until").cast("date")).first())
+
+
 class ErrorBursts(TableSink):
-    """Keeps the errors of each series and slot in `slots`, and the bursts of any size in `all_bursts`."""
+    """Keeps the errors of each series and slot in `slots`, and the bursts of any size in `all_bursts`, by day."""
 
     def __init__(self, series: DataFrame, folder: str, gap_minutes: int = 5):
         super().__init__(series.sparkSession, folder)
         self.exchanges = series.select(series_ref(), "exchange")
         self.gap = gap_minutes * MICROS_PER_MINUTE
-        self.slots = VersionedTable(self.spark, f"{folder}/slots", _SLOTS)
-        self.all_bursts = VersionedTable(self.spark, f"{folder}/bursts", _BURSTS)
+        order = ["exchange", "burst_start"]
+        self.slots = VersionedTable(self.spark, f"{folder}/slots", _SLOTS, Layout.by_day("burst_start", order))
+        self.all_bursts = VersionedTable(self.spark, f"{folder}/bursts", _BURSTS, Layout.by_day("burst_end", order))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         """The errors of registered series, summed per series and slot."""
@@ -41,25 +53,33 @@ class ErrorBursts(TableSink):
         return lookup_join(slots, self.exchanges, ["series_ref"], spread=["slot"])
 
     def write(self, reduced: DataFrame, label: str) -> None:
-        """Redo each exchange's bursts from the first one that the new errors could join."""
+        """Redo the bursts that the new errors could join, reading only the days from theirs on."""
+        days = self.slots.partitions_of(reduced)
+        if not days:
+            return
         self.slots.append(reduced, label)
-        stored = self.all_bursts.read()
-        reopened = materialize(self._reopened_since(stored, reduced))
-        slots = lookup_join(self.slots.read(), reopened, ["exchange"], spread=["slot", "series_ref"])
-        redone = self._bursts_of(materialize(slots.where("burst_start >= since")))
-        settled = lookup_join(stored, reopened, ["exchange"], "left", spread=["burst_start"])
-        settled = settled.where("since IS NULL OR burst_start < since").drop("since")
-        self.all_bursts.replace(settled.unionByName(redone), label=label)
+        reopened = materialize(self._within_reach(reduced, min(days)))
+        spans = materialize(_spans(reduced.select(*_SPAN.names).union(reopened.select(*_SPAN.names))))
+        slots = self.slots.read_partitioned().where(F.col("day").between(*_first_and_last_day(spans)))
+        slots = lookup_join(slots, spans, ["exchange"], spread=["slot", "series_ref"])
+        redone = materialize(self._bursts_of(materialize(slots.where("burst_start BETWEEN since AND until"))))
+        self.all_bursts.update(
+            reopened.unionByName(redone),
+            lambda stored: stored.join(reopened, ["exchange", "burst_start"], "left_anti").unionByName(redone),
+            label,
+        )
 
     def bursts(self, min_errors: int = 3) -> DataFrame:
         """The bursts of at least `min_errors`, each exchange's last one included."""
         return self.all_bursts.read().where(F.col("n_errors") >= min_errors)
 
-    def _reopened_since(self, stored: DataFrame, reduced: DataFrame) -> DataFrame:
-        earliest = reduced.groupBy("exchange").agg(F.min("burst_start").alias("since"))
-        bursts = lookup_join(stored, earliest, ["exchange"], spread=["burst_start"])
-        reached = bursts.where(micros_between("burst_end", "since") <= self.gap).select("exchange", "burst_start")
-        return earliest.union(reached).groupBy("exchange").agg(F.min("since").alias("since"))
+    def _within_reach(self, reduced: DataFrame, first_day: str) -> DataFrame:
+        """The stored bursts that lie within a gap of the span of their exchange's new errors."""
+        earliest_end = F.date_sub(F.lit(first_day), math.ceil(self.gap / MICROS_PER_DAY))
+        recent = self.all_bursts.read_partitioned().where(F.col("day") >= earliest_end)
+        bursts = lookup_join(recent, _spans(reduced), ["exchange"], spread=["burst_start"])
+        distance = F.greatest(micros_between("burst_end", "since"), micros_between("until", "burst_start"))
+        return bursts.where(distance <= self.gap).select(*_BURSTS.names)
 
     def _bursts_of(self, slots: DataFrame) -> DataFrame:
         span = [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end")]

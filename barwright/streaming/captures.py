@@ -1,11 +1,13 @@
 """Parse chart captures as they arrive, keep the latest version of each bar, and quarantine bad points."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.operators import batches
 from barwright.operators.captures import judge_points
 from barwright.operators.registry import CHART_ROUTE, plan_loads, subscribers
 from barwright.scale.joins import lookup_join
+from barwright.scale.scratch import materialize
 from barwright.scale.sequences import latest_per_key
 from barwright.schemas import BAR_KEY, CHART, DOUBLE, INT, LONG, POINT_KEY, PRICES, TEXT, TIME, schema_of
 from barwright.sources.versioned import Layout, VersionedTable
@@ -30,8 +32,10 @@ class CaptureIngest(TableSink):
         return judge_points(batch, *_TEXTS)
 
     def write(self, reduced: DataFrame, label: str) -> None:
-        """Let each bar take the rightmost point of the latest capture, stored or new."""
+        """Let each bar take the rightmost point of the latest capture. Repeated or outdated points rewrite nothing."""
         points = lookup_join(batches.accepted(reduced), self.charts, CHART, spread=POINT_KEY)
-        points = points.select(*_CHART_BARS.names)
-        self.bars.update(points, lambda stored: latest_per_key(stored.union(points), BAR_KEY, POINT_KEY), label)
-        self.quarantine.append(batches.rejected(reduced).join(self.quarantine.read(), POINT_KEY, "left_anti"), label)
+        held = self.bars.read(self.bars.partitions_of(points)).select(*BAR_KEY, F.struct(*POINT_KEY).alias("held"))
+        newer = points.join(held, BAR_KEY, "left").where(F.coalesce(F.struct(*POINT_KEY) > F.col("held"), F.lit(True)))
+        newer = materialize(newer.select(*_CHART_BARS.names))
+        self.bars.update(newer, lambda stored: latest_per_key(stored.union(newer), BAR_KEY, POINT_KEY), label)
+        self.quarantine.append_missing(batches.rejected(reduced), POINT_KEY, label)

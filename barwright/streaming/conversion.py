@@ -1,31 +1,42 @@
 """Convert streamed closes to baht with the rate from the same stream, correcting them when it is revised."""
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import last_known
-from barwright.functions.times import day_of
+from barwright.functions.times import day_of, month_of
 from barwright.operators.feed import usable_rows
 from barwright.operators.registry import DAY
 from barwright.operators.report import DOLLAR_BAHT, RateSeries
 from barwright.scale.sequences import latest_per_key
 from barwright.schemas import DOUBLE, FEED_BAR_KEY, INSTRUMENT, LONG, TEXT, TIME, schema_of
+from barwright.sources.folders import Folder
 from barwright.sources.versioned import Layout, VersionedTable
 from barwright.streaming.sink import TableSink
 
 _CLOSES = schema_of(**dict.fromkeys(INSTRUMENT, TEXT), ts=TIME, seq=LONG, close=DOUBLE)
 _CONVERTED = schema_of(_CLOSES, rate=DOUBLE, close_thb=DOUBLE)
+_STARTED = "_started"
 
 
 class BahtConversion(TableSink):
     """Keeps `closes`: each bar's last delivery and its baht value, the rate's own bars among them.
 
-    A rate applies within its own day, so one write of the touched months settles bars and rates together.
+    A rate applies within its own day, so one write of the touched days settles bars and rates together. From the month
+    in which the stream first `started`, by default today, each day has a folder of its own. The years of history that
+    first polls bring are seldom revised and lie in folders by month.
     """
 
-    def __init__(self, series: DataFrame, folder: str, rates: RateSeries = DOLLAR_BAHT):
+    def __init__(self, series: DataFrame, folder: str, rates: RateSeries = DOLLAR_BAHT, started: date | None = None):
         super().__init__(series.sparkSession, folder)
-        self.closes = VersionedTable(self.spark, f"{folder}/closes", _CONVERTED, Layout.by_month("ts", FEED_BAR_KEY))
+        notes = Folder(self.spark, folder)
+        if not notes.holds(_STARTED):
+            notes.publish_text(_STARTED, f"{started or date.today():%Y-%m}-01", f"{_STARTED}-{uuid.uuid4().hex}")
+        period = F.when(day_of("ts") >= notes.read_text(_STARTED), day_of("ts")).otherwise(month_of("ts"))
+        self.closes = VersionedTable(self.spark, f"{folder}/closes", _CONVERTED, Layout("period", period, FEED_BAR_KEY))
         rate = series.where(rates.is_daily_rate()).select("symbol", "exchange").first()
         self._is_rate = (
             (F.col("symbol") == rate.symbol) & (F.col("exchange") == rate.exchange) if rate else F.lit(False)
@@ -36,8 +47,15 @@ class BahtConversion(TableSink):
         return latest_per_key(usable_rows(batch).select(*_CLOSES.names), FEED_BAR_KEY, ["seq"])
 
     def write(self, reduced: DataFrame, label: str) -> None:
-        """Merge the closes, and convert the months that they lie in again."""
-        self.closes.update(reduced, lambda stored: self._convert(stored.select(*_CLOSES.names).union(reduced)), label)
+        """Merge the closes, and convert the days that they lie in again."""
+        # One row per day: the calendar bounds what is broadcast.
+        days = F.broadcast(reduced.select(day_of("ts").alias("touched_day")).distinct())
+
+        def merge(stored: DataFrame) -> DataFrame:
+            touched, others = (stored.join(days, day_of("ts") == F.col("touched_day"), how) for how in ("semi", "anti"))
+            return others.unionByName(self._convert(touched.select(*_CLOSES.names).union(reduced)).drop("bar_day"))
+
+        self.closes.update(reduced, merge, label)
 
     def converted(self) -> DataFrame:
         """Every bar but the rate's own, with its day's rate and its close in baht."""

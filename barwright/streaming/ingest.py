@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import time_literal
 from barwright.operators import batches, changes, feed, outcomes
+from barwright.operators.outlines import months_around
 from barwright.operators.registry import FEED_ROUTE, plan_loads
 from barwright.operators.upsert import replace_rows, upsert_bars
 from barwright.plans.run_log import append_outcomes
-from barwright.scale.joins import join_series
 from barwright.scale.scratch import materialize
 from barwright.schemas import BAR_KEY, CHANGES, FEED_BAR_KEY, MEASURES
 from barwright.sources.store import Store
@@ -32,43 +32,39 @@ class FeedIngest(TableSink):
         self.clock = clock
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        """Typed rows, with a `reason` on those that are set aside."""
-        return feed.normalize(batch).select("seq", *FEED_BAR_KEY, *MEASURES, feed.row_fault().alias("reason"))
+        """Typed rows, with a `reason` and their `content` on those that are set aside."""
+        typed = feed.normalize(batch, keep_faulty=True)
+        return typed.select("seq", *FEED_BAR_KEY, *MEASURES, feed.row_fault().alias("reason"), "content")
 
     def write(self, reduced: DataFrame, label: str) -> None:
         """Write bars, rejects, log and registry, in that order."""
         store, now = self.store, self.clock()
+        if store.series.has_written(label):
+            return
         series = store.series.read()
         incoming = materialize(feed.last_deliveries(plan_loads(series), batches.accepted(reduced)))
         if not store.bars.has_written(label):
             self._write_bars(incoming, now, label)
 
-        store.set_aside(batches.rejected(reduced).select("seq", "ts", "reason").distinct(), FEED_ROUTE, now, label)
+        rejects = batches.rejected(reduced).select("seq", "ts", "reason", "content").distinct()
+        store.set_aside(rejects, FEED_ROUTE, now, label)
         loaded = incoming.groupBy("series_id").agg(F.count("*").alias("n_rows"))
         append_outcomes(store.run_log, outcomes.plain_successes(loaded), now, label)
         stamped = outcomes.stamp_series(series, loaded.withColumn("succeeded_at", time_literal(now)))
         store.series.replace(stamped, label=label)
 
     def _write_bars(self, incoming: DataFrame, now: datetime, label: str) -> None:
-        stored = self.store.bars.read().dropna(subset=BAR_KEY)
-        reach = materialize(_reach(stored, incoming))
-        history = join_series(stored, reach).where("since IS NULL OR ts >= since")
+        """Read only the months around the incoming bars. Outlines supply the close before each stretch of them."""
+        bars = self.store.bars
+        months = materialize(months_around(bars.outlines(), incoming))
+        read = months.where("is_read").select("series_id", "month")
+        stored = bars.read_months(read).withColumn("month", bars.layout.partition_text())
+        edges = months.where("NOT is_read").selectExpr("series_id", "last_ts AS ts", "last_close AS close", "is_read")
+        history = stored.join(read, read.columns, "left_semi").unionByName(edges, allowMissingColumns=True)
         all_keys = stored.select(*BAR_KEY).union(incoming.select(*BAR_KEY))
         altered = _altered_bars(history, incoming.withColumnRenamed("seq", "feed_seq"), now, all_keys)
-        altered = materialize(altered.where("since IS NULL OR ts > since"))
-        self.store.bars.update(altered, lambda rows: replace_rows(rows, altered, BAR_KEY), label)
-
-
-def _reach(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """For each stored series that gets bars, the time `since` which its changes may need refreshing.
-
-    That is its last bar before all incoming ones, which only supplies a previous close. It is null, for
-    the whole history, if there is none or the stream has never refreshed the series.
-    """
-    oldest = incoming.groupBy("series_id").agg(F.min("ts").alias("oldest_incoming"))
-    preceding = F.max(F.when(F.col("ts") < F.col("oldest_incoming"), F.col("ts")))
-    since = F.when(F.count("feed_seq") > 0, preceding)
-    return join_series(stored, oldest).groupBy("series_id").agg(since.alias("since"))
+        altered = materialize(altered.where("is_read IS NOT FALSE"))
+        bars.update(altered, lambda rows: replace_rows(rows, altered, BAR_KEY), label)
 
 
 def _altered_bars(history: DataFrame, incoming: DataFrame, now: datetime, measured_on: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Named queries that replay a table of a data folder through a streaming job and return its final state."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,8 @@ def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fx_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed close in baht, at its day's rate from the same stream."""
-    job = BahtConversion(read_table(spark, data_dir, "series"), scratch_folder(spark, "conversion"))
+    series, day_before = read_table(spark, data_dir, "series"), RUN_TIME - timedelta(days=1)
+    job = BahtConversion(series, scratch_folder(spark, "conversion"), started=day_before)
     job.catch_up(replay_table(spark, data_dir, "feed"))
     return job.converted()
 

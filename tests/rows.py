@@ -1,5 +1,7 @@
 """Build small tables in tests. A column that a row leaves out is null, unless the builder has a default."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -41,6 +43,18 @@ def land(folder: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(name, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
+@contextmanager
+def unreadable(folders: Sequence[str]) -> Iterator[None]:
+    """Fill the Parquet files of some folders with made-up rubbish for a while, so that opening one fails."""
+    contents = {file: file.read_bytes() for folder in folders for file in Path(folder).glob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns as tuples, sorted with nulls first."""
     found = [tuple(row.values()) for row in rows.select(*columns).toArrow().to_pylist()]
@@ -67,6 +81,16 @@ def a_delivery(seq: int, symbol: str, ts: datetime | None, close, **columns) ->
     return {"seq": seq, "landed_at": NOW + timedelta(seconds=seq), **named, "ts": ts, "close": text, **columns}
 
 
+def a_row(seq: int, series_id: int, ts: datetime | None, *bar_values: float | None) -> dict:
+    return {"seq": seq, "series_id": series_id, "ts": ts, "bar_values": bar_values}
+
+
+def log(*entries: tuple) -> list[dict]:
+    """Log rows with rising ids from 1, each given as reference, status and optionally time and message."""
+    names = ("series_ref", "status", "created_at", "message")
+    return [{"log_id": number, **dict(zip(names, entry))} for number, entry in enumerate(entries, start=1)]
+
+
 def a_point(capture_id: int, point_idx: int, ts: datetime, close: float, **columns) -> dict:
     return {
         "capture_id": capture_id,

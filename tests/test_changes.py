@@ -38,8 +38,8 @@ def test_stored_changes_stay_where_they_are_undefined_or_out_of_depth(spark, tmp
     def stored():
         return [change for _, change in values(store.read_bars(), "ts", "close_change")]
 
-    for _ in range(2):
-        assert refresh_changes(store, refresh_bars=3) == 1
+    for n_altered in (1, 0):
+        assert refresh_changes(store, refresh_bars=3) == n_altered
         assert stored() == [-7, -7, -7, -7, 4]
         assert len(store.bars.unused_folders()) == 1
     rebuild_all_changes(store)

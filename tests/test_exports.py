@@ -1,5 +1,6 @@
-"""CSV exports and the trip through a database."""
+"""CSV exports and imports, and the trip through a database."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -8,9 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barwright.plans import exports
+from barwright.plans.csv_import import import_csv
+from barwright.plans.database import DatabaseTables
 from barwright.sources.csv_export import read_export
 from barwright.sources.jdbc import Database
-from tests.rows import a_bar, a_point, a_series, day, history, table, values
+from barwright.sources.store import Store
+from tests.rows import NOW, a_bar, a_point, a_series, day, history, table, values
 
 HEADER = "DateTime,Open,High,Low,Close,Volume"
 
@@ -24,13 +28,17 @@ def lines_in(folder):
 def test_the_latest_capture_is_written_from_left_to_right(spark, tmp_path):
     points = [a_point(2, 1, day(4), 7.25), a_point(2, 0, day(5), 8), a_point(1, 0, day(1), 1)]
     captures = table(spark, "captures", [*points, a_point(3, 0, day(1), 1, interval_code="1w")])
-    export = exports.export_captures(captures, str(tmp_path), "goods/ore", "1d")
+    export = exports.export_captures(captures, str(tmp_path), "goods/ore", "Day")
     assert export.n_rows == 2
     assert lines_in(f"{export.folder}/file_name=goods_ore/interval_code=1d") == [
         "2024-01-05T00:00:00,1.0,2.0,0.5,8.0,",
         "2024-01-04T00:00:00,1.0,2.0,0.5,7.25,",
     ]
     assert exports.export_captures(captures, str(tmp_path), "no/such-chart").n_rows == 0
+    for weekly in ("Week", "1w"):
+        assert exports.export_captures(captures, str(tmp_path), interval_code=weekly).n_rows == 1
+    with pytest.raises(ValueError, match="no interval"):
+        exports.export_captures(captures, str(tmp_path), interval_code="Month")
 
 
 def test_bars_are_written_in_time_order_with_fractions_only_where_needed(spark, tmp_path):
@@ -53,12 +61,23 @@ def test_folder_names_keep_every_character(spark, tmp_path):
 
 def test_only_a_finished_export_replaces_the_earlier_one(spark, tmp_path):
     series, root = table(spark, "series", [a_series(1), a_series(2)]), str(tmp_path)
+    (tmp_path / "notes.txt").write_text("a user's own file")
     exports.export_bars(series, table(spark, "bars", history(1, [1.0])), root)
     second = table(spark, "bars", history(2, [2.0]))
     exports.export_bars(series, second, root)
     with pytest.raises(PySparkException):
         exports.export_bars(series, second.withColumn("close", F.raise_error("lost").cast("double")), root)
     assert values(read_export(spark, root), "file_name", "close") == [("S2", 2.0)]
+    assert [file.relative_to(root).parts[:2] for file in tmp_path.rglob("*.csv")] == [("current", "file_name=S2")]
+    assert (tmp_path / "notes.txt").read_text() == "a user's own file"
+
+
+def test_an_export_from_elsewhere_is_set_aside_and_not_removed(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    (tmp_path / "current" / "earlier.csv").write_text(HEADER)
+    exports.export_bars(table(spark, "series", [a_series(1)]), table(spark, "bars", history(1, [1.0])), str(tmp_path))
+    assert values(read_export(spark, str(tmp_path)), "close") == [(1.0,)]
+    assert [file.name for file in tmp_path.glob("_replaced-*/*")] == ["earlier.csv"]
 
 
 def test_values_survive_the_database_and_a_repeated_task_doubles_nothing(spark):
@@ -67,10 +86,30 @@ def test_values_survive_the_database_and_a_repeated_task_doubles_nothing(spark):
     closes = [5e-324, 1.7976931348623157e308, None]
     bars = table(spark, "bars", [a_bar(*bar) for bar in zip([1, 2**40, None], times, closes, strict=True)])
     database = Database.embedded(spark)
+    tables = DatabaseTables(database)
     for _ in range(2):
-        exports.copy_to_database(series, bars, database)
-    for sent, back in zip((series, bars), exports.read_from_database(spark, database), strict=True):
+        tables.append(series, bars)
+    for sent, back in zip((series, bars), (tables.read_series(spark), tables.read_bars(spark)), strict=True):
         assert (back.dtypes, values(back, "*")) == (sent.dtypes, values(sent, "*"))
 
-    by_series = database.read(spark, "bars", '"series_id"')
+    by_series = database.read(spark, "bars", "series_id")
     assert (by_series.rdd.getNumPartitions(), by_series.count()) == (database.connections, 6)
+
+
+def test_imported_charts_are_merged_once_and_contradictions_set_aside(spark, tmp_path):
+    closes = [(1, 1.0), (2, 2.0), (3, 4.0), (3, 4.0), (4, 5.0), (4, 6.0)]
+    points = [a_point(1, index, day(number), close) for index, (number, close) in enumerate(closes)]
+    root = str(tmp_path / "csv")
+    exports.export_captures(table(spark, "captures", [*points, a_point(2, 0, day(1), 9, symbol="other")]), root)
+    series = table(spark, "series", [a_series(1, symbol="goods/ore", source="TE", is_active=False)])
+    stored = [a_bar(1, day(number), 1.0, open=1.0, high=2.0, low=0.5) for number in (1, 2)]
+    store = Store(spark, str(tmp_path / "store")).import_tables(series, table(spark, "bars", stored))
+
+    actions = [row[1:] for row in values(import_csv(store, [root], NOW), "ts", "action", "n_rows")]
+    assert actions == [("unchanged", 1), ("updated", 1), ("inserted", 2), ("conflict", 2)]
+    assert values(store.read_bars(), "close", "close_change") == [(1, None), (2, 1), (4, 2)]
+    folders = store.bars.folders()
+    import_csv(store, [root], day(99))
+    assert store.bars.folders() == folders
+    rejects = [(reason, json.loads(text)["close"]) for reason, text in values(store.rejects.read(), "reason", "content")]
+    assert rejects == [("conflict", 5), ("conflict", 6), ("no_series", 9)]

@@ -1,5 +1,6 @@
 """Whole ingest runs: depths, faults, further sources, restarts. The unreadable texts are made up."""
 
+import json
 from itertools import islice
 from pathlib import Path
 
@@ -16,8 +17,22 @@ from barwright.plans.working_copy import RUN_TIME
 from barwright.schemas import MEASURES
 from barwright.sources.store import Store
 from barwright.sql_statements import statement
+from barwright.streaming.ingest import FeedIngest
 from tests.compare import assert_same_rows, connect
-from tests.rows import NOW, a_bar, a_delivery, a_point, a_series, day, history, table, values, write_tables
+from tests.rows import (
+    NOW,
+    a_bar,
+    a_delivery,
+    a_point,
+    a_series,
+    day,
+    history,
+    land,
+    table,
+    unreadable,
+    values,
+    write_tables,
+)
 
 SERIES = [a_series(1), a_series(2, retry_max=1), a_series(3, symbol="goods/ore", source="TE"), a_series(4, source="XX")]
 FEED = [a_delivery(number, "S1", day(number), number) for number in range(1, 16)]
@@ -57,6 +72,9 @@ def test_a_bad_series_or_point_does_not_stop_the_others(unbroken):
         (3, 1, 0, "not_drawn"),
         (3, 1, 11, "not_drawn"),
     ]
+    contents = values(unbroken.rejects.read(), "seq", "ts", "content")
+    point, _, readable, spoiled = (json.loads(content) for *_, content in contents)
+    assert (point["tooltip"], readable["close"], spoiled["close"]) == (POINTS[0]["tooltip"], 1, "n/a")
 
 
 def test_only_what_a_finished_run_replaced_is_listed_as_unused(unbroken):
@@ -121,6 +139,42 @@ def test_a_poll_rewrites_only_the_months_in_which_something_differs(spark, tmp_p
     ]
 
 
+def test_a_poll_opens_only_the_months_of_its_series_newest_bars_however_old(spark, tmp_path):
+    settled = {"close_change": 0.0, "close_change_pct": 0.0}
+    sparse = [a_bar(1, day(number), 5.0, **settled) for number in (-4000, -3000, -2000, -1000)]
+    dense = [a_bar(2, day(number), 5.0, **settled) for number in range(1, 60, 5)]
+    series = table(spark, "series", [a_series(1, last_success=day(1)), a_series(2)])
+    store = Store(spark, str(tmp_path)).import_tables(series, table(spark, "bars", sparse + dense))
+
+    sources = Sources(table(spark, "feed", [a_delivery(1, "S1", day(70), 8)]))
+    with unreadable(store.bars.folders([f"{day(-4000):%Y-%m}-01", "2024-01-01", "2024-02-01"])):
+        for n_writes in (1, 2, 3, 4):
+            list(islice(IngestRun(store, sources, NOW, Depths(refresh_bars=2)).steps(), n_writes))
+    assert values(store.read_bars().where("close_change != 0"), "series_id", "ts", "close_change") == [(1, day(70), 3)]
+
+
+def test_an_old_run_that_is_started_again_changes_nothing(spark, tmp_path):
+    store = Store(spark, str(tmp_path)).import_tables(table(spark, "series", SERIES[:1]))
+    runs = [IngestRun(store, Sources(table(spark, "feed", [a_delivery(n, "S1", NOW, n)])), day(n)) for n in (10, 20)]
+    for run in runs:
+        run.finish()
+    FeedIngest(store).apply(table(spark, "feed", [a_delivery(30, "S1", NOW, 30)]), "a batch")
+    versions = [stored.version() for stored in store.tables]
+    runs[0].finish()
+    assert [stored.version() for stored in store.tables] == versions
+    assert values(store.read_bars(), "close") == [(30,)]
+
+
+@pytest.mark.parametrize(("landed", "loaded"), [({"feed": FEED}, [(1,)]), ({"captures": POINTS}, [(3,)]), ({}, [])])
+def test_a_source_that_has_not_landed_does_not_stop_the_run(spark, tmp_path, landed, loaded):
+    for name, rows in landed.items():
+        land(tmp_path, name, rows)
+    store = run_ingest(spark, new_store(spark, tmp_path / "store").root, str(tmp_path), NOW)
+    assert values(store.series.read().dropna(subset="last_success"), "series_id") == loaded
+    with pytest.raises(FileNotFoundError):
+        run_ingest(spark, store.root, str(tmp_path / "mistyped"), NOW)
+
+
 def test_two_runs_equal_the_statement_of_one_run_applied_twice(spark, awkward_dir, tmp_path):
     original = connect(awkward_dir)
     state = {name: original.sql(f"FROM {name}").to_arrow_table() for name in ("series", "bars")}

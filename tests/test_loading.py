@@ -1,22 +1,20 @@
 """Merging loader rows and backfilled bars into a store, and laying bars out."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from barwright.audits.bars import quarantine_faulty_bars
 from barwright.plans import queries
-from barwright.plans.bars import backfill_gaps, load_rows
+from barwright.plans.bars import backfill_gaps, load_rows, refresh_changes
 from barwright.plans.staging import lay_out_by_month, separate_points
+from barwright.scale import scratch
 from barwright.schemas import BAR_KEY, POINT_KEY
 from barwright.sources.store import Store
 from barwright.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.rows import NOW, a_bar, a_delivery, a_series, day, table, values
-
-
-def a_row(seq, series_id, ts, *bar_values):
-    return {"seq": seq, "series_id": series_id, "ts": ts, "bar_values": bar_values}
+from tests.rows import NOW, a_bar, a_delivery, a_row, a_series, day, table, values
 
 
 def test_measures_come_from_the_last_row_and_new_changes_from_the_first(spark, tmp_path):
@@ -38,12 +36,23 @@ def test_measures_come_from_the_last_row_and_new_changes_from_the_first(spark, t
     ]
     assert values(once, "ts", "bar_id")[0] == (day(31), stored["bar_id"])
 
-    load_rows(store, table(spark, "loader_rows", rows), day(99))
     folders = store.bars.folders()
+    assert load_rows(store, table(spark, "loader_rows", rows), day(99)) == 0
     load_rows(store, table(spark, "loader_rows", []), day(99))
     assert store.bars.folders() == folders
     assert_same_rows(store.read_bars(), once)
     assert values(store.rejects.read(), "seq", "reason") == [(4, "no_ts"), (5, "batch_rejected"), (6, "bad_shape")]
+    assert json.loads(values(store.rejects.read(), "seq", "content")[2][1]) == {"bar_values": [1] * 6}
+
+
+def test_jobs_leave_no_intermediate_tables(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "store")).import_tables(table(spark, "series", [a_series(1)]))
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "scratch"))
+    load_rows(store, table(spark, "loader_rows", [a_row(n, 1, day(n), 1, 1, 1, n, 1) for n in (1, 2)]), NOW)
+    assert refresh_changes(store) == 1
+    assert not list((tmp_path / "scratch").iterdir())
+    backfill_gaps(store, table(spark, "feed", [a_delivery(1, "S1", day(3), 3)]), NOW)
+    assert [result.name for result in (tmp_path / "scratch").glob("*/*")] == ["affected.parquet"]
 
 
 def test_a_backfill_inserts_and_repairs_but_never_revises(spark, tmp_path):

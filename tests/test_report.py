@@ -1,12 +1,15 @@
 """The market report, as a view and as a stored table."""
 
+import re
+
 from barwright.operators.changes import rebuild_changes
 from barwright.operators.report import build_report, create_report_view
 from barwright.plans.bars import load_rows
-from barwright.plans.report_table import ReportTable
+from barwright.plans.report_table import ReportTable, store_report
+from barwright.session import with_settings
 from barwright.sources.store import Store
 from tests.compare import assert_same_rows
-from tests.rows import NOW, a_bar, a_series, day, table, values
+from tests.rows import NOW, a_bar, a_row, a_series, day, table, unreadable, values
 
 SERIES = [a_series(1), a_series(2), a_series(3), a_series(4, is_active=False), a_series(5, currency="EUR")]
 BARS = [
@@ -48,8 +51,30 @@ def test_a_refresh_rewrites_only_the_months_that_a_load_touched(spark, tmp_path)
     january = report.table.read(["2024-01-01"]).inputFiles()
     revised_rate = {"seq": 1, "series_id": 1, "ts": day(32.25), "bar_values": [36.0] * 5}
     first_bar = {"seq": 2, "series_id": 4, "ts": day(70), "bar_values": [2.0] * 5}
+    folders = []
     for _ in range(2):
-        report.refresh(load_rows(store, table(spark, "loader_rows", [revised_rate, first_bar]), NOW))
+        load_rows(store, table(spark, "loader_rows", [revised_rate, first_bar]), NOW)
+        report.refresh()
+        folders.append(store.bars.folders() + report.table.folders())
         assert_same_rows(report.table.read(), build_report(store.series.read(), store.read_bars()))
+    assert folders[0] == folders[1]
     assert report.table.read(["2024-01-01"]).inputFiles() == january
     assert values(report.table.read().where("ID > 3"), "ID", "Close_THB") == [(4, None), (5, 1800.0)]
+
+    store.series.append(table(spark, "series", [a_series(99), a_series(100)]))
+    report.refresh()
+    assert_same_rows(report.table.read(), build_report(store.series.read(), store.read_bars()))
+
+
+def test_the_view_reads_only_the_month_that_is_asked_for(spark, tmp_path, capsys):
+    store = Store(spark, str(tmp_path)).import_tables(table(spark, "series", SERIES), table(spark, "bars", BARS))
+    store.bars.append(table(spark, "bars", [a_bar(3, None, 1.0), a_bar(3, day(70), 1.0)]))
+    load_rows(store, table(spark, "loader_rows", [a_row(1, 1, day(32.25), *[36.0] * 5)]), NOW)
+    assert_same_rows(store_report(store), build_report(store.series.read(), store.read_bars()))
+
+    others = store.bars.folders(["none", "2024-01-01", "2024-03-01"])
+    with unreadable(others), with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        february = store_report(store).where("YM1 = '2024-02-01'")
+        assert values(february, "ID", "Close_THB") == [(1, None), (3, None), (3, 3960), (5, 1800)]
+        february.explain("formatted")
+    assert len(re.findall(r"PartitionFilters: \[.*2024-02-01", capsys.readouterr().out)) == 2

@@ -1,5 +1,6 @@
 """Streams resume after a stop, survive a crash between two writes, and correct what came late."""
 
+import json
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from barwright.streaming.ingest import FeedIngest
 from barwright.streaming.quotes import LatestQuotes
 from barwright.streaming.replay import replay_table, stream_table
 from tests.compare import assert_same_rows, expected
-from tests.rows import NOW, a_bar, a_delivery, a_series, day, land, table, values
+from tests.rows import NOW, a_bar, a_delivery, a_point, a_series, day, land, log, table, unreadable, values
 
 
 def crash_after_next_write(monkeypatch):
@@ -124,9 +125,53 @@ def test_the_store_ignores_outdated_deliveries_and_restores_undefined_changes(sp
     assert changes_after("first", *first) == [None, 1, None, -7]
     assert values(store.read_log(), "message") == [("Inserted 1 rows",), ("Inserted 1 rows",), ("Inserted 2 rows",)]
     assert values(store.rejects.read(), "seq", "reason") == [(4, "no_ts")]
+    assert json.loads(store.rejects.read().first().content).items() >= {"symbol": "S1", "close": "1"}.items()
     assert values(store.series.read(), "series_id", "last_success") == [(1, NOW), (2, None)]
 
 
+def test_a_batch_reads_only_the_months_of_its_bars_and_of_their_successors(spark, tmp_path):
+    bars = table(spark, "bars", [a_bar(1, day(number), 10.0) for number in (-900, -500, 15, 45, 75)])
+    store = Store(spark, str(tmp_path)).import_tables(table(spark, "series", [a_series(1)]), bars)
+    job = FeedIngest(store)
+    job.apply(table(spark, "feed", [a_delivery(1, "S1", day(76), 11)]), "first")
+    for seq, (ts, close, needed) in enumerate([(day(105), 15, []), (day(-200), 4, ["2024-01-01"])], start=2):
+        with unreadable(set(store.bars.folders()) - set(store.bars.folders(needed))):
+            job.apply(table(spark, "feed", [a_delivery(seq, "S1", ts, close)]), str(seq))
+    assert [change for _, change in values(store.read_bars(), "ts", "close_change")] == [None, 0, -6, 6, 0, 0, 1, 4]
+
+
+def test_a_rate_rewrites_only_its_own_day(spark, tmp_path):
+    series = table(spark, "series", [a_series(1)])
+    closes = [a_delivery(seq, "A", day(number), 2) for seq, number in enumerate((-40, -39, 5, 6))]
+    BahtConversion(series, str(tmp_path), started=day(1)).apply(table(spark, "feed", closes), "1")
+    job = BahtConversion(series, str(tmp_path))
+    untouched = job.closes.folders(["2023-11-01", "2024-01-05"])
+    with unreadable(untouched):
+        job.apply(table(spark, "feed", [a_delivery(5, "S1", day(6.5), 30)]), "2")
+    assert job.closes.folders(["2023-11-01", "2024-01-05"]) == untouched and len(untouched) == 2
+    job.apply(table(spark, "feed", [a_delivery(6, "S1", day(-39), 40)]), "3")
+    assert [baht for _, baht in values(job.converted(), "ts", "close_thb")] == [None, 80, None, 60]
+
+
+def test_repeated_and_outdated_points_rewrite_nothing(spark, tmp_path):
+    job = CaptureIngest(table(spark, "series", [a_series(1, symbol="goods/ore", source="TE")]), str(tmp_path))
+    points = [a_point(5, 0, day(1), 1), a_point(5, 1, day(40), 2), a_point(5, 2, day(41), 3, drawn=False)]
+    job.apply(table(spark, "captures", points), "1")
+    january = job.bars.folders(["2024-01-01"])
+    job.apply(table(spark, "captures", [*points, a_point(4, 9, day(1), 7), a_point(6, 0, day(40), 8)]), "2")
+    assert job.bars.folders(["2024-01-01"]) == january
+    assert (values(job.bars.read(), "close"), job.quarantine.read().count()) == ([(1,), (8,)], 1)
+
+
+def test_new_errors_extend_a_burst_over_midnight_without_reading_earlier_days(spark, tmp_path):
+    job = ErrorBursts(table(spark, "series", [a_series(1)]), str(tmp_path))
+    times = [day(1)] * 3 + [day(10) - timedelta(minutes=minutes) for minutes in (6, 2)]
+    job.apply(table(spark, "run_log", log(*(("1", "ERROR", time) for time in times))), "1")
+    with unreadable(job.slots.folders(["2024-01-01"]) + job.all_bursts.folders(["2024-01-01"])):
+        job.apply(table(spark, "run_log", log(("1", "ERROR", day(10) + timedelta(minutes=3)))), "2")
+    assert values(job.all_bursts.read(), "burst_start", "n_errors") == [(day(1), 3), (times[3], 3)]
+
+
 def test_only_changed_quotes_are_published(spark, tmp_path):
     job = LatestQuotes(spark, str(tmp_path))
     opening = [a_delivery(1, "A", day(5), 10), a_delivery(2, "A", day(6), 11), a_delivery(3, "B", day(6), 7)]

@@ -50,6 +50,14 @@ def test_a_labelled_write_happens_once_even_after_compaction(spark, bars):
     assert len(bars.folders()) == 3
 
 
+def test_labels_are_remembered_for_good_without_the_versions_growing(spark, bars):
+    labels = [f"query/{number}:é" for number in range(3)]
+    for label in labels:
+        bars.append(bars.read(partitions=[]), label)
+    assert all(map(bars.has_written, labels)) and not bars.has_written("query")
+    assert "query/0" not in max(Path(bars.path, "_versions").glob("*.json")).read_text()
+
+
 def test_the_newest_version_is_found_among_many(spark, tmp_path):
     for number in range(1, 10):
         VersionedTable(spark, str(tmp_path), BARS).append(table(spark, "bars", [a_bar(number, None, 1.0)]))
