@@ -1,14 +1,14 @@
 """Across all exchanges, the daily series that move most like each one, by the cosine of their returns.
 
-This is an inverted-file search. Spherical k-means sorts the series into cells, and each series is compared
-only with the members of its nearest cells. How many cells that takes depends on the data, so it is measured:
-a fixed number of series is searched in full, and the others probe as many cells as those needed. Cells are
-compared in tiles of a fixed size, and every similarity that is reported is exact.
+This is an inverted-file search. Spherical k-means sorts n series into about the square root of n cells, and each
+series is compared only with the members of its nearest cells. How many cells that takes depends on the data, so it
+is measured: a fixed number of series is searched in full, and the others probe as many cells as those needed.
+The centres are a table like the series, and both are compared in tiles of a fixed size, so neither need fit in
+one place. Every similarity that is reported is exact.
 """
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.analytics.vectors import best_peers, common_days, dense, placed, return_vectors, trading_days
+from barwright.analytics.vectors import best_peers, common_days, dense, placed, return_vectors
 from barwright.scale.hot_keys import task_count
+from barwright.scale.joins import lookup_join
 from barwright.scale.scratch import materialize
 from barwright.scale.workers import ship_with_tasks
 
@@ -28,33 +29,28 @@ _LOGGER = logging.getLogger(__name__)
 _VECTOR = ["series_id", "days", "returns"]
 _CANDIDATES = "series_id long, peer_id long, score double, cell long"
 
-# The most vectors that are made dense together for a comparison with the centres.
-_ROWS_AT_ONCE = 1024
-
 
 @dataclass(frozen=True)
 class SearchSettings:
     """How thorough the search is.
 
     It aims for a share `target` of peers that come within `slack` of a series' true last peer, as measured
-    on `audited` series. Up to `exact_up_to` series are searched in full. `max_cells` bounds the centres,
-    which every task needs.
+    on `audited` series.
     """
 
     target: float = 0.96
     slack: float = 0.02
     audited: int = 512
-    exact_up_to: int = 16_384
-    max_cells: int = 2048
     tile_size: int = 1024
-    training_steps: int = 4
+    training_steps: int = 2
 
 
 DEFAULT_SEARCH = SearchSettings()
 
 
 def _sample(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("series_id", F.lit(seed))).limit(count)
+    chosen = vectors.select("series_id").orderBy(F.xxhash64("series_id", F.lit(seed))).limit(count)
+    return materialize(vectors.join(chosen, "series_id", "left_semi"))
 
 
 def _possible_peers(vectors: DataFrame, peers: int) -> DataFrame:
@@ -63,44 +59,43 @@ def _possible_peers(vectors: DataFrame, peers: int) -> DataFrame:
     return vectors.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= peers + 1).drop("_copy")
 
 
-def _with_nearest_cells(vectors: DataFrame, days: np.ndarray, centres: np.ndarray, count: int) -> DataFrame:
-    """Add `cells`, the numbers of the `count` nearest centres, nearest first."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, part in batch.groupby(np.arange(len(batch)) // _ROWS_AT_ONCE):
-                used = common_days(part, part)
-                closeness = dense(part, used) @ shared.value[:, np.searchsorted(days, used)].T
-                yield part.assign(cells=list(np.argsort(-closeness, axis=1, kind="stable")[:, :count]))
-
-    return vectors.mapInPandas(rank, "series_id long, days array<int>, returns array<double>, cells array<long>")
+def _with_nearest_cells(vectors: DataFrame, centres: DataFrame, count: int, tile_size: int) -> DataFrame:
+    """Add `cells`, the ids of the `count` nearest centres, nearest first."""
+    in_one_cell = [side.withColumn("cells", F.array(F.lit(0).cast("long"))) for side in (vectors, centres)]
+    nearest = placed(_search(*in_one_cell, count, tile_size, skip_own=False), count)
+    cells = F.sort_array(F.collect_list(F.struct("place", "peer_id")))["peer_id"].alias("cells")
+    return materialize(vectors.join(nearest.groupBy("series_id").agg(cells), "series_id"))
+
+
+def _train_centres(vectors: DataFrame, n_cells: int, settings: SearchSettings) -> DataFrame:
+    """Unit vectors, each named by the series that it started from."""
+    centres = _sample(vectors, n_cells, seed=0)
+    for _ in range(settings.training_steps):
+        homes = _with_nearest_cells(vectors, centres, 1, settings.tile_size)
+        entries = homes.select(F.get("cells", 0).alias("series_id"), F.inline(F.arrays_zip("days", "returns")))
+        totals = entries.groupBy("series_id", "days").agg(F.sum("returns").alias("total"))
+        by_day = F.sort_array(F.collect_list(F.struct("days", "total")))
+        length = F.sqrt(F.sum(F.col("total") ** 2)).alias("length")
+        sums = totals.groupBy("series_id").agg(by_day["days"].alias("days"), by_day["total"].alias("returns"), length)
+        centres = materialize(_of_unit_length(sums))
+    return centres
 
 
-def _train_centres(vectors: DataFrame, days: np.ndarray, n_cells: int, steps: int) -> np.ndarray:
-    centres = dense(_sample(vectors, n_cells, seed=0).toArrow().to_pandas(), days)
-    for _ in range(steps):
-        homes = _with_nearest_cells(vectors, days, centres, 1)
-        entries = homes.select(F.get("cells", 0).alias("cell"), F.inline(F.arrays_zip("days", "returns")))
-        sums = entries.groupBy("cell", "days").agg(F.sum("returns").alias("total")).toArrow().to_pandas()
-        totals = np.zeros_like(centres)
-        totals[sums["cell"], np.searchsorted(days, sums["days"])] = sums["total"]
-        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
-        centres = np.divide(totals, lengths, out=centres.copy(), where=lengths > 0)
-    return centres
+def _of_unit_length(vectors: DataFrame) -> DataFrame:
+    unit = F.transform("returns", lambda value: F.coalesce(F.try_divide(value, "length"), value))
+    return vectors.withColumn("returns", unit).select(*_VECTOR)
 
 
-def _search(seekers: DataFrame, members: DataFrame, peers: int, tile_size: int) -> DataFrame:
+def _search(seekers: DataFrame, members: DataFrame, peers: int, tile_size: int, skip_own: bool = True) -> DataFrame:
     """Each seeker's best peers per tile, among the members whose first cell is one of its `cells`."""
     rows = members.select(*_VECTOR, F.get("cells", 0).alias("cell"), F.lit(False).alias("seeks")).union(
         seekers.select(*_VECTOR, F.explode("cells"), F.lit(True))
     )
     seeks = F.col("seeks")
-    # One row per cell: `max_cells` bounds what is broadcast.
     tile_counts = rows.groupBy("cell").agg(
         F.ceil(F.count_if(seeks) / tile_size).alias("n_seeking"), F.ceil(F.count_if(~seeks) / tile_size).alias("n_held")
     )
-    sized = rows.join(F.broadcast(tile_counts.where("n_seeking > 0 AND n_held > 0")), "cell")
+    sized = lookup_join(rows, tile_counts.where("n_seeking > 0 AND n_held > 0"), ["cell"], spread=["series_id"])
     own = F.pmod(F.xxhash64("series_id"), F.when(seeks, F.col("n_seeking")).otherwise(F.col("n_held")))
     others = F.sequence(F.lit(0), F.when(seeks, F.col("n_held")).otherwise(F.col("n_seeking")) - 1)
     tiled = sized.withColumn("other", F.explode(others)).withColumn(
@@ -109,17 +104,19 @@ def _search(seekers: DataFrame, members: DataFrame, peers: int, tile_size: int)
 
     def compare(tiles: pd.DataFrame) -> pd.DataFrame:
         left, right = tiles[tiles["seeks"]], tiles[~tiles["seeks"]].sort_values("series_id")
+        if left.empty or right.empty:
+            return pd.DataFrame()
         days = common_days(left, right)
         cosines = dense(left, days) @ dense(right, days).T
         # Rounding lets copies of one series tie exactly, wherever they stand in the matrix.
-        found = best_peers(cosines.round(13), left["series_id"], right["series_id"], peers)
+        found = best_peers(cosines.round(13), left["series_id"], right["series_id"], peers, skip_own)
         return found.assign(cell=tiles["cell"].iloc[0])
 
     spread = tiled.select(*rows.columns, "tiles").repartition(task_count(rows.sparkSession), "cell", "tiles")
     return spread.groupBy("cell", "tiles").applyInPandas(compare, _CANDIDATES)
 
 
-def _probes_needed(audited: DataFrame, members: DataFrame, n_cells: int, peers: int, settings: SearchSettings) -> int:
+def _probes_needed(audited: DataFrame, members: DataFrame, peers: int, settings: SearchSettings) -> int:
     """The number of cells to probe: enough for the audited series, and for any series to find its peers."""
     per_cell = materialize(placed(_search(audited, members, peers, settings.tile_size), peers, "cell"))
 
@@ -128,22 +125,8 @@ def _probes_needed(audited: DataFrame, members: DataFrame, n_cells: int, peers:
     soonest = placed(good.withColumn("score", -F.array_position("cells", F.col("cell"))), peers)
     for_quality = soonest.agg(F.ceil(F.percentile(-F.col("score"), settings.target))).first()[0]
 
-    sizes = dict(members.groupBy(F.get("cells", 0)).count().collect())
-    smallest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(n_cells)))
-    return max(for_quality or 1, int(np.searchsorted(smallest_first, peers + 1)) + 1)
-
-
-def _route_to_cells(
-    vectors: DataFrame, members: DataFrame, n_cells: int, peers: int, settings: SearchSettings
-) -> tuple[DataFrame, DataFrame]:
-    """All vectors with the `cells` that they probe, and the members with the one cell that holds them."""
-    days = trading_days(members)
-    centres = _train_centres(members, days, n_cells, settings.training_steps)
-    members = materialize(_with_nearest_cells(members, days, centres, 1))
-    audited = materialize(_with_nearest_cells(_sample(vectors, settings.audited, seed=1), days, centres, n_cells))
-    probes = _probes_needed(audited, members, n_cells, peers, settings)
-    _LOGGER.info("Probing %d of %d cells", probes, n_cells)
-    return materialize(_with_nearest_cells(vectors, days, centres, probes)), members
+    smallest = members.groupBy("cells").count().select("count").orderBy("count").take(peers + 1)
+    return max(for_quality or 1, int(np.searchsorted(np.cumsum(smallest), peers + 1)) + 1)
 
 
 def similar_series(
@@ -151,16 +134,17 @@ def similar_series(
 ) -> DataFrame:
     """The `peers` most similar others of each daily series with at least `min_days` returns, not all 0."""
     length = F.sqrt(F.sum(F.col("log_return") ** 2)).alias("length")
-    moving = return_vectors(series, bars, min_days, length).where("length > 0")
-    unit = F.transform("returns", lambda value: value / F.col("length"))
-    vectors = materialize(moving.withColumn("returns", unit).select(*_VECTOR))
-
+    vectors = materialize(_of_unit_length(return_vectors(series, bars, min_days, length).where("length > 0")))
     members = materialize(_possible_peers(vectors, peers))
-    n_members = members.count()
-    if n_members <= settings.exact_up_to:
-        seekers, members = (side.withColumn("cells", F.array(F.lit(0).cast("long"))) for side in (vectors, members))
-    else:
-        n_cells = min(math.ceil(n_members / settings.tile_size), settings.max_cells)
-        seekers, members = _route_to_cells(vectors, members, n_cells, peers, settings)
+
+    n_cells = math.ceil(math.sqrt(members.count()))
+    centres = _train_centres(members, n_cells, settings)
+    members = _with_nearest_cells(members, centres, 1, settings.tile_size)
+    centres = centres.join(members.select(F.get("cells", 0).alias("series_id")).distinct(), "series_id", "left_semi")
+    audited = _with_nearest_cells(_sample(vectors, settings.audited, seed=1), centres, n_cells, settings.tile_size)
+    probes = _probes_needed(audited, members, peers, settings)
+    _LOGGER.info("Probing %d of %d cells", probes, n_cells)
+
+    seekers = _with_nearest_cells(vectors, centres, probes, settings.tile_size)
     found = placed(_search(seekers, members, peers, settings.tile_size), peers)
     return found.select("series_id", "place", "peer_id", F.col("score").alias("similarity"))

@@ -52,13 +52,16 @@ def dense(batch: pd.DataFrame, days: np.ndarray, missing: float = 0.0) -> np.nda
     return matrix
 
 
-def best_peers(scores: np.ndarray, ids: pd.Series, peers: pd.Series, count: int, **extra: np.ndarray) -> pd.DataFrame:
+def best_peers(
+    scores: np.ndarray, ids: pd.Series, peers: pd.Series, count: int, skip_own: bool = True, **extra: np.ndarray
+) -> pd.DataFrame:
     """The `count` highest scores of each row, with the matching cells of the `extra` matrices.
 
-    Minus infinity is no score, and no series is its own peer. `peers` must ascend, so ties go to the lowest.
+    Minus infinity is no score, and with `skip_own` no series is its own peer. `peers` must ascend, so ties go
+    to the lowest.
     """
     ids, peers, rows = ids.to_numpy(), peers.to_numpy(), np.arange(len(ids))
-    left = np.where(ids[:, None] == peers, -np.inf, scores)
+    left = np.where(skip_own & (ids[:, None] == peers), -np.inf, scores)
     places = []
     for _ in range(count):
         best = rows, left.argmax(axis=1)
