@@ -5,6 +5,7 @@ is the quantiles of these scaled returns in each of a few *situations*, such as
 They are read off a histogram of exact counts, so the same bars always give the same forecasts.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -27,8 +28,9 @@ _JUMP = 20
 # Histogram bins per unit near zero; further out they widen in proportion.
 _BINS_PER_UNIT = 200
 
-# A situation seen less often than this takes the quantiles of all situations together.
-_MIN_CASES = 40
+# A situation's quantiles are drawn towards those of all situations, and these towards the normal curve's, as if by
+# this many more cases.
+_PRIOR_CASES = 20
 
 
 def _cases(bars: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def _cases(bars: DataFrame) -> DataFrame:
 
 
 def _learn_quantiles(training: DataFrame) -> dict[str | None, dict[str, float]]:
-    """The quantiles, in units, of each situation that is common enough; under `None`, those of all."""
+    """The quantiles, in units, of each situation with its `n` cases; under `None`, those of all."""
     binned = training.withColumn("bin", F.rint(F.asinh(F.col("actual") / F.col("unit")) * _BINS_PER_UNIT))
     histogram = binned.groupingSets([["situation", "bin"], ["bin"]], "situation", "bin").agg(F.count("*").alias("n"))
     within = Window.partitionBy("situation")
@@ -61,19 +63,26 @@ def _learn_quantiles(training: DataFrame) -> dict[str | None, dict[str, float]]:
         F.sinh(F.min(F.when(F.col("share") >= level, F.col("bin"))) / _BINS_PER_UNIT).alias(name)
         for name, (level, _) in _QUANTILES.items()
     ]
-    learned = shares.groupBy("situation").agg(F.sum("n").alias("n"), *quantiles).where(F.col("n") >= _MIN_CASES)
+    learned = shares.groupBy("situation").agg(F.sum("n").alias("n"), *quantiles)
     return {row.situation: row.asDict() for row in learned.collect()}
 
 
+def _drawn_towards(prior: float, observed: float, n_cases: float) -> float:
+    """A weighted mean on the scale of the histogram, on which one wild quantile of a few cases counts for little."""
+    return math.sinh((n_cases * math.asinh(observed) + _PRIOR_CASES * math.asinh(prior)) / (n_cases + _PRIOR_CASES))
+
+
 def forecast_returns(bars: DataFrame, train_before: datetime) -> DataFrame:
     """Train on the bars before `train_before`, and give each later one three quantiles beside its return."""
     cases, is_training = materialize(_cases(bars)), F.col("ts") < time_literal(train_before)
     learned = _learn_quantiles(cases.where(is_training))
-    pooled = learned.pop(None, {})
+    overall = learned.pop(None, None)
     forecasts = []
     for name, (_, untrained) in _QUANTILES.items():
-        in_units = F.lit(pooled.get(name, untrained))
+        pooled = _drawn_towards(untrained, overall[name], overall["n"]) if overall else untrained
+        in_units = F.lit(pooled)
         for situation, quantiles in learned.items():
-            in_units = F.when(F.col("situation") == situation, quantiles[name]).otherwise(in_units)
+            own = _drawn_towards(pooled, quantiles[name], quantiles["n"])
+            in_units = F.when(F.col("situation") == situation, own).otherwise(in_units)
         forecasts.append((in_units * F.col("unit")).alias(name))
     return cases.where(~is_training).select(*BAR_KEY, "actual", *forecasts)

@@ -1,7 +1,8 @@
 """Logistic regression that reads its training rows once.
 
-Features are rounded to a grid, and the rows counted per grid cell and label. That table's size is set by the
-grid and not by the data, and its counts are exact, so the fit iterates on few rows and is repeatable.
+For the fit, features are rounded to steps of 0.2 and the rows counted per grid cell and label. The features are
+signs and log odds, whose range grows only with the logarithm of the data, so that table stays small. Its counts are
+exact, so the fit is repeatable. Predictions use the features as they are.
 """
 
 from collections.abc import Mapping
@@ -14,15 +15,13 @@ from pyspark.sql import functions as F
 from barwright.scale.scratch import materialize
 
 _GRID_STEP = 0.2
-_GRID_LIMIT = 4.0
 
 # The weight of the prior that all coefficients are 0, in training rows.
 _PRIOR_ROWS = 1.0
 
 
 def _on_grid(value: Column) -> Column:
-    clamped = F.greatest(F.least(value.cast("double"), F.lit(_GRID_LIMIT)), F.lit(-_GRID_LIMIT))
-    return F.rint(clamped / _GRID_STEP) * _GRID_STEP
+    return F.rint(value.cast("double") / _GRID_STEP) * _GRID_STEP
 
 
 def log_odds(hits: Column, trials: Column, prior_share: Column | float, prior_trials: float) -> Column:
@@ -41,6 +40,6 @@ def fit_probability(training: DataFrame, label: str, features: Mapping[str, Colu
 
     learner = LogisticRegression(weightCol="n_rows", regParam=_PRIOR_ROWS / n_rows, standardization=False, tol=1e-5)
     model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-    terms = [float(weight) * value for weight, value in zip(model.coefficients, gridded, strict=True)]
-    score = sum(terms, model.intercept)
+    weighted = zip(model.coefficients, features.values(), strict=True)
+    score = sum((float(weight) * value.cast("double") for weight, value in weighted), model.intercept)
     return 1 / (1 + F.exp(-score))

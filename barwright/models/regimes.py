@@ -70,9 +70,14 @@ def label_regimes(bars: DataFrame, reach: int = 10, min_ratio: float = 1.6) -> D
     """Every bar that has both keys, with its local volatility, its series' boundary and its `regime`.
 
     A series has a boundary if its turbulent bars are on average `min_ratio` times as volatile as its calm
-    ones. Labels describe the past: they use the `reach` later bars too.
+    ones. Labels describe the past: they use the `reach` later bars too. A bar with too few returns around it
+    to have a volatility keeps the regime of the last bar that had one, or else takes that of the next. A series
+    in which no bar has one is calm.
     """
     volatilities = materialize(_local_volatility(bars, reach))
-    bounded = join_series(volatilities, materialize(_boundaries(volatilities, reach, min_ratio)), "left")
-    regime = F.when(F.col("volatility") >= F.col("boundary"), TURBULENT).otherwise(CALM)
+    known = F.when(F.col("volatility").isNotNull(), F.struct("ts", "volatility"))
+    nearest = {"last": Running("max", known), "next": Running("min", known, reverse=True)}
+    carried = series_histories(volatilities).running(**nearest).rows
+    bounded = join_series(carried, materialize(_boundaries(volatilities, reach, min_ratio)), "left")
+    regime = F.when(F.coalesce("last", "next")["volatility"] >= F.col("boundary"), TURBULENT).otherwise(CALM)
     return bounded.select(*BAR_KEY, "volatility", "boundary", regime.alias("regime"))

@@ -152,3 +152,17 @@ def test_regimes_find_planted_turbulence_and_nothing_else(spark, either_plan):
     assert (turbulent.get_group(1) == planted).mean() > 0.93
     assert turbulent.get_group(1).iloc[[180, 181]].all()
     assert turbulent.any().to_dict() == {1: True, 2: False, 3: False, 4: False}
+
+
+def test_regimes_hold_for_many_series_and_carry_over_stretches_without_prices(spark):
+    rng, bars, planted = np.random.default_rng(1), [], []
+    for series_id in range(12):
+        turbulent = np.repeat(np.arange(series_id, series_id + 4) % 2 == 0, rng.integers(80, 160, 4))
+        closes = list(walk(rng.normal(0, np.where(turbulent, 3, 1) * 10 ** rng.uniform(-4, -2))))
+        closes[25:55] = [None] * 30
+        bars += history(series_id, closes)
+        planted += list(turbulent)
+    found = label_regimes(table(spark, "bars", bars)).toPandas().sort_values(BAR_KEY)
+    is_right = (found["regime"] == "turbulent") == planted
+    assert is_right.groupby(found["series_id"]).mean().min() > 0.85
+    assert is_right[found["volatility"].isna()].mean() > 0.9
