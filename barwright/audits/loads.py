@@ -29,10 +29,13 @@ def health_rollup(series: DataFrame, run_log: DataFrame) -> DataFrame:
     per_series = entries.groupBy(day_of("created_at").alias("log_day"), "series_ref").agg(*outcomes.status_counts())
     routes = series.select(outcomes.series_ref(), route().alias("route"))
     routed = per_series.join(routes, "series_ref", "left").fillna({"route": "unregistered"})
-    totals = routed.cube("log_day", "route").agg(
-        *[F.sum(name).alias(name) for name in ("n_success", "n_error", "n_failed")],
+    counts = [
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_success", "n_error", "n_failed")],
         F.count_distinct("series_ref").alias("n_series"),
-    )
+    ]
+    # A cube has no grand total if it has no rows, so that one is taken apart.
+    subtotals = routed.groupingSets([["log_day", "route"], ["log_day"], ["route"]], "log_day", "route").agg(*counts)
+    totals = subtotals.unionByName(routed.agg(*counts), allowMissingColumns=True)
     labels = {name: F.coalesce(F.col(name).cast("string"), F.lit("all")) for name in ("log_day", "route")}
     success_rate = F.try_divide("n_success", F.col("n_success") + F.col("n_failed"))
     return totals.withColumns({**labels, "success_rate": success_rate})

@@ -10,4 +10,3 @@ SELECT coalesce(on_day, 'all') AS log_day, coalesce(on_route, 'all') AS route,
        n_success / nullif(n_success + n_failed, 0) AS success_rate
 FROM entries
 GROUP BY CUBE (on_day, on_route)
-HAVING count(*) > 0
