@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.analytics import baht, clipping, correlations, daily, factor, market, returns, similarity, trend, windows
+from barwright.analytics.backtest import breakout_trades
+from barwright.analytics.risk import basket_losses, value_at_risk
+from barwright.analytics.splicing import splice_histories
+from barwright.audits.duplicates import duplicate_groups
 from barwright.operators.changes import bars_of
-from barwright.sources.tables import read_table, read_tables
+from barwright.scale.scratch import scratch_folder
+from barwright.sources.tables import read_table, read_tables, write_table
 
 
 def report_asof_fx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +96,19 @@ def similar_series_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily series' part in the one common movement that explains most of all returns."""
     return factor.market_factor(*read_tables(spark, data_dir, "series", "bars"))
+
+
+def continuous_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history per instrument, spliced from the series that duplicate each other, as a table of its own."""
+    bars = read_table(spark, data_dir, "bars")
+    return write_table(splice_histories(bars, duplicate_groups(bars)), scratch_folder(spark, "spliced"), "history")
+
+
+def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' trades under a rule that buys at a 20-bar high and sells 5 percent below the peak."""
+    return breakout_trades(read_table(spark, data_dir, "bars"))
+
+
+def baht_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 95 percent value at risk in baht of every exchange's basket, and whether the loss went beyond it."""
+    return value_at_risk(basket_losses(*read_tables(spark, data_dir, "series", "bars")))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from barwright.analytics import queries
+from barwright.analytics.backtest import breakout_trades
 from barwright.analytics.correlations import correlated_peers
 from barwright.analytics.similarity import SearchSettings, similar_series
 from barwright.audits.duplicates import duplicate_groups
@@ -110,8 +111,12 @@ def test_correlations_do_not_depend_on_the_tiling(spark, sectors_dir, split):
 
 @pytest.mark.parametrize(
     ("settings", "slack", "share"),
-    [(SearchSettings(tile_size=32), 1e-9, 1.0), (SearchSettings(exact_up_to=0, tile_size=10, audited=60), 0.02, 0.9)],
-    ids=["in full", "by cells"],
+    [
+        (SearchSettings(target=1.0, slack=0.0, tile_size=32), 1e-9, 1.0),
+        (SearchSettings(tile_size=10, audited=60), 0.02, 0.9),
+        (SearchSettings(), 0.02, 0.9),
+    ],
+    ids=["thorough", "in small tiles", "by default"],
 )
 def test_similar_series_against_all_cosines(spark, sectors_dir, settings, slack, share):
     returns = return_matrix(sectors_dir).fillna(0)
@@ -175,3 +180,30 @@ def test_a_bar_can_be_read_as_it_was_known(spark):
     versions = revision_history(feed)
     assert values(versions, "version_no", "close", "n_deliveries") == [(1, 1.5, 2), (2, 2.0, 1), (3, 1.5, 1)]
     assert values(as_known_at(versions, NOW + timedelta(seconds=2)), "close") == [(2.0,)]
+
+
+def plain_trades(closes, lookback, stop):
+    """The positions of each trade's entry and exit, bar by bar."""
+    trades, order = [], None
+    for at, close in enumerate(closes):
+        if order == "buy":
+            trades.append([at, None])
+        elif order == "sell":
+            trades[-1][1] = at
+        if trades and trades[-1][1] is None:
+            order = "sell" if close < stop * max(closes[trades[-1][0] : at + 1]) else None
+        else:
+            order = "buy" if at >= lookback and close > max(closes[at - lookback : at]) else None
+    return trades
+
+
+@pytest.mark.parametrize(("lookback", "stop"), [(20, 0.95), (2, 0.99), (2, 0.8)])
+def test_trades_carry_across_the_blocks_of_a_hot_series(spark, split, lookback, stop):
+    rng = np.random.default_rng(lookback)
+    histories = {n_bars: np.exp(np.cumsum(rng.normal(0, 0.02, n_bars))).round(2).tolist() for n_bars in (900, 400, 30)}
+    bars = table(spark, "bars", [bar for series_id, closes in histories.items() for bar in history(series_id, closes)])
+    assert values(breakout_trades(bars, lookback, stop), "series_id", "trade_no", "entry_ts", "exit_ts") == sorted(
+        (series_id, number, day(entry + 1), sold and day(sold + 1))
+        for series_id, closes in histories.items()
+        for number, (entry, sold) in enumerate(plain_trades(closes, lookback, stop), start=1)
+    )
