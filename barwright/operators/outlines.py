@@ -11,7 +11,19 @@ from pyspark.sql import functions as F
 from barwright.functions.prices import close_changes
 from barwright.functions.times import month_of
 from barwright.operators.registry import INITIAL
-from barwright.schemas import BAR_KEY, CHANGES
+from barwright.schemas import BAR_KEY, CHANGES, DOUBLE, INT, LONG, TEXT, TIME, schema_of
+
+# `stale_recency` counts from the month's newest bar, which is 1. The changes are those stored on its first bar.
+OUTLINES = schema_of(
+    series_id=LONG,
+    month=TEXT,
+    n_bars=LONG,
+    stale_recency=INT,
+    first_close=DOUBLE,
+    **dict.fromkeys(CHANGES, DOUBLE),
+    last_ts=TIME,
+    last_close=DOUBLE,
+)
 
 
 def _by_month() -> WindowSpec:

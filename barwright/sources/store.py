@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.times import time_literal
-from barwright.operators.outlines import outline_months
-from barwright.scale.scratch import materialize, scratch_scope
+from barwright.operators.outlines import OUTLINES, outline_months
 from barwright.schemas import (
     BAR_KEY,
     BARS,
@@ -55,9 +54,9 @@ class BarTable(VersionedTable):
         if not writes or not all(root.holds(f"{write}/{_OUTLINES}") for write in writes):
             # A store from before outlines were kept has to be scanned until it is compacted.
             return outline_months(self.read())
-        reader = self.spark.read.schema(schema_of(outline_months(self.read([])).schema, folder=TEXT))
-        stored = reader.parquet(*[f"{self.path}/{write}/{_OUTLINES}" for write in writes])
-        return stored.where(F.col("folder").isin(folders)).drop("folder")
+        paths = [f"{self.path}/{write}/{_OUTLINES}" for write in writes]
+        stored = self.spark.read.schema(schema_of(OUTLINES, folder=TEXT)).parquet(*paths)
+        return stored.where(f"folder IN ({', '.join(map(repr, folders))})").drop("folder")
 
     def read_months(self, months: DataFrame) -> DataFrame:
         """The bars of every `month` that rows derived from the outlines name."""
@@ -68,11 +67,10 @@ class BarTable(VersionedTable):
         self.update(rows, lambda stored: stored.union(self._conformed(rows)), label)
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        with scratch_scope():
-            # The rows are read three times: to place the ranges of the files, to write them, and for the outlines.
-            rows = materialize(rows)
-            written = super()._write(rows, folder)
-            outlines = outline_months(rows).withColumn("folder", F.concat(F.lit(f"{folder}/month="), "month"))
+        written = super()._write(rows, folder)
+        if written:
+            bars = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{month}" for month in written.values()])
+            outlines = outline_months(bars).withColumn("folder", F.concat(F.lit(f"{folder}/month="), "month"))
             outlines.write.parquet(f"{self.path}/{folder}/{_OUTLINES}")
         return written
 

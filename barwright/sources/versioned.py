@@ -101,7 +101,7 @@ class VersionedTable:
         """The current rows with the name of their partition, so that a filter on it skips the other folders."""
         folders, name = self.folders(), self.layout.name
         if not folders:
-            return self.read().withColumn(name, self.layout.partition_text())
+            return self.read().withColumn(name, F.lit(None).cast(TEXT))
         reader = self.spark.read.schema(schema_of(self.schema, **{name: TEXT}))
         # The partitions lie in the folders of different writes.
         return reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True).parquet(*folders)
