@@ -189,4 +189,4 @@ def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def refreshed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market report, with every series' changes rebuilt over its whole history."""
     series, bars = read_tables(spark, data_dir, "series", "bars")
-    return report.build_report(series, changes.rebuild_changes(bars))
+    return report.build_report(series, changes.rebuild_changes(bars), raw_bars=bars)

@@ -63,20 +63,17 @@ def described(series: DataFrame) -> DataFrame:
     return series.select("series_id", "name", *INSTRUMENT, "currency", "unit")
 
 
-def _matched_and_unmatched(series: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two parts of a left join of the registry to the bars.
+def _without_bars(series: DataFrame, bars: DataFrame) -> DataFrame:
+    return described(series).join(bars.select("series_id").distinct(), "series_id", "left_anti")
+
+
+def series_with_bars(series: DataFrame, bars: DataFrame) -> DataFrame:
+    """The left join of the registry to the bars: a series without bars keeps one row of nulls.
 
     Spark can't broadcast the preserved side of an outer join and would shuffle all bars by series. So
     this is an inner join, plus the series that are missing from the distinct ids of the bars.
     """
-    shown = described(series)
-    return join_series(bars, shown), shown.join(bars.select("series_id").distinct(), "series_id", "left_anti")
-
-
-def series_with_bars(series: DataFrame, bars: DataFrame) -> DataFrame:
-    """The left join of the registry to the bars: a series without bars keeps one row of nulls."""
-    with_bars, without_bars = _matched_and_unmatched(series, bars)
-    return with_bars.unionByName(without_bars, allowMissingColumns=True)
+    return join_series(bars, described(series)).unionByName(_without_bars(series, bars), allowMissingColumns=True)
 
 
 def with_calendar_keys(bars: DataFrame) -> DataFrame:
@@ -107,12 +104,20 @@ def with_baht_prices(rows: DataFrame) -> DataFrame:
 
 
 def build_report(
-    series: DataFrame, bars: DataFrame, rates: RateSeries = DOLLAR_BAHT, n_rate_bars: int | None = None
+    series: DataFrame,
+    bars: DataFrame,
+    rates: RateSeries = DOLLAR_BAHT,
+    *,
+    raw_bars: DataFrame | None = None,
+    n_rate_bars: int | None = None,
 ) -> DataFrame:
-    """The report under its headings, in no particular order."""
-    with_bars, without_bars = _matched_and_unmatched(series, bars)
-    converted = with_baht_prices(with_same_day_rate(with_calendar_keys(with_bars), bars, rates, n_rate_bars))
-    rows = converted.unionByName(without_bars, allowMissingColumns=True)
+    """The report under its headings, in no particular order.
+
+    If `bars` are costly to compute, `raw_bars` with the same keys and closes serve to look up series and rates.
+    """
+    looked_up = bars if raw_bars is None else raw_bars
+    rated = with_same_day_rate(with_calendar_keys(join_series(bars, described(series))), looked_up, rates, n_rate_bars)
+    rows = with_baht_prices(rated).unionByName(_without_bars(series, looked_up), allowMissingColumns=True)
     return rows.select(*[F.col(name).alias(heading) for name, heading in HEADINGS.items()])
 
 

@@ -14,7 +14,7 @@ from barwright.sources.versioned import NO_PARTITION, Layout, VersionedTable
 def store_report(store: Store, rates: RateSeries = DOLLAR_BAHT) -> DataFrame:
     """The report over the current bars. With a filter on `YM1`, neither bars nor rates of other months are read."""
     n_rate_bars = store.bars.outlines().where(rates.is_daily_rate()).agg(F.sum("n_bars")).first()[0] or 0
-    return build_report(store.series.read(), store.read_bars_by_month(), rates, n_rate_bars)
+    return build_report(store.series.read(), store.read_bars_by_month(), rates, n_rate_bars=n_rate_bars)
 
 
 class ReportTable:

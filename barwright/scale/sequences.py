@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import epoch_micros
 from barwright.scale.hot_keys import HotKeys, find_hot_keys
+from barwright.scale.scratch import materialize
 from barwright.schemas import TIME
 
 BLOCK = "_block"
@@ -136,7 +137,11 @@ class Sequences:
             ahead = {new: F.lead(old).over(window) for new, old in following.items()}
             return {"run_no": starts_run.cast("long"), **ahead}
 
-        return self.neighbours(edges, before=1, after=1).running(run_no=Running("sum", F.col("run_no")))
+        marked = self.neighbours(edges, before=1, after=1)
+        if self.hot:
+            # The running sum reads its input twice, and each reading would gather the blocks' neighbours again.
+            marked = replace(marked, blocked=materialize(marked.blocked))
+        return marked.running(run_no=Running("sum", F.col("run_no")))
 
     def _sorted(self, reverse: bool) -> list[Column]:
         return [F.desc(name) if reverse else F.asc(name) for name in self.order]
