@@ -111,5 +111,5 @@ def test_imported_charts_are_merged_once_and_contradictions_set_aside(spark, tmp
     folders = store.bars.folders()
     import_csv(store, [root], day(99))
     assert store.bars.folders() == folders
-    rejects = [(reason, json.loads(text)["close"]) for reason, text in values(store.rejects.read(), "reason", "content")]
+    rejects = [(why, json.loads(text)["close"]) for why, text in values(store.rejects.read(), "reason", "content")]
     assert rejects == [("conflict", 5), ("conflict", 6), ("no_series", 9)]
