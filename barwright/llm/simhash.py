@@ -115,9 +115,11 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, *, bucket_varia
     A task spells out at most `bucket_variants` variants at a time. `prints` is read several times.
     """
     nodes = materialize(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
-    n_variants = nodes.count() * _ball_size(_BITS, math.ceil(max_distance / 2))
-    bucket_bits = math.ceil(math.log2(max(2, _HEADROOM * n_variants / bucket_variants)))
-    links = _links(nodes.select("node", F.col("node").alias("stem")), 0, bucket_bits, max_distance, bucket_variants)
+    n_nodes, radius = nodes.count(), math.ceil(max_distance / 2)
+    bucket_bits = math.ceil(math.log2(max(2, _HEADROOM * n_nodes * _ball_size(_BITS, radius) / bucket_variants)))
+    # Fingerprints are tiny to read, so their tasks are sized by the rows that they emit.
+    emitting = nodes.select("node").repartition(1 + n_nodes * _ball_size(bucket_bits, radius) // bucket_variants)
+    links = _links(emitting.withColumn("stem", F.col("node")), 0, bucket_bits, max_distance, bucket_variants)
     named = materialize(with_component_ids(nodes, links).select(F.col("node").alias("fingerprint"), "component_id"))
     return lookup_join(prints, named, ["fingerprint"], spread=["doc_id"]).select(*prints.columns, "component_id")
 
