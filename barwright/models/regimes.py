@@ -41,6 +41,7 @@ def _local_volatility(bars: DataFrame, reach: int) -> DataFrame:
     return rows.withColumn("sizes", F.reverse(F.sort_array("sizes"))).select(
         *BAR_KEY,
         F.when(n_returns > _TRIMMED, total / (n_returns - _TRIMMED)).alias("volatility"),
+        n_returns.alias("n_returns"),
         is_telling.alias("is_telling"),
     )
 
@@ -70,14 +71,16 @@ def label_regimes(bars: DataFrame, reach: int = 10, min_ratio: float = 1.6) -> D
     """Every bar that has both keys, with its local volatility, its series' boundary and its `regime`.
 
     A series has a boundary if its turbulent bars are on average `min_ratio` times as volatile as its calm
-    ones. Labels describe the past: they use the `reach` later bars too. A bar with too few returns around it
-    to have a volatility keeps the regime of the last bar that had one, or else takes that of the next. A series
-    in which no bar has one is calm.
+    ones. Labels describe the past: they use the `reach` later bars too. A bar with fewer than `reach` returns
+    around it, whose volatility is unreliable or null, is judged by the mean of the nearest bars on either side
+    whose surroundings are almost complete. Without any, it goes by its own volatility, and is calm if that is null.
     """
     volatilities = materialize(_local_volatility(bars, reach))
-    known = F.when(F.col("volatility").isNotNull(), F.struct("ts", "volatility"))
+    known = F.when(F.col("n_returns") >= 2 * reach - _TRIMMED, F.struct("ts", "volatility"))
     nearest = {"last": Running("max", known), "next": Running("min", known, reverse=True)}
     carried = series_histories(volatilities).running(**nearest).rows
     bounded = join_series(carried, materialize(_boundaries(volatilities, reach, min_ratio)), "left")
-    regime = F.when(F.coalesce("last", "next")["volatility"] >= F.col("boundary"), TURBULENT).otherwise(CALM)
+    bridged = (F.coalesce("last", "next")["volatility"] + F.coalesce("next", "last")["volatility"]) / 2
+    level = F.coalesce(F.when(F.col("n_returns") < reach, bridged), "volatility")
+    regime = F.when(level >= F.col("boundary"), TURBULENT).otherwise(CALM)
     return bounded.select(*BAR_KEY, "volatility", "boundary", regime.alias("regime"))
