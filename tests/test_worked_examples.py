@@ -322,6 +322,12 @@ example(
     series=[a_series(1), a_series(2, interval_code="day")],
     bars=bars_at(1, {1: None, 2: 5.0, 2.5: 0.0, 3: None, 5: -1.0, 6: None}) + history(2, [1.0]),
 )
+example(
+    "quote_board",
+    [(1, "Series 1", "S1", day(400), 6, 50, None, 200), (2, "Series 2", "S2", *[None] * 5)],
+    series=[a_series(1), a_series(2), a_series(3, is_active=False)],
+    bars=bars_at(1, {1: 2.0, 35.5: 9.0, 370: 0.0, 393: 4.0, 393.5: 5.0, 400: 6.0, 401: None}) + history(2, [None]),
+)
 example(
     "top_movers",
     [
