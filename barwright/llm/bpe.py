@@ -2,7 +2,7 @@
 
 The symbols of a word form a doubly linked list, and a priority queue holds the merges that apply between neighbours,
 by rank. A merge leaves entries for its old neighbours in the queue, which are skipped when they come up. A word of n
-bytes thus takes n log n steps, and a task merges each distinct word once.
+bytes thus takes n log n steps, and a worker merges each distinct word once.
 See Sennrich, Haddow and Birch, "Neural machine translation of rare words with subword units", ACL 2016.
 
 Both kinds of byte-level vocabulary are supported: those that mark word ends and drop white space, and those that keep
@@ -11,9 +11,11 @@ a space at the start of a word. Nothing is shuffled.
 
 import json
 import re
+import string
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,35 +34,39 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)), start=0x100))
 _FIRST_COMBINING_MARK = chr(0x300)
 
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_BYTES = 48
+_MEMO_ENTRIES = 650_000
+_MEMO_KEY_BYTES = 32
 _BATCH_SIZE = 1 << 20
 
 
-def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply `merges`, which map a pair of ids to its rank and merged id: lowest rank first, then leftmost."""
-    queue = [(*merges[pair], at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged_ids: Sequence[int]) -> list[int]:
+    """Merge the pairs of ids that have a rank into `merged_ids[rank]`: lowest rank first, then leftmost."""
+    rank_of = ranks.get
+    queue = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
     heapify(queue)
     # One sentinel closes the list at both ends, since index -1 also reaches it.
     symbols = [*symbols, None]
     before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
     while queue:
-        rank, merged, at = heappop(queue)
+        rank, at = heappop(queue)
         absorbed = after[at]
-        if merges.get((symbols[at], symbols[absorbed])) != (rank, merged):
+        if rank_of((symbols[at], symbols[absorbed])) != rank:
             continue
-        left, right = before[at], after[absorbed]
+        left, right, merged = before[at], after[absorbed], merged_ids[rank]
         symbols[at], symbols[absorbed] = merged, None
         after[at], before[right] = right, at
-        if merge := merges.get((symbols[left], merged)):
-            heappush(queue, (*merge, left))
-        if merge := merges.get((merged, symbols[right])):
-            heappush(queue, (*merge, at))
+        if (rank := rank_of((symbols[left], merged))) is not None:
+            heappush(queue, (rank, left))
+        if (rank := rank_of((merged, symbols[right]))) is not None:
+            heappush(queue, (rank, at))
     return [symbol for symbol in symbols if symbol is not None]
 
 
 class _Memo(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
+    """The results of a function for short arguments, in about 100 MB at most.
+
+    When it is full the newest quarter makes room, since frequent arguments tend to have come early.
+    """
 
     def __init__(self, function: Callable[[bytes], bytes]):
         self.function = function
@@ -68,7 +74,8 @@ class _Memo(dict):
     def __missing__(self, key: bytes) -> bytes:
         result = self.function(key)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
+            for _ in range(_MEMO_ENTRIES // 4):
+                self.popitem()
         if len(key) <= _MEMO_KEY_BYTES:
             self[key] = result
         return result
@@ -98,14 +105,15 @@ def _check_supported(spec: dict) -> None:
 
 
 class Vocabulary:
-    """A tokenizer file, ready to encode and decode inside one task."""
+    """A tokenizer file, ready to encode and decode in a Python worker."""
 
     def __init__(self, file_content: str):
         spec = json.loads(file_content)
         model, added = spec["model"], {token["content"]: token["id"] for token in spec["added_tokens"]}
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self._merged_ids = [ids[a + b] for a, b in pairs]
         letters = sorted(map(chr, [*_PRINTABLE, *_UNPRINTABLE]), key=_raw)
         self._inner_ids, self._final_ids = [ids[c] for c in letters], [ids[c + suffix] for c in letters]
 
@@ -118,6 +126,7 @@ class Vocabulary:
 
         split = _steps(spec["pre_tokenizer"], "pretokenizers").get("Split")
         self._find_words = regex.compile(split["pattern"]["Regex"] if split else _DEFAULT_WORDS).findall
+        self._keeps_letters_together = self._find_words(string.ascii_letters) == [string.ascii_letters]
         self._lowers = "Lowercase" in _steps(spec["normalizer"], "normalizers")
         rules = tokenizers.Tokenizer.from_str(json.dumps({**spec, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalizer, self._pre_tokenizer = rules.normalizer, rules.pre_tokenizer
@@ -151,6 +160,8 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_run(self, run: bytes) -> bytes:
+        if run.isalpha() and self._keeps_letters_together:
+            return self._of_word[run.lower() if self._lowers else run]
         text = run.decode(errors="replace")
         if run.isascii() or max(text) < _FIRST_COMBINING_MARK:
             words = map(str.encode, self._find_words(text.lower() if self._lowers else text))
@@ -162,7 +173,7 @@ class Vocabulary:
 
     def _encode_word(self, word: bytes) -> bytes:
         symbols = [*map(self._inner_ids.__getitem__, word[:-1]), self._final_ids[word[-1]]]
-        return array("i", merge_symbols(symbols, self._merges)).tobytes()
+        return array("i", merge_symbols(symbols, self._ranks, self._merged_ids)).tobytes()
 
 
 def _converted(rows: DataFrame, path: str, convert: Callable[[Vocabulary, pa.Array], dict], layout: str) -> DataFrame:
@@ -170,11 +181,13 @@ def _converted(rows: DataFrame, path: str, convert: Callable[[Vocabulary, pa.Arr
     content = Path(path).read_text(encoding="utf-8")
     _check_supported(json.loads(content))
     source = rows.columns[1]
+    # A worker keeps a broadcast value between tasks, and with it the vocabulary and the words that it has merged.
+    shared = rows.sparkSession.sparkContext.broadcast({"file": content})
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = None
+        kept = shared.value
         for batch in small_batches(batches, source, _BATCH_SIZE):
-            vocabulary = vocabulary or Vocabulary(content)
+            vocabulary = kept["vocabulary"] = kept.get("vocabulary") or Vocabulary(kept["file"])
             yield pa.record_batch({"doc_id": batch["doc_id"], **convert(vocabulary, batch[source])})
 
     return rows.mapInArrow(convert_batches, f"doc_id {rows.dtypes[0][1]}, {layout}")
@@ -185,7 +198,7 @@ def encode(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False)
 
     No special token is added, but those spelled out in a text get their ids. Nothing is truncated or padded.
     A null or empty text has no tokens. Null ids and repeated rows are passed on.
-    The tokenizer file is read by the application, and sent along with the tasks.
+    The tokenizer file is read by the application, and broadcast; its size doesn't depend on the data.
     """
 
     def convert(vocabulary: Vocabulary, texts: pa.Array) -> dict:

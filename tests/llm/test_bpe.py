@@ -34,11 +34,11 @@ def both(path):
 
 
 def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():
-    merges = {(2, 3): (0, 10), (1, 2): (1, 11), (1, 10): (2, 12), (1, 1): (3, 13)}
-    assert merge_symbols([1, 2, 3], merges) == [12]
-    assert merge_symbols([1, 1, 1], merges) == [13, 1]
-    assert merge_symbols([1, 1, 2, 3, 1, 2], merges) == [1, 12, 11]
-    assert merge_symbols([], merges) == []
+    merges = {(2, 3): 0, (1, 2): 1, (1, 10): 2, (1, 1): 3}, [10, 11, 12, 13]
+    assert merge_symbols([1, 2, 3], *merges) == [12]
+    assert merge_symbols([1, 1, 1], *merges) == [13, 1]
+    assert merge_symbols([1, 1, 2, 3, 1, 2], *merges) == [1, 12, 11]
+    assert merge_symbols([], *merges) == []
 
 
 @settings(deadline=None, max_examples=400)
