@@ -27,7 +27,8 @@ def text_bytes() -> Column:
 
 def row_key(*content: str) -> Column:
     """A join key for documents that tolerates null and reused ids: the id with a hash of the `content` columns."""
-    return F.struct(F.col("doc_id"), F.xxhash64(*content).alias("digest"))
+    # The hash skips nulls, so without the flags it couldn't tell which of the columns holds a value.
+    return F.struct(F.col("doc_id"), F.xxhash64(*content, *map(F.isnull, content)).alias("digest"))
 
 
 def spread(docs: DataFrame) -> DataFrame:
