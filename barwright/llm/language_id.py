@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.texts import per_text, row_key, spread, text_bytes
+from barwright.llm.verdicts import apply_verdicts
 from barwright.scale.joins import lookup_join
 from barwright.scale.scratch import materialize
 
@@ -203,9 +204,10 @@ def keep_languages(
 
     `lang` serves as the declared tag and `source` as the host. Texts without letters are dropped.
     """
-    key = row_key("text", "lang", "source")
+    content = ["text", "lang", "source"]
+    key = row_key(*content)
     evidence = docs.select(key.alias("doc_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     is_wanted = F.col("lang").isin(list(model.languages[1:] if wanted is None else wanted))
     accepted = is_wanted & F.col("text_lang").isNotNull() & (F.col("confidence") >= min_confidence)
-    rejected = materialize(identify(evidence, model).where(~accepted).select(F.col("doc_id").alias("key")).distinct())
-    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(rejected, "key", "anti").select("row.*")
+    verdicts = identify(evidence, model).select(F.col("doc_id").alias("key"), accepted.alias("kept"))
+    return apply_verdicts(docs, verdicts, content)

@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from barwright.llm.groups import with_component_ids
 from barwright.llm.texts import per_text, row_key, spread
+from barwright.llm.verdicts import apply_verdicts
 from barwright.scale.components import smallest_labels
 from barwright.scale.hot_keys import task_count
 from barwright.scale.joins import lookup_join
@@ -142,6 +143,5 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_distance: in
     """
     key = F.struct(F.col("doc_id").isNull().alias("has_no_id"), row_key("text").alias("row"))
     groups = group_texts(docs.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
-    firsts = groups.select(F.col("component_id").alias("key")).distinct()
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(firsts, "key", "semi").dropDuplicates(["key"]).select("row.*")
+    verdicts = groups.selectExpr("doc_id.row AS key", "doc_id = component_id AS kept")
+    return apply_verdicts(docs, verdicts, ["text"], once=True)
