@@ -42,23 +42,32 @@ def lookup_join(
     *,
     spread: Sequence[str],
     lookup_rows: int | None = None,
-    measured_on: DataFrame | None = None,
-    hashed: bool = False,
 ) -> DataFrame:
     """`facts.join(lookup, on, how)` for an inner, left, semi or anti join, with no overloaded task.
 
-    A lookup of checked size is broadcast. Beyond that both sides are shuffled; the facts of a hot key are
-    then dealt over several tasks by their `spread` columns, and only its lookup rows are copied to each.
+    A lookup of checked size is broadcast, and any other takes a `salted_join`.
     The lookup may be evaluated twice, so materialize one that is costly to compute.
+    """
+    if fits_broadcast(lookup, lookup_rows):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, how, spread=spread)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread: Sequence[str],
+    measured_on: DataFrame | None = None,
+) -> DataFrame:
+    """A join that deals the facts of a hot key over several tasks by their `spread` columns.
 
-    Two options spare wide facts some work. Hot keys are sought in `measured_on`, a narrow table with the same keys
-    about as often. With `hashed`, each task holds its share of the lookup in memory, and the facts aren't sorted.
+    Only that key's lookup rows are copied to each. If the facts are costly to read, hot keys are sought in
+    `measured_on`, a narrow table that has the same keys about as often.
     """
     on = list(on)
-    if fits_broadcast(lookup, lookup_rows):
-        return facts.join(F.broadcast(lookup), on, how)
-    if hashed:
-        lookup = lookup.hint("shuffle_hash")
     hot = find_hot_keys(facts if measured_on is None else measured_on, on)
     if not hot:
         return facts.join(lookup, on, how)
