@@ -210,4 +210,4 @@ def keep_languages(
     is_wanted = F.col("lang").isin(list(model.languages[1:] if wanted is None else wanted))
     accepted = is_wanted & F.col("text_lang").isNotNull() & (F.col("confidence") >= min_confidence)
     verdicts = identify(evidence, model).select(F.col("doc_id").alias("key"), accepted.alias("kept"))
-    return apply_verdicts(docs, verdicts, content)
+    return apply_verdicts(docs, verdicts, content, expect_few=wanted is None)

@@ -1,7 +1,7 @@
 """Carry decisions that were made on narrow rows back to the documents themselves.
 
-Only the exceptions are listed. A short list is broadcast, and no text moves. A long one meets the texts in a single
-shuffle, through which they stream unsorted, and the copies of a much repeated row go to several tasks.
+Only the exceptions are listed. The list meets the texts in a single shuffle, through which they stream unsorted
+past each task's share of it, and the copies of a much repeated row go to several tasks.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.texts import row_key
-from barwright.scale.joins import lookup_join
+from barwright.scale.joins import fits_broadcast, salted_join
 from barwright.scale.scratch import materialize
 
 _KEY = ["id_hash", "digest"]
@@ -21,12 +21,14 @@ def _flat(key: Column) -> list[Column]:
     return [F.xxhash64(key["doc_id"]).alias("id_hash"), key["digest"].alias("digest")]
 
 
-def apply_verdicts(docs: DataFrame, verdicts: DataFrame, content: Sequence[str], *, once: bool = False) -> DataFrame:
+def apply_verdicts(
+    docs: DataFrame, verdicts: DataFrame, content: Sequence[str], *, once: bool = False, expect_few: bool = False
+) -> DataFrame:
     """The rows of `docs` that stay, with all their columns.
 
     `verdicts` has a row per document: its `key`, which is the `row_key` of the `content` columns, and whether it is
     `kept`. A row stays unless a verdict on its key is false. With `once`, one arbitrary row stays of those that share
-    a key.
+    a key. With `expect_few` exceptions, their list is measured and broadcast if it fits, so that no text moves.
     """
     judged = verdicts.select(*_flat(F.col("key")), "kept")
     doubtful = judged if once else judged.where("NOT kept")
@@ -35,7 +37,10 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame, content: Sequence[str],
     keyed = docs.select(*_flat(row_key(*content)), F.spark_partition_id().alias("origin"), F.struct("*").alias("row"))
 
     def compared(listed: DataFrame, how: str) -> DataFrame:
-        return lookup_join(keyed, listed.select(*_KEY), _KEY, how, spread=["origin"], measured_on=judged, hashed=True)
+        keys = listed.select(*_KEY)
+        if expect_few and fits_broadcast(keys):
+            return keyed.join(F.broadcast(keys), _KEY, how)
+        return salted_join(keyed, keys.hint("shuffle_hash"), _KEY, how, spread=["origin"], measured_on=judged)
 
     staying, repeated = compared(exceptions, "anti"), exceptions.where("kept")
     if once and not repeated.isEmpty():

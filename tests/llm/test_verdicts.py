@@ -13,9 +13,9 @@ CONTENT = ["text", "lang"]
 NUMBERED = [(i, "good" if i % 3 else "bad") for i in range(30)]
 
 
-def keep_good_texts(docs, once):
+def keep_good_texts(docs, **options):
     verdicts = docs.select(row_key(*CONTENT).alias("key"), F.col("text").eqNullSafe("good").alias("kept"))
-    return apply_verdicts(docs, verdicts, CONTENT, once=once)
+    return apply_verdicts(docs, verdicts, CONTENT, **options)
 
 
 def plan_of(rows, capsys):
@@ -29,16 +29,21 @@ def test_repeated_rows_and_null_or_reused_ids(spark, either_plan, once, n_copies
     reused_ids = [(1, "bad"), (2, "good", None), (2, None, "good"), (3, "")]
     docs = with_clashing_columns(documents(spark, repeated + reused_ids))
     docs = docs.withColumns(dict.fromkeys(["id_hash", "digest", "origin"], F.lit("extra")))
-    kept = keep_good_texts(docs, once)
+    kept = keep_good_texts(docs, once=once, expect_few=not once)
     assert kept.dtypes == docs.dtypes
     assert values(kept, "doc_id", "text") == [(None, "good")] * n_copies + [(1, "good")] * n_copies + [(2, "good")]
 
 
 def test_a_short_list_moves_no_text(spark, capsys):
-    plan = plan_of(keep_good_texts(materialize(documents(spark, NUMBERED)), once=True), capsys)
+    plan = plan_of(keep_good_texts(materialize(documents(spark, NUMBERED)), expect_few=True), capsys)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_list_that_grows_with_the_corpus_is_never_broadcast(spark, capsys):
+    plan = plan_of(keep_good_texts(materialize(documents(spark, NUMBERED)), once=True), capsys)
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_long_list_sorts_no_text_and_salts_a_repeated_row(spark, split, capsys):
     plan = plan_of(keep_good_texts(materialize(documents(spark, NUMBERED + NUMBERED[:1] * 15)), once=True), capsys)
     assert plan.count("ShuffledHashJoin") == 1 and "_salt" in plan and "Sort" not in plan
