@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.scale.hot_keys import find_hot_keys
@@ -40,7 +40,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread: Sequence[str],
+    spread: Sequence[Column | str],
     lookup_rows: int | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, on, how)` for an inner, left, semi or anti join, with no overloaded task.
@@ -59,7 +59,7 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread: Sequence[str],
+    spread: Sequence[Column | str],
     measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """A join that deals the facts of a hot key over several tasks by their `spread` columns.
