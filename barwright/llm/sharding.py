@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from barwright.llm.texts import row_key
 from barwright.scale.hot_keys import task_count
+from barwright.scale.joins import salted_join
 from barwright.scale.scratch import materialize
+from barwright.scale.sequences import Running, Sequences
 
 _RANGES_PER_TASK = 8
 
@@ -40,19 +42,28 @@ def _ranked(rows: DataFrame, group: list[str], key: Column, ties: list[str]) ->
     return ranked.drop("key", "range", "n_before")
 
 
+def _with_copy_numbers(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `copy`, which numbers the rows that share their `keys` from 0, over many tasks if they are many."""
+    lines = materialize(rows.withColumn("line", F.monotonically_increasing_id()))
+    n_earlier = Running("sum", F.lit(1), include_current=False)
+    return Sequences.of(lines, keys, ["line"]).running(copy=n_earlier).rows.drop("line")
+
+
 def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """`docs` with a `shard` and a `slot` in it, both gapless from 0, which replace columns of those names.
 
     The shards' row counts are at most one apart; with fewer rows than shards, some shards stay empty. The result
     depends only on `doc_id`, `source` and the seed. A null source is a source of its own. Rows with the same or a
-    null id each get a slot, in arbitrary order among themselves.
+    null id are shuffled like any others; which of them takes which of their slots is arbitrary.
 
-    All columns travel through two shuffles, so leave texts out, or let `write_shards` add them afterwards.
+    All columns travel through three shuffles, so leave texts out, or let `write_shards` add them afterwards.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.struct("source").alias("stratum"))
-    shuffled = materialize(_ranked(rows, ["stratum"], _uniform(F.lit(seed), "doc_id"), ["doc_id"]).drop("doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id").alias("id"), F.struct("source").alias("stratum"))
+    rows = _with_copy_numbers(rows, ["id", "stratum"])
+    lot = _uniform(F.lit(seed), "id", F.nullif("copy", F.lit(0)))
+    shuffled = materialize(_ranked(rows, ["stratum"], lot, ["id", "copy"]).drop("id", "copy"))
 
     # Each source starts at a phase of its own, or all sources of one row would meet in the middle shard.
     place = (F.col("rank") + _uniform(F.lit(seed), "stratum")) / F.col("n_rows")
@@ -66,9 +77,10 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 0) -> None:
     """Write `doc_id`, `source` and `text` to new Parquet folders `shard=N`, whose files are in slot order by name.
 
-    A large shard is written by several tasks.
+    A large shard is written by several tasks, and a much repeated row gets its text in several.
     """
     keyed = docs.select(row_key("source", "text").alias("row_key"), "doc_id", "source", "text")
     slots = materialize(assign_shards(keyed.drop("text"), n_shards, seed).select("row_key", "shard", "slot"))
-    placed = slots.join(keyed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
+    texts = keyed.dropDuplicates(["row_key"])
+    placed = salted_join(slots, texts, ["row_key"], spread=["shard", "slot"]).drop("row_key")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -57,3 +57,13 @@ def test_written_shards_hold_every_text_in_slot_order(spark, tmp_path):
     for shard in range(3):
         files = sorted(Path(tmp_path, "shards", f"shard={shard}").glob("*.parquet"))
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(338))
+
+
+def test_rows_that_share_an_id_are_shuffled_among_the_others(spark, either_plan, tmp_path):
+    docs = documents(spark, [(doc_id, "text", None, "hot") for doc_id in [*range(100), *[7, None] * 100]])
+    write_shards(docs, str(tmp_path / "shards"), 4)
+    placed = spark.read.parquet(str(tmp_path / "shards"))
+    assert values(placed, "shard", "slot") == [(shard, slot) for shard in range(4) for slot in range(75)]
+    assert values(placed, "doc_id", "text") == values(docs, "doc_id", "text")
+    per_shard = Counter(values(placed, "doc_id", "shard"))
+    assert all(10 <= per_shard[doc_id, shard] <= 40 for doc_id in (7, None) for shard in range(4))
