@@ -17,7 +17,7 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barwright.llm.texts import WORD, spread
@@ -88,6 +88,16 @@ def _pack_group(pieces: pa.Table, capacity: int, per_source: int | None) -> pa.T
     return pieces.drop_columns("group").append_column("bin_id", [bin_ids]).append_column("offset", [offsets])
 
 
+def _dealt(pieces: DataFrame, n_groups: int) -> GroupedData:
+    """The pieces in random groups. Copies of one piece go to the groups in turn, and travel there as a count."""
+    counted = pieces.groupBy(*pieces.columns).count()
+    turns = counted.withColumn("turn", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(n_groups)))))
+    group = (F.pmod(F.xxhash64(*pieces.columns), F.lit(n_groups)) + F.col("turn")) % n_groups
+    arrived = turns.withColumn("group", group).repartition(task_count(pieces.sparkSession), "group")
+    copies = arrived.withColumn("copy", F.explode(F.sequence("turn", "count", F.lit(n_groups))))
+    return copies.select(*pieces.columns, "group").groupBy("group")
+
+
 def measure_words(docs: DataFrame) -> DataFrame:
     """Input for `pack_documents` without a tokenizer: words and an end mark are the tokens, equal texts the clusters.
 
@@ -120,11 +130,7 @@ def pack_documents(
     start = F.col("piece") * capacity
     pieces = pieces.withColumns({"start": start, "length": F.least(n_tokens - start, F.lit(capacity))}).drop("n_tokens")
 
-    # Numbering the copies of a repeated row lets them go to different groups.
-    copies = pieces.groupBy(*pieces.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    n_groups = max(1, math.ceil(pieces.count() / group_pieces))
-    dealt = copies.select(*pieces.columns, F.pmod(F.xxhash64(*pieces.columns, "copy"), F.lit(n_groups)).alias("group"))
-    groups = dealt.repartition(task_count(docs.sparkSession), "group").groupBy("group")
+    groups = _dealt(pieces, max(1, math.ceil(pieces.count() / group_pieces)))
     layout = ", ".join([*map(" ".join, pieces.dtypes), "bin_id long", "offset long"])
     return groups.applyInArrow(lambda group: _pack_group(group, capacity, per_source), layout)
 

@@ -70,3 +70,8 @@ def test_sequences_hold_the_tokens_of_their_pieces(spark):
         ([10, 11, 12, 13], [1], [0]),
         ([14, 20, 21, 22], [1, 2], [0, 1]),
     ]
+
+
+def test_copies_of_one_row_are_all_placed_and_dealt_evenly(spark):
+    packed = pack_documents(sizes(spark, [(None, 1, None, None)] * 1003), 500, group_pieces=101)
+    assert values(packed.groupBy("bin_id").count(), "count") == [(100,)] * 7 + [(101,)] * 3
