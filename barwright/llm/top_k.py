@@ -94,12 +94,9 @@ class SortedLists:
 
 
 def _by_id(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids in rising order, each with the smallest of its vectors, rounded down."""
-    ids, vectors = table["id"].to_numpy(), np.floor(to_matrix(table["vector"], width))
-    has_repeats = len(np.unique(ids)) < len(ids)
-    order = np.lexsort((*vectors.T[::-1], ids)) if has_repeats else np.argsort(ids)
-    ids, first = np.unique(ids[order], return_index=True)
-    return ids, vectors[order[first]]
+    """The ids in rising order, and their vectors rounded down."""
+    table = table.sort_by("id")
+    return table["id"].to_numpy(), np.floor(to_matrix(table["vector"], width))
 
 
 def _search_tile(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -118,10 +115,12 @@ def _search_tile(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
 
 
 def _in_tiles(vectors: DataFrame, scale: float, own: str, n_blocks: dict[str, int]) -> GroupedData:
-    """The usable vectors, each in one block of its `own` side and copied to every block of the other side."""
+    """One usable vector per id, in one block of its `own` side and copied to every block of the other side."""
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), scaled.alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
+    # Rows that repeat an id would all fall into one block, so they are reduced first.
+    rows = rows.groupBy("id").agg(F.min("vector").alias("vector"))
     for side, n in n_blocks.items():
         one, every = F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
         rows = rows.withColumn(side, one if side == own else every)

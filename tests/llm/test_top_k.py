@@ -54,3 +54,9 @@ def test_a_query_stops_once_no_unseen_row_can_win():
         assert rows[0].tolist() == np.argsort(-(vectors @ query), kind="stable")[:5].tolist()
         assert scores[0].tolist() == (vectors[rows[0]] @ query).tolist()
         assert n_scored[0] < 1000
+
+
+def test_a_much_repeated_id_counts_once_with_its_smallest_vector(spark):
+    distinct = [(1, [0.5, 1.0]), (2, [1.0, 0.0]), (3, [0.0, -1.0])]
+    vectors = embeddings(spark, [*[(1, [0.5, 2.0 + i]) for i in range(500)], *distinct])
+    assert values(top_k(vectors, vectors, 2, block_rows=128), "*") == full_scan(distinct, [1, 2, 3], 2)
