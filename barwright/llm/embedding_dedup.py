@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barwright.llm.groups import with_component_ids
+from barwright.llm.texts import salt_columns
 from barwright.llm.vectors import is_finite, to_lists, to_matrix
 from barwright.scale.components import smallest_labels
 from barwright.scale.hot_keys import task_count
@@ -210,7 +211,7 @@ def group_vectors(
     nodes = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1
     linked = materialize(nodes.select(*_DIGEST, n_links.alias("n_links"), "component_id").where("n_links > 0"))
-    result = lookup_join(rows.select("vec_id", *_digests()), linked, _DIGEST, "left", spread=["vec_id"])
+    result = lookup_join(rows.select("vec_id", *_digests()), linked, _DIGEST, "left", spread=salt_columns("vec_id"))
     component_id = F.coalesce("component_id", "vec_id")
     return result.select(
         "vec_id",

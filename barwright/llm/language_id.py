@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.texts import per_text, row_key, spread, text_bytes
+from barwright.llm.texts import per_text, row_key, salt_columns, spread, text_bytes
 from barwright.llm.verdicts import apply_verdicts
 from barwright.scale.joins import lookup_join
 from barwright.scale.scratch import materialize
@@ -29,6 +29,7 @@ UNDETERMINED = "und"
 _GRAM_BYTES = 4
 _SLOT_BITS = 17
 _N_SLOTS = 1 << _SLOT_BITS
+_GRAMS_AT_ONCE = 1 << 14
 _NOT_LETTERS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters)
 _ONLY_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 # The share of any language's text that is names, quotations and noise.
@@ -67,6 +68,13 @@ def _slots(text: bytes) -> np.ndarray:
     return (grams * np.uint32(2654435761)) >> (32 - _SLOT_BITS)
 
 
+def _log_likelihoods(slots: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
+    """Summed in stretches, since a table of all grams of a book by all languages would take gigabytes."""
+    stretches = (slots[start : start + _GRAMS_AT_ONCE] for start in range(0, len(slots), _GRAMS_AT_ONCE))
+    # Overlapping grams show every byte four times.
+    return sum(np.ones(len(some)) @ log_probabilities.take(some, axis=0) for some in stretches) / _GRAM_BYTES
+
+
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(_N_SLOTS, np.int64))
     for batch in batches:
@@ -111,8 +119,7 @@ class TextModel:
             slots = _slots(text)
             if not len(slots):
                 return None
-            # Overlapping grams show every byte four times.
-            logs = np.ones(len(slots)) @ log_probabilities.take(slots, axis=0) / _GRAM_BYTES
+            logs = _log_likelihoods(slots, log_probabilities)
             likelihoods = np.exp(logs - logs.max())
             return likelihoods / likelihoods.sum()
 
@@ -167,8 +174,8 @@ def identify(docs: DataFrame, model: TextModel) -> DataFrame:
     tags = materialize(evidence.groupBy("declared").agg(_vote_sums("vote", n_languages).alias("tag_votes")))
     corpus_votes = F.lit(tags.agg(_vote_sums("tag_votes", n_languages)).first()[0])
 
-    rows = lookup_join(evidence, tags, ["declared"], "left", spread=["doc_id"])
-    rows = lookup_join(rows, _host_votes(evidence, n_languages), ["host"], "left", spread=["doc_id"])
+    rows = lookup_join(evidence, tags, ["declared"], "left", spread=salt_columns("doc_id"))
+    rows = lookup_join(rows, _host_votes(evidence, n_languages), ["host"], "left", spread=salt_columns("doc_id"))
     even = F.lit([1 / n_languages] * n_languages)
     rows = rows.withColumn("overall", _smoothed(corpus_votes, even)).withColumn("prior", F.col("overall"))
     for level in (*_HOST_LEVELS, "host"):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from barwright.llm.groups import with_component_ids
-from barwright.llm.texts import per_text, row_key, spread
+from barwright.llm.texts import per_text, row_key, salt_columns, spread
 from barwright.llm.verdicts import apply_verdicts
 from barwright.scale.components import smallest_labels
 from barwright.scale.hot_keys import task_count
@@ -122,7 +122,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, *, bucket_varia
     emitting = nodes.select("node").repartition(1 + n_nodes * _ball_size(bucket_bits, radius) // bucket_variants)
     links = _links(emitting.withColumn("stem", F.col("node")), 0, bucket_bits, max_distance, bucket_variants)
     named = materialize(with_component_ids(nodes, links).select(F.col("node").alias("fingerprint"), "component_id"))
-    return lookup_join(prints, named, ["fingerprint"], spread=["doc_id"]).select(*prints.columns, "component_id")
+    grouped = lookup_join(prints, named, ["fingerprint"], spread=salt_columns("doc_id"))
+    return grouped.select(*prints.columns, "component_id")
 
 
 def group_texts(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

@@ -31,6 +31,11 @@ def row_key(*content: str) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(*content, *map(F.isnull, content)).alias("digest"))
 
 
+def salt_columns(id_column: str) -> list[Column]:
+    """What deals the rows of a hot join key over tasks, even if they share their id or have none."""
+    return [F.col(id_column), F.spark_partition_id()]
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a small table over all cores if its few files would keep most of them idle."""
     cores = docs.sparkSession.sparkContext.defaultParallelism

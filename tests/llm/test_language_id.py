@@ -80,3 +80,8 @@ def test_the_filter_keeps_wanted_languages_with_all_columns(spark, model):
     docs = with_clashing_columns(documents(spark, rows))
     kept = keep_languages(docs, model, ["en"])
     assert (kept.columns, values(kept, "doc_id", "text")) == (docs.columns, [(None, prose(3)), (1, prose(1))])
+
+
+def test_a_long_text_is_judged_whole(spark, model):
+    parts = [prose(1, 4000, "en"), prose(2, 30_000, "de"), prose(3, 4000, "fr")]
+    assert values(identify(evidence(spark, [(1, " ".join(parts), None, None)]), model), "text_lang") == [("de",)]
