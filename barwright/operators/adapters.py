@@ -10,7 +10,7 @@ with the `depth` it should load, and returns one row per delivery of a bar:
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from barwright.operators.batches import NO_TS, rejected
 from barwright.operators.captures import capture_deliveries
 from barwright.operators.feed import feed_deliveries
 from barwright.operators.registry import BUILT_IN_ROUTES, CHART_ROUTE, FEED_ROUTE, UNKNOWN_ROUTE
+from barwright.scale.jobs import side_by_side
 from barwright.scale.joins import join_series
 from barwright.scale.sequences import latest_per_key
 from barwright.schemas import BAR_KEY, BOOLEAN, DOUBLE, INT, LONG, MEASURES, TEXT, TIME, schema_of
@@ -71,13 +72,14 @@ class Sources:
 
     def deliveries(self, plan: DataFrame) -> DataFrame:
         """The deliveries of all sources for the series in `plan`, marked with their `route`."""
-        parts = [
-            _in_common_schema(route, adapter(plan.where(F.col("route") == route), landed))
-            for route, (adapter, landed) in self._sources.items()
-        ]
+        parts = side_by_side(plan.sparkSession, *(partial(self._deliveries_of, route, plan) for route in self._sources))
         nothing = plan.limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in DELIVERIES])
         return reduce(DataFrame.unionByName, parts, nothing)
 
+    def _deliveries_of(self, route: str, plan: DataFrame) -> DataFrame:
+        adapter, landed = self._sources[route]
+        return _in_common_schema(route, adapter(plan.where(F.col("route") == route), landed))
+
 
 def rejected_deliveries(judged: DataFrame) -> DataFrame:
     """The deliveries with a `reason`. Those that were readable have their measures as their `content`."""
