@@ -82,15 +82,16 @@ def months_to_refresh(outlines: DataFrame, plan: DataFrame, refresh_bars: int, r
     return due.select("series_id", "load_mode", "month")
 
 
-def months_around(outlines: DataFrame, incoming: DataFrame) -> DataFrame:
-    """What it takes to put all changes right in the series that get `incoming` bars.
+def months_around(outlines: DataFrame, incoming: DataFrame, with_stale: bool) -> DataFrame:
+    """What it takes to put the changes right around `incoming` bars.
 
-    A month `is_read` if it gets a bar, follows one that does, or has a stale change. The other rows are the months just
-    before those, of which only `last_ts` and `last_close` are needed.
+    A month of their series `is_read` if it gets a bar, follows one that does, or, `with_stale`, has a stale change.
+    The other rows are the months just before those, of which only `last_ts` and `last_close` are needed.
     """
     touched = incoming.select("series_id", month_of("ts").cast("string").alias("month")).distinct()
     held = _with_first_bars_judged(outlines.join(touched, "series_id", "left_semi"))
     months = held.join(touched.withColumn("is_touched", F.lit(True)), ["series_id", "month"], "full")
-    is_read = F.coalesce("is_touched", F.lag("is_touched").over(_by_month()), F.col("stale_recency").isNotNull())
+    is_repaired = F.lit(with_stale) & F.col("stale_recency").isNotNull()
+    is_read = F.coalesce("is_touched", F.lag("is_touched").over(_by_month()), is_repaired)
     months = months.withColumn("is_read", is_read).withColumn("is_before", F.lead("is_read").over(_by_month()))
     return months.where("is_read OR is_before").select("series_id", "month", "is_read", "last_ts", "last_close")

@@ -13,6 +13,7 @@ from barwright.operators.loader import align_rows, net_rows, rejected_rows
 from barwright.operators.outlines import months_to_refresh
 from barwright.operators.registry import DEFAULT_DEPTHS, plan_loads
 from barwright.operators.upsert import not_yet_stored, upsert_bars
+from barwright.scale.jobs import side_by_side
 from barwright.scale.scratch import materialize, scratch_folder, scratch_scope
 from barwright.scale.sequences import series_histories
 from barwright.schemas import BAR_KEY, CHANGES, MEASURES
@@ -43,8 +44,11 @@ def unstored_changes(bars: BarTable, plan: DataFrame, refresh_bars: int, revised
 def load_rows(store: Store, loader_rows: DataFrame, loaded_at: datetime) -> int:
     """Merge positional rows into the bars and set the rejected ones aside. Return the number of bars altered."""
     aligned = materialize(align_rows(loader_rows))
-    store.set_aside(rejected_rows(aligned, loader_rows), LOADER_ROUTE, loaded_at)
-    revised = unstored_bars(store.bars, net_rows(aligned))
+    revised, _ = side_by_side(
+        store.spark,
+        lambda: unstored_bars(store.bars, net_rows(aligned)),
+        lambda: store.set_aside(rejected_rows(aligned, loader_rows), LOADER_ROUTE, loaded_at),
+    )
     store.bars.update(revised, lambda stored: upsert_bars(stored, revised, loaded_at))
     return revised.count()
 
@@ -71,7 +75,8 @@ def backfill_gaps(store: Store, feed: DataFrame, loaded_at: datetime) -> DataFra
     """Insert every landed feed bar that the store lacks, at any age. Stored measures never change.
 
     The changes of each inserted bar, and of a stored bar that now follows one, are recomputed. Returns
-    the keys of these bars, with `action` as `inserted` or `repaired`.
+    the keys of these bars, with `action` as `inserted` or `repaired`. Only the feed's months are read, and
+    for each that gains a bar the next one of that series.
     """
     result_folder = scratch_folder(store.spark, "backfill")
     with scratch_scope():
@@ -79,12 +84,12 @@ def backfill_gaps(store: Store, feed: DataFrame, loaded_at: datetime) -> DataFra
 
 
 def _backfill(store: Store, feed: DataFrame, loaded_at: datetime) -> DataFrame:
-    closes = store.bars.read().select(*BAR_KEY, "close")
-    missing = materialize(landed_bars(plan_loads(store.series.read()), feed).join(closes, BAR_KEY, "left_anti"))
+    held = store.bars.read(store.bars.partitions_of(feed.dropna(subset="ts"))).select(*BAR_KEY)
+    missing = materialize(landed_bars(plan_loads(store.series.read()), feed).join(held, BAR_KEY, "left_anti"))
 
-    kept = changes.bars_of(closes, missing.select("series_id").distinct()).withColumn("is_new", F.lit(False))
+    neighbours, all_keys = store.bars.read_around(missing)
+    kept = neighbours.select(*BAR_KEY, "close", F.lit(False).alias("is_new"))
     history = kept.unionByName(missing.select(*BAR_KEY, "close", F.lit(True).alias("is_new")))
-    all_keys = closes.select(*BAR_KEY).union(missing.select(*BAR_KEY))
     paired = series_histories(history, measured_on=all_keys).previous(prev_close="close", follows_new="is_new").rows
     affected = materialize(
         paired.where(F.col("is_new") | F.col("follows_new"))

@@ -1,12 +1,15 @@
 """The bar store: the registry, the bars, the run log and the rows that were set aside, under one folder."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.times import time_literal
-from barwright.operators.outlines import OUTLINES, outline_months
+from barwright.operators.outlines import OUTLINES, months_around, outline_months
+from barwright.scale.jobs import side_by_side
+from barwright.scale.scratch import materialize
 from barwright.schemas import (
     BAR_KEY,
     BARS,
@@ -62,6 +65,19 @@ class BarTable(VersionedTable):
         """The bars of every `month` that rows derived from the outlines name."""
         return self.read({row.month for row in months.select("month").distinct().collect()})
 
+    def read_around(self, incoming: DataFrame, *, with_stale: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The bars of the `months_around` incoming ones, and a cheap table of keys on which to measure hot series.
+
+        Outlines supply the bar before each stretch of months. It has only its key and close, and `is_edge`.
+        """
+        months = materialize(months_around(self.outlines(), incoming, with_stale))
+        read = months.where("is_read").select("series_id", "month")
+        stored = self.read_months(read).withColumns({"month": self.layout.partition_text(), "is_edge": F.lit(False)})
+        edges = months.where("NOT is_read").selectExpr("series_id", "last_ts AS ts", "last_close AS close")
+        history = stored.join(read, read.columns, "left_semi")
+        history = history.unionByName(edges.withColumn("is_edge", F.lit(True)), allowMissingColumns=True)
+        return history, stored.select(*BAR_KEY).union(incoming.select(*BAR_KEY))
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add bars by rewriting their months, so that each month keeps a single outline per series."""
         self.update(rows, lambda stored: stored.union(self._conformed(rows)), label)
@@ -120,8 +136,7 @@ class Store:
         for table, _ in imports:
             if table.exists():
                 raise FileExistsError(f"{table.path} already holds a table")
-        for table, rows in imports:
-            table.replace(rows)
+        side_by_side(self.spark, *(partial(table.replace, rows) for table, rows in imports))
         return self
 
     def set_aside(self, rows: DataFrame, route: str, rejected_at: datetime, label: str | None = None) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import time_literal
 from barwright.operators import batches, changes, feed, outcomes
-from barwright.operators.outlines import months_around
 from barwright.operators.registry import FEED_ROUTE, plan_loads
 from barwright.operators.upsert import replace_rows, upsert_bars
 from barwright.plans.run_log import append_outcomes
@@ -54,16 +53,11 @@ class FeedIngest(TableSink):
         store.series.replace(stamped, label=label)
 
     def _write_bars(self, incoming: DataFrame, now: datetime, label: str) -> None:
-        """Read only the months around the incoming bars. Outlines supply the close before each stretch of them."""
+        """Read only the months around the incoming bars, and those in which their series have a stale change."""
         bars = self.store.bars
-        months = materialize(months_around(bars.outlines(), incoming))
-        read = months.where("is_read").select("series_id", "month")
-        stored = bars.read_months(read).withColumn("month", bars.layout.partition_text())
-        edges = months.where("NOT is_read").selectExpr("series_id", "last_ts AS ts", "last_close AS close", "is_read")
-        history = stored.join(read, read.columns, "left_semi").unionByName(edges, allowMissingColumns=True)
-        all_keys = stored.select(*BAR_KEY).union(incoming.select(*BAR_KEY))
+        history, all_keys = bars.read_around(incoming, with_stale=True)
         altered = _altered_bars(history, incoming.withColumnRenamed("seq", "feed_seq"), now, all_keys)
-        altered = materialize(altered.where("is_read IS NOT FALSE"))
+        altered = materialize(altered.where("is_edge IS NOT TRUE"))
         bars.update(altered, lambda rows: replace_rows(rows, altered, BAR_KEY), label)
 
 

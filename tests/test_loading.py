@@ -14,7 +14,7 @@ from barwright.schemas import BAR_KEY, POINT_KEY
 from barwright.sources.store import Store
 from barwright.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.rows import NOW, a_bar, a_delivery, a_row, a_series, day, table, values
+from tests.rows import NOW, a_bar, a_delivery, a_row, a_series, day, table, unreadable, values
 
 
 def test_measures_come_from_the_last_row_and_new_changes_from_the_first(spark, tmp_path):
@@ -69,6 +69,17 @@ def test_a_backfill_inserts_and_repairs_but_never_revises(spark, tmp_path):
     ]
 
 
+def test_a_backfill_opens_only_the_months_of_a_gap_and_of_the_next_bar(spark, either_plan, tmp_path):
+    closes = ((-400, 5.0), (1, 10.0), (100, 40.0), (200, 41.0))
+    bars = [a_bar(series_id, day(number), close) for series_id in (1, 2) for number, close in closes]
+    store = Store(spark, str(tmp_path)).import_tables(table(spark, "series", [a_series(1)]), table(spark, "bars", bars))
+    with unreadable(store.bars.folders(["2022-11-01", "2024-01-01", "2024-07-01"])):
+        affected = backfill_gaps(store, table(spark, "feed", [a_delivery(1, "S1", day(40), 25)]), NOW)
+    assert values(affected, *BAR_KEY, "action") == [(1, day(40), "inserted"), (1, day(100), "repaired")]
+    assert values(store.read_bars().dropna(subset="close_change"), "close", "close_change") == [(25, 15), (40, 15)]
+    assert store.read_bars().count() == 9
+
+
 def test_files_by_month_are_in_key_order_and_keyless_bars_are_kept(spark, awkward_dir, tmp_path):
     bars = read_table(spark, awkward_dir, "bars")
     laid_out = lay_out_by_month(bars, str(tmp_path)).drop("bar_month")
