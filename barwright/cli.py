@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,8 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "--symbol": {"help": "export only this chart symbol"},
     "--interval": {"choices": list(CHART_INTERVALS), "help": "export only this chart interval"},
+    "--since": {"type": date.fromisoformat, "help": "the first day to report; earlier months aren't read"},
+    "--until": {"type": date.fromisoformat, "help": "the last day to report; later months aren't read"},
     "--sql": {"default": "SELECT * FROM market_report", "help": "a statement over the view market_report"},
     "--out": {"help": "write the result to this new Parquet folder (default: show its first rows)"},
 }
@@ -121,7 +123,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the market report of the store."""
-    store_report(Store.existing(spark, args.store)).createOrReplaceTempView("market_report")
+    report = store_report(Store.existing(spark, args.store), since=args.since, until=args.until)
+    report.createOrReplaceTempView("market_report")
     _deliver(spark.sql(args.sql), args.out)
 
 
@@ -189,7 +192,7 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "record-attempts": (_record_attempts, ["store", "data", "--at"]),
     "refresh": (_refresh, ["store", "--refresh-bars", "--all"]),
     "backfill": (_backfill, ["store", "data", "--at"]),
-    "report": (_report, ["store", "--sql", "--out"]),
+    "report": (_report, ["store", "--since", "--until", "--sql", "--out"]),
     "status": (_status, ["store", "--out"]),
     "export-bars": (_export_bars, ["store", "target"]),
     "export-captures": (_export_captures, ["data", "target", "--symbol", "--interval"]),

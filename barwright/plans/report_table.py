@@ -1,5 +1,7 @@
 """The market report of a store: as a view, and as a stored table by month that is updated without a rebuild."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,21 @@ from barwright.sources.store import Store
 from barwright.sources.versioned import NO_PARTITION, Layout, VersionedTable
 
 
-def store_report(store: Store, rates: RateSeries = DOLLAR_BAHT) -> DataFrame:
-    """The report over the current bars. With a filter on `YM1`, neither bars nor rates of other months are read."""
+def store_report(
+    store: Store, rates: RateSeries = DOLLAR_BAHT, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """The report over the current bars, or over those from the day `since` to the day `until`, both included.
+
+    With either of these, or a filter on `YM1`, neither bars nor rates of other months are read.
+    """
     n_rate_bars = store.bars.outlines().where(rates.is_daily_rate()).agg(F.sum("n_bars")).first()[0] or 0
-    return build_report(store.series.read(), store.read_bars_by_month(), rates, n_rate_bars=n_rate_bars)
+    report = build_report(store.series.read(), store.read_bars_by_month(), rates, n_rate_bars=n_rate_bars)
+    day, month = F.col(HEADINGS["bar_day"]), F.col(HEADINGS["bar_month"])
+    if since:
+        report = report.where((month >= since.replace(day=1)) & (day >= since))
+    if until:
+        report = report.where((month <= until) & (day <= until))
+    return report
 
 
 class ReportTable:

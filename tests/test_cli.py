@@ -26,6 +26,8 @@ def test_register_ingest_report_and_export(spark, tmp_path, capsys):
     statement = "SELECT Close, CloseChange, Close_THB FROM market_report WHERE Symbol = 'ORE'"
     main(["report", store, "--sql", statement, "--out", str(tmp_path / "report")], spark)
     assert values(spark.read.parquet(str(tmp_path / "report")), "*") == [(2, None, None), (3, 1, 105)]
+    main(["report", store, "--since", "2020-01-01", "--until", "2020-12-31", "--out", str(tmp_path / "past")], spark)
+    assert spark.read.parquet(str(tmp_path / "past")).isEmpty()
 
     main(["export-bars", store, str(tmp_path / "csv")], spark)
     assert "Exported 3 bars" in capsys.readouterr().out

@@ -78,3 +78,11 @@ def test_the_view_reads_only_the_month_that_is_asked_for(spark, tmp_path, capsys
         assert values(february, "ID", "Close_THB") == [(1, None), (3, None), (3, 3960), (5, 1800)]
         february.explain("formatted")
     assert len(re.findall(r"PartitionFilters: \[.*2024-02-01", capsys.readouterr().out)) == 2
+
+
+def test_a_range_of_days_reads_only_its_own_months(spark, tmp_path):
+    bars = table(spark, "bars", [*BARS, a_bar(3, None, 1.0), *(a_bar(3, day(number), 1.0) for number in (-5, 30, 70))])
+    store = Store(spark, str(tmp_path)).import_tables(table(spark, "series", SERIES), bars)
+    with unreadable(store.bars.folders(["none", "2023-12-01", "2024-03-01"])):
+        report = store_report(store, since=day(31).date(), until=day(32).date())
+        assert values(report.where("ID > 2"), "ID", "Close_THB") == [(3, 3500), (3, 3905), (5, 1775)]
