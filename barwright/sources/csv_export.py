@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barwright.functions.times import iso_text
 from barwright.scale.hot_keys import task_count
 from barwright.schemas import DOUBLE, MEASURES, TEXT, TIME, schema_of
+from barwright.sources.csv_files import EMPTY_FOLDER, read_lines, write_lines
 from barwright.sources.folders import Folder, PublishedFolder, TemporaryFolder
 
 _LOGGER = logging.getLogger(__name__)
@@ -25,9 +26,6 @@ _HEADINGS = {"ts": "DateTime", "open": "Open", "high": "High", "low": "Low", "cl
 FOLDER_KEYS = ["file_name", "interval_code"]
 _CURRENT = "current"
 
-# Spark's folder name for empty text, which it reads back as null. Text that begins so gets an extra `_`.
-_EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 # The latest export that this application wrote under each root.
 _own_exports: dict[str, PublishedFolder] = {}
 
@@ -55,31 +53,47 @@ def file_name() -> Column:
     return F.translate("symbol", "/", "_").alias("file_name")
 
 
+def _write_folders(ordered: DataFrame, draft: Folder) -> int:
+    """Write sorted bars into the folders of their keys, and count them."""
+    fields = [iso_text(name) if name == "ts" else F.col(name) for name in _HEADINGS]
+    if mounted := draft.mounted_path():
+        line = F.concat_ws(",", *[F.coalesce(field.cast("string"), F.lit("")) for field in fields]).alias("line")
+        return write_lines(ordered.select(*FOLDER_KEYS, line), mounted, FOLDER_KEYS, ",".join(_HEADINGS.values()))
+    written = Observation()
+    headed = ordered.select(*FOLDER_KEYS, *fields).toDF(*FOLDER_KEYS, *_HEADINGS.values())
+    counted = headed.observe(written, F.count("*").alias("n_rows"))
+    counted.write.partitionBy(*FOLDER_KEYS).csv(draft.path, mode="append", header=True, encoding="UTF-8")
+    return written.get.get("n_rows", 0)
+
+
 def write_export(bars: DataFrame, root: str, order: Sequence[str]) -> Export:
     """Export bars that carry `symbol` and `interval_code`, in the given order within each folder.
 
     Tasks get ranges of equal size, so a very long series is written as several consecutive files.
     """
     spark = bars.sparkSession
-    escaped = {name: F.regexp_replace(name, f"^{_EMPTY_FOLDER}", "$0_") for name in FOLDER_KEYS}
+    # Text that begins like the name for empty text gets an extra `_`.
+    escaped = {name: F.regexp_replace(name, f"^{EMPTY_FOLDER}", "$0_") for name in FOLDER_KEYS}
     named = bars.withColumn("file_name", file_name()).withColumns(escaped)
     arranged = named.repartitionByRange(task_count(spark), *FOLDER_KEYS, *order)
-    fields = [iso_text(name) if name == "ts" else name for name in _HEADINGS]
-    lines = arranged.sortWithinPartitions(*FOLDER_KEYS, *order).select(*FOLDER_KEYS, *fields)
-    written = Observation()
-    counted = lines.toDF(*FOLDER_KEYS, *_HEADINGS.values()).observe(written, F.count("*").alias("n_rows"))
     draft = TemporaryFolder(spark, root, "_export")
-    counted.write.partitionBy(*FOLDER_KEYS).csv(draft.path, mode="append", header=True, encoding="UTF-8")
-    export = Export(_publish(spark, draft, root), written.get.get("n_rows", 0))
+    n_rows = _write_folders(arranged.sortWithinPartitions(*FOLDER_KEYS, *order), draft)
+    export = Export(_publish(spark, draft, root), n_rows)
     _LOGGER.info("Exported %d bars to %s", export.n_rows, export.folder)
     return export
 
 
+def _read_folders(spark: SparkSession, folder: Folder) -> DataFrame:
+    schema = schema_of(**{heading: TIME if name == "ts" else DOUBLE for name, heading in _HEADINGS.items()})
+    if folder.holds(".") and (mounted := folder.mounted_path()):
+        parsed = F.from_csv("line", schema.simpleString(), {"mode": "FAILFAST"})
+        return read_lines(spark, mounted, FOLDER_KEYS).select(*FOLDER_KEYS, F.inline(F.array(parsed)))
+    reader = spark.read.schema(schema_of(schema, **dict.fromkeys(FOLDER_KEYS, TEXT)))
+    return reader.csv(folder.path, header=True, encoding="UTF-8", mode="FAILFAST")
+
+
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """The bars of the current export, with their folder's `file_name` and `interval_code`."""
-    kinds = {heading: TIME if name == "ts" else DOUBLE for name, heading in _HEADINGS.items()}
-    rows = spark.read.schema(schema_of(**kinds, **dict.fromkeys(FOLDER_KEYS, TEXT))).csv(
-        f"{root}/{_CURRENT}", header=True, encoding="UTF-8", mode="FAILFAST"
-    )
-    keys = [F.regexp_replace(F.coalesce(name, F.lit("")), f"^{_EMPTY_FOLDER}_", _EMPTY_FOLDER) for name in FOLDER_KEYS]
+    rows = _read_folders(spark, Folder(spark, f"{root}/{_CURRENT}"))
+    keys = [F.regexp_replace(F.coalesce(name, F.lit("")), f"^{EMPTY_FOLDER}_", EMPTY_FOLDER) for name in FOLDER_KEYS]
     return rows.select(*keys, *_HEADINGS.values()).toDF(*FOLDER_KEYS, "ts", *MEASURES)

@@ -1,5 +1,6 @@
 """CSV exports and imports, and the trip through a database."""
 
+import gzip
 import json
 from datetime import datetime
 from pathlib import Path
@@ -12,9 +13,11 @@ from barwright.plans import exports
 from barwright.plans.csv_import import import_csv
 from barwright.plans.database import DatabaseTables
 from barwright.sources.csv_export import read_export
+from barwright.sources.folders import Folder
 from barwright.sources.jdbc import Database
 from barwright.sources.store import Store
 from tests.rows import NOW, a_bar, a_point, a_series, day, history, table, values
+from tests.work import measured
 
 HEADER = "DateTime,Open,High,Low,Close,Volume"
 
@@ -59,6 +62,47 @@ def test_folder_names_keep_every_character(spark, tmp_path):
     assert found == [(symbol, "01") for symbol in sorted(symbols)]
 
 
+def test_more_folders_take_no_more_tasks(spark, tmp_path):
+    series = table(spark, "series", [a_series(number) for number in range(1500)])
+    bars = table(spark, "bars", [a_bar(number, day(1), 1.0) for number in range(1500)])
+    assert exports.export_bars(series, bars, str(tmp_path)).n_rows == 1500
+    assert len(list(tmp_path.glob("current/*/*/*"))) == 1500
+    with measured(spark) as work:
+        assert values(read_export(spark, str(tmp_path)), "close") == [(1.0,)] * 1500
+    assert work.n_tasks < 20
+
+
+def test_an_export_reads_the_same_on_every_kind_of_file_system(spark, tmp_path, monkeypatch):
+    symbols = ["", "é🙃 +", "%41", "".join(map(chr, range(1, 47))), "".join(map(chr, range(48, 128)))]
+    closes = [None, 5e-324, float("inf"), -1e21, 0.1 + 0.2]
+    series = table(spark, "series", [a_series(n, symbol=text, interval_code="1/2") for n, text in enumerate(symbols)])
+    bars = table(spark, "bars", [a_bar(n, datetime(2023, 3, 12, 2, 30), close) for n, close in enumerate(closes)])
+    roots, found = [tmp_path / "mounted", tmp_path / "remote"], []
+    exports.export_bars(series, bars, str(roots[0]))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "mounted_path", lambda _: None)
+        assert exports.export_bars(series, bars, str(roots[1])).n_rows == 5
+        found += [values(read_export(spark, str(root)), "*") for root in roots]
+    found += [values(read_export(spark, str(root)), "*") for root in roots]
+    assert all(rows == found[0] for rows in found)
+    assert {row[0]: row[6] for row in found[0]} == dict(zip(symbols, closes, strict=True))
+    mounted, remote = ({f.parent.relative_to(root): f.read_bytes() for f in root.rglob("*.csv")} for root in roots)
+    assert mounted == remote
+
+
+def test_files_from_other_tools_are_read_and_a_broken_line_is_an_error(spark, tmp_path):
+    folder = tmp_path / "current" / "file_name=A" / "interval_code=1d"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_bytes(f'\ufeff{HEADER}\r\n\r\n2024-01-01T00:00:00,,,,"1.5",7\r\n'.encode())
+    (folder / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n2024-01-02T00:00:00,,,,2.5,".encode()))
+    (folder / "_notes").write_text("no\nbars")
+    assert values(read_export(spark, str(tmp_path)), "ts", "close", "volume") == [(day(1), 1.5, 7), (day(2), 2.5, None)]
+    # The broken line is made up for this test.
+    (folder / "c.csv").write_text(f"{HEADER}\nyesterday,,,,3.5,\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_export(spark, str(tmp_path)).collect()
+
+
 def test_only_a_finished_export_replaces_the_earlier_one(spark, tmp_path):
     series, root = table(spark, "series", [a_series(1), a_series(2)]), str(tmp_path)
     (tmp_path / "notes.txt").write_text("a user's own file")
