@@ -25,6 +25,8 @@ OUTLINES = schema_of(
     last_close=DOUBLE,
 )
 
+STALE_ORDINAL = "stale_ordinal"
+
 
 def _by_month() -> WindowSpec:
     return Window.partitionBy("series_id").orderBy("month")
@@ -37,22 +39,31 @@ def _is_stale(close: str, previous: Column) -> Column:
     return fresh["close_change"].isNotNull() & differs
 
 
+def with_stale_ordinal(bars: DataFrame, in_month: WindowSpec) -> DataFrame:
+    """Add `stale_ordinal`: a bar's number in its series and month if its changes are stale, and otherwise null."""
+    is_stale = _is_stale("close", F.lag("close").over(in_month))
+    return bars.withColumn(STALE_ORDINAL, F.when(is_stale, F.row_number().over(in_month)))
+
+
 def outline_months(bars: DataFrame) -> DataFrame:
-    """The outline of each series and `month`. A month holds few enough bars of one series for a plain window."""
-    newest_first = Window.partitionBy("series_id", "month").orderBy(F.desc("ts"))
-    stale_recency = F.when(_is_stale("close", F.lead("close").over(newest_first)), F.row_number().over(newest_first))
-    monthly = bars.dropna(subset=BAR_KEY).withColumn("month", month_of("ts").cast("string"))
+    """The outline of each series and `month`. Bars that carry their `stale_ordinal` needn't be shuffled for it.
+
+    A month holds few enough bars of one series for a plain window.
+    """
+    monthly = bars.dropna(subset=BAR_KEY).withColumn("month", month_of("ts"))
+    if STALE_ORDINAL not in bars.columns:
+        monthly = with_stale_ordinal(monthly, Window.partitionBy("series_id", "month").orderBy("ts"))
     return (
-        monthly.withColumn("stale_recency", stale_recency)
-        .groupBy("series_id", "month")
+        monthly.groupBy("series_id", "month")
         .agg(
             F.count("*").alias("n_bars"),
-            F.min("stale_recency").alias("stale_recency"),
+            (F.count("*") - F.max(STALE_ORDINAL) + 1).cast(INT).alias("stale_recency"),
             F.min_by("close", "ts").alias("first_close"),
             *[F.min_by(name, "ts").alias(name) for name in CHANGES],
             F.max("ts").alias("last_ts"),
             F.max_by("close", "ts").alias("last_close"),
         )
+        .withColumn("month", F.col("month").cast("string"))
     )
 
 
@@ -82,16 +93,37 @@ def months_to_refresh(outlines: DataFrame, plan: DataFrame, refresh_bars: int, r
     return due.select("series_id", "load_mode", "month")
 
 
-def months_around(outlines: DataFrame, incoming: DataFrame, with_stale: bool) -> DataFrame:
+def months_around(outlines: DataFrame, incoming: DataFrame) -> DataFrame:
     """What it takes to put the changes right around `incoming` bars.
 
-    A month of their series `is_read` if it gets a bar, follows one that does, or, `with_stale`, has a stale change.
+    A month of their series `is_read` if it gets a bar or follows one that does.
     The other rows are the months just before those, of which only `last_ts` and `last_close` are needed.
     """
     touched = incoming.select("series_id", month_of("ts").cast("string").alias("month")).distinct()
-    held = _with_first_bars_judged(outlines.join(touched, "series_id", "left_semi"))
+    held = outlines.join(touched, "series_id", "left_semi")
     months = held.join(touched.withColumn("is_touched", F.lit(True)), ["series_id", "month"], "full")
-    is_repaired = F.lit(with_stale) & F.col("stale_recency").isNotNull()
-    is_read = F.coalesce("is_touched", F.lag("is_touched").over(_by_month()), is_repaired)
+    is_read = F.coalesce("is_touched", F.lag("is_touched").over(_by_month()), F.lit(False))
     months = months.withColumn("is_read", is_read).withColumn("is_before", F.lead("is_read").over(_by_month()))
     return months.where("is_read OR is_before").select("series_id", "month", "is_read", "last_ts", "last_close")
+
+
+def months_to_settle(outlines: DataFrame, series: DataFrame, revised: DataFrame) -> DataFrame:
+    """The months of `series` in which a bar or a change may differ once their `revised` bars are merged.
+
+    Those get a bar, follow a month whose last close is revised, or have a stale change. Each has its start as `ts`,
+    and in `close_before` the close that will precede its first bar, so it can be settled without any other month.
+    """
+    ends = revised.groupBy("series_id", month_of("ts").alias("month"))
+    ends = ends.agg(F.max("ts").alias("new_ts"), F.max_by("close", "ts").alias("new_close"))
+    held = outlines.join(series, "series_id", "left_semi")
+    months = held.join(ends.withColumn("month", F.col("month").cast("string")), ["series_id", "month"], "full")
+
+    is_touched = F.col("new_ts").isNotNull()
+    ends_anew = F.coalesce(F.col("new_ts") >= F.col("last_ts"), is_touched)
+    final_close = F.when(ends_anew, F.col("new_close")).otherwise(F.col("last_close"))
+    end_differs = F.col("last_ts").isNull() | ~final_close.eqNullSafe(F.col("last_close"))
+    before = {"close_before": final_close, "follows_revised": end_differs}
+    months = months.withColumns({name: F.lag(value).over(_by_month()) for name, value in before.items()})
+    is_stale = F.col("stale_recency").isNotNull() | _is_stale("first_close", F.col("close_before"))
+    due = months.where(is_touched | F.col("follows_revised") | is_stale)
+    return due.select("series_id", F.col("month").cast(TIME).alias("ts"), "close_before")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import time_literal
 from barwright.operators import batches, changes, feed, outcomes
+from barwright.operators.outlines import months_to_settle
 from barwright.operators.registry import FEED_ROUTE, plan_loads
-from barwright.operators.upsert import replace_rows, upsert_bars
+from barwright.operators.upsert import NOTE, upsert_bars
 from barwright.plans.run_log import append_outcomes
+from barwright.scale.months import within_month
 from barwright.scale.scratch import materialize
 from barwright.schemas import BAR_KEY, CHANGES, FEED_BAR_KEY, MEASURES
 from barwright.sources.store import Store
@@ -53,20 +55,31 @@ class FeedIngest(TableSink):
         store.series.replace(stamped, label=label)
 
     def _write_bars(self, incoming: DataFrame, now: datetime, label: str) -> None:
-        """Read only the months around the incoming bars, and those in which their series have a stale change."""
+        """Rewrite only the months around the incoming bars, and those in which their series have a stale change."""
         bars = self.store.bars
-        history, all_keys = bars.read_around(incoming, with_stale=True)
-        altered = _altered_bars(history, incoming.withColumnRenamed("seq", "feed_seq"), now, all_keys)
-        altered = materialize(altered.where("is_edge IS NOT TRUE"))
-        bars.update(altered, lambda rows: replace_rows(rows, altered, BAR_KEY), label)
+        newer = _not_outdated(incoming, bars.read(bars.partitions_of(incoming)))
+        months = materialize(months_to_settle(bars.outlines(), incoming.select("series_id").distinct(), newer))
+        if partitions := bars.partitions_of(months):
+            offered = incoming.where(bars.layout.partition_text().isin(partitions)).withColumnRenamed("seq", "feed_seq")
+            merged = upsert_bars(bars.read(partitions), offered, now, version="feed_seq", notes=months)
+            bars.replace(_with_settled_changes(merged), partitions, label)
 
 
-def _altered_bars(history: DataFrame, incoming: DataFrame, now: datetime, measured_on: DataFrame) -> DataFrame:
-    """The bars that `incoming` adds to `history`, or whose measures or changes it alters."""
-    state = F.struct("feed_seq", *CHANGES)
-    merged = upsert_bars(history.withColumn("_was", state), incoming, now, version="feed_seq")
+def _not_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The closes of the `incoming` bars that were delivered later than whatever the stream has applied to them."""
+    rivals = stored.where(F.col("feed_seq") >= F.lit(incoming.agg(F.min("seq")).first()[0]))
+    compared = incoming.join(rivals.select(*BAR_KEY, "feed_seq"), BAR_KEY, "left")
+    return compared.where("feed_seq IS NULL OR seq > feed_seq").select(*BAR_KEY, "close")
 
-    earlier = F.coalesce("earlier_changes", F.struct(*CHANGES))
-    restored = merged.withColumns({"earlier_changes": earlier, **{name: earlier[name] for name in CHANGES}})
-    refreshed = changes.with_refreshed_changes(changes.with_previous_close(restored, measured_on))
-    return refreshed.where(~state.eqNullSafe(F.col("_was"))).drop("_was")
+
+def _with_settled_changes(merged: DataFrame) -> DataFrame:
+    """Recompute the changes in each series and month whose `NOTE` tells the close before it. Other bars stay."""
+    is_due, held = F.col(NOTE).isNotNull(), F.struct(*CHANGES)
+    is_first = F.lag("ts").over(within_month()).isNull()
+    previous = F.when(is_first, F.col(NOTE)["close_before"]).otherwise(F.lag("close").over(within_month()))
+    earlier = F.when(is_due, F.coalesce("earlier_changes", held)).otherwise(held)
+    paired = merged.withColumns({"prev_close": F.when(is_due, previous), "_earlier": earlier})
+    refreshed = changes.with_refreshed_changes(paired.withColumns({name: F.col("_earlier")[name] for name in CHANGES}))
+    is_altered = is_due & (F.col("feed_seq").isNotNull() | (held != F.col("_earlier")))
+    kept = F.coalesce("earlier_changes", F.when(is_altered, F.col("_earlier")))
+    return refreshed.withColumn("earlier_changes", kept).drop("_earlier", NOTE)

@@ -23,6 +23,7 @@ from barwright.streaming.quotes import LatestQuotes
 from barwright.streaming.replay import replay_table, stream_table
 from tests.compare import assert_same_rows, expected
 from tests.rows import NOW, a_bar, a_delivery, a_point, a_series, day, land, log, table, unreadable, values
+from tests.work import measured
 
 
 def crash_after_next_write(monkeypatch):
@@ -140,6 +141,24 @@ def test_a_batch_reads_only_the_months_of_its_bars_and_of_their_successors(spark
     assert [change for _, change in values(store.read_bars(), "ts", "close_change")] == [None, 0, -6, 6, 0, 0, 1, 4]
 
 
+def test_a_batch_shuffles_and_writes_each_stored_bar_once(spark, tmp_path, split):
+    bars = table(spark, "bars", [a_bar(1, day(1 + number / 100), float(number + 1)) for number in range(5000)])
+    store = Store(spark, str(tmp_path)).import_tables(table(spark, "series", [a_series(1)]), bars)
+    with measured(spark) as work:
+        FeedIngest(store).apply(table(spark, "feed", [a_delivery(1, "S1", day(55), 5001)]), "first")
+    assert values(store.read_bars(), "close_change") == [(None,)] + [(1.0,)] * 5000
+    assert 5000 < work.rows_shuffled < 5000 + 200
+    assert 5000 < work.rows_written < 5000 + 200
+
+
+def test_a_new_month_that_ends_without_a_close_restores_the_change_after_it(spark, tmp_path):
+    bars = table(spark, "bars", [a_bar(1, day(1), 5.0), a_bar(1, day(61), 20.0, close_change=-7.0)])
+    store = Store(spark, str(tmp_path)).import_tables(table(spark, "series", [a_series(1)]), bars)
+    for seq, (ts, close, change) in enumerate([(day(2), 6, 14), (day(32), None, -7), (day(33), 2, 18)]):
+        FeedIngest(store).apply(table(spark, "feed", [a_delivery(seq, "S1", ts, close)]), str(seq))
+        assert values(store.read_bars(), "ts", "close_change")[-1] == (day(61), change)
+
+
 def test_a_rate_rewrites_only_its_own_day(spark, tmp_path):
     series = table(spark, "series", [a_series(1)])
     closes = [a_delivery(seq, "A", day(number), 2) for seq, number in enumerate((-40, -39, 5, 6))]
