@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from barwright.operators.changes import upsert_with_changes
 from barwright.schemas import BAR_KEY, BARS
+from barwright.session import with_settings
 from barwright.sources.folders import Folder
 from barwright.sources.store import Store
 from barwright.sources.versioned import Layout, VersionedTable
-from tests.rows import a_bar, a_series, day, table, values
+from tests.rows import NOW, a_bar, a_series, day, table, values
+from tests.work import measured
 
 
 @pytest.fixture
@@ -77,3 +80,25 @@ def test_an_import_never_replaces_a_table(spark, tmp_path):
     store = Store(spark, str(tmp_path)).import_tables(series=series)
     with pytest.raises(FileExistsError):
         store.import_tables(series=series)
+
+
+def test_measures_and_changes_are_merged_and_written_in_one_shuffle(spark, tmp_path, split):
+    others = [a_bar(2, day(1 + number / 200), float(number)) for number in range(3000)]
+    held = table(spark, "bars", [*others, a_bar(1, day(1), 1.0), a_bar(None, day(2), 9.0)])
+    store = Store(spark, str(tmp_path)).import_tables(bars=held)
+    revised = table(spark, "bars", [a_bar(1, day(2), 3.0), a_bar(1, day(4), None)])
+    changes = table(spark, "bars", [a_bar(1, day(number), None, close_change=2.0) for number in (2, 3)])
+    with measured(spark) as work:
+        store.bars.update(revised, lambda stored: upsert_with_changes(stored, revised, changes, NOW))
+    found = values(store.read_bars().where("coalesce(series_id, 1) = 1"), "ts", "close", "close_change")
+    assert found == [(day(1), 1, None), (day(2), 3, 2), (day(2), 9, None), (day(4), None, None)]
+    assert 3000 < work.rows_shuffled < 3000 + 200
+
+
+def test_the_months_of_a_mounted_table_are_listed_without_tasks(spark, bars):
+    bars.replace(table(spark, "bars", [a_bar(1, day(31 * number), 1.0) for number in range(40)]))
+    setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    with with_settings(spark, {setting: "32"}), measured(spark) as work:
+        assert len(bars.read().inputFiles()) >= 39
+        assert spark.conf.get(setting) == "32"
+    assert work.n_tasks == 0
