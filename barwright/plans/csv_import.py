@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from barwright.functions.rows import as_json
 from barwright.operators.batches import NO_TS
-from barwright.operators.changes import upsert_with_changes
+from barwright.operators.changes import bars_of, upsert_with_changes
 from barwright.operators.registry import CHART_ROUTE, DEFAULT_DEPTHS, INITIAL, with_routes
 from barwright.plans.bars import unstored_changes
+from barwright.scale.jobs import side_by_side
 from barwright.scale.joins import lookup_join
 from barwright.scale.scratch import materialize, scratch_folder, scratch_scope
 from barwright.schemas import BAR_KEY, MEASURES
@@ -36,7 +37,8 @@ def _judge_bars(store: Store, lines: DataFrame) -> DataFrame:
     measures = F.struct(*MEASURES)
     offered = lines.dropna(subset=BAR_KEY).groupBy(*BAR_KEY)
     offered = offered.agg(F.count("*").alias("n_rows"), F.min(measures).alias("new"), F.max(measures).alias("rival"))
-    stored = store.bars.read(store.bars.partitions_of(lines)).select(*BAR_KEY, measures.alias("held"))
+    stored = bars_of(store.bars.read(store.bars.partitions_of(lines)), lines.select("series_id").distinct())
+    stored = stored.select(*BAR_KEY, measures.alias("held"))
     action = (
         F.when(F.col("new") != F.col("rival"), CONFLICT)
         .when(F.col("held").isNull(), INSERTED)
@@ -66,14 +68,18 @@ def import_csv(store: Store, export_roots: Sequence[str], loaded_at: datetime) -
     """
     result_folder = scratch_folder(store.spark, "import")
     with scratch_scope():
-        files = reduce(DataFrame.union, (read_export(store.spark, root) for root in export_roots))
+        # The join may read its rows twice, and opening very many small files is the costly part.
+        files = materialize(reduce(DataFrame.union, (read_export(store.spark, root) for root in export_roots)))
         lines = materialize(_with_series(files, store.series.read()))
         judged = write_table(_judge_bars(store, lines), result_folder, "actions")
-        store.set_aside(_refused(lines, judged), CSV_ROUTE, loaded_at)
 
         revised = judged.where(F.col("action").isin(INSERTED, UPDATED))
         whole_histories = revised.select("series_id", F.lit(INITIAL).alias("load_mode")).distinct()
-        changes = unstored_changes(store.bars, whole_histories, DEFAULT_DEPTHS.refresh_bars, revised)
+        changes, _ = side_by_side(
+            store.spark,
+            lambda: unstored_changes(store.bars, whole_histories, DEFAULT_DEPTHS.refresh_bars, revised),
+            lambda: store.set_aside(_refused(lines, judged), CSV_ROUTE, loaded_at),
+        )
         altered = revised.select("ts").union(changes.select("ts"))
         store.bars.update(altered, lambda stored: upsert_with_changes(stored, revised, changes, loaded_at))
         return judged.drop(*MEASURES)

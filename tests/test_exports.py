@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barwright.plans import exports
 from barwright.plans.csv_import import import_csv
 from barwright.plans.database import DatabaseTables
+from barwright.session import with_settings
 from barwright.sources.csv_export import read_export
 from barwright.sources.folders import Folder
 from barwright.sources.jdbc import Database
@@ -157,3 +158,15 @@ def test_imported_charts_are_merged_once_and_contradictions_set_aside(spark, tmp
     assert store.bars.folders() == folders
     rejects = [(why, json.loads(text)["close"]) for why, text in values(store.rejects.read(), "reason", "content")]
     assert rejects == [("conflict", 5), ("conflict", 6), ("no_series", 9)]
+
+
+def test_an_import_shuffles_the_bars_of_other_series_only_to_write_them(spark, tmp_path):
+    root = str(tmp_path / "csv")
+    exports.export_captures(table(spark, "captures", [a_point(1, 0, day(1), 1.0)]), root)
+    series = table(spark, "series", [a_series(1, symbol="goods/ore", source="TE")])
+    others = table(spark, "bars", [a_bar(2, day(1 + number / 200), float(number)) for number in range(5000)])
+    store = Store(spark, str(tmp_path / "store")).import_tables(series, others)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}), measured(spark) as work:
+        assert values(import_csv(store, [root], NOW), "action") == [("inserted",)]
+    assert store.read_bars().count() == 5001
+    assert 5000 < work.rows_shuffled < 5000 + 300
