@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barwright.analytics import queries
 from barwright.analytics.backtest import breakout_trades
 from barwright.analytics.correlations import correlated_peers
 from barwright.analytics.similarity import SearchSettings, similar_series
+from barwright.analytics.windows import trailing_range
 from barwright.audits.duplicates import duplicate_groups
 from barwright.audits.queries import distinct_bars_approx
 from barwright.audits.revisions import as_known_at, revision_history
@@ -207,3 +209,13 @@ def test_trades_carry_across_the_blocks_of_a_hot_series(spark, split, lookback,
         for series_id, closes in histories.items()
         for number, (entry, sold) in enumerate(plain_trades(closes, lookback, stop), start=1)
     )
+
+
+@pytest.mark.parametrize("n_series", [1, 600])
+def test_the_years_range_takes_more_tasks_and_not_larger_ones(spark, n_series):
+    rows = [a_bar(n % n_series, day(n // n_series / 10), 1.0, high=n % 97 + n / 50, low=n % 89) for n in range(6000)]
+    bars = table(spark, "bars", rows)
+    with with_settings(spark, {"spark.barwright.taskRows": "200", "spark.barwright.minBlockRows": "20"}):
+        ranges = trailing_range(bars).withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.bincount(ranges["task"]).max() < 800
+    assert_same_rows(trailing_range(bars), ranges.drop_columns("task"))
