@@ -33,6 +33,7 @@ from tests.rows import (
     values,
     write_tables,
 )
+from tests.work import measured
 
 SERIES = [a_series(1), a_series(2, retry_max=1), a_series(3, symbol="goods/ore", source="TE"), a_series(4, source="XX")]
 FEED = [a_delivery(number, "S1", day(number), number) for number in range(1, 16)]
@@ -94,6 +95,16 @@ def test_a_run_stopped_after_every_write_ends_like_an_unbroken_one(spark, tmp_pa
         assert_same_rows(*(side.read().drop("earlier_changes", "log_id") for side in (restarted, wanted)))
 
 
+def test_a_restart_does_not_prepare_written_bars_again(spark, tmp_path):
+    store = Store(spark, str(tmp_path)).import_tables(table(spark, "series", SERIES[:1]))
+    sources = Sources(table(spark, "feed", [a_delivery(seq, "S1", day(1 + seq / 100), 1) for seq in range(1000)]))
+    next(IngestRun(store, sources, NOW).steps())
+    with measured(spark) as work:
+        IngestRun(store, sources, NOW).finish()
+    assert values(store.read_log(), "message") == [("Inserted 1000 rows",)]
+    assert 0 < work.rows_written < 10
+
+
 def test_a_failed_log_write_does_not_fail_the_run(spark, tmp_path, unbroken, caplog):
     store = new_store(spark, tmp_path)
     Path(store.run_log.path).write_text("a file where the log's folder should be")
