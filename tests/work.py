@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -27,9 +28,14 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         context.removeJobTag(tag)
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    for stage in map(engine.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    store, job_ids, stages = engine.statusStore(), list(engine.statusTracker().getJobIdsForTag(tag)), []
+    for stage_id in {stage for job in map(context.statusTracker().getJobInfo, job_ids) for stage in job.stageIds}:
+        # A long session forgets stages, first of all the skipped ones, which did no work.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(stage_id))
+    for stage in stages:
         work.n_tasks += stage.numCompleteTasks()
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
+    assert work.n_tasks == sum(store.job(job).numCompletedTasks() for job in job_ids), "A stage that ran wasn't counted"
